@@ -1,0 +1,112 @@
+"""Look at folders and marker files on any storage that Spark can read.
+
+Only names and small markers pass through here; rows are always read and written by Spark.
+"""
+
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def join_path(folder: str, *names: str) -> str:
+    """Append names to a folder, which may be a plain path or a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+@dataclass(frozen=True)
+class Entry:
+    """One item of a folder listing."""
+
+    name: str
+    is_folder: bool
+
+
+class Storage:
+    """The file systems that a session's Hadoop configuration gives access to."""
+
+    def __init__(self, spark: SparkSession):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def exists(self, path: str) -> bool:
+        """Tell whether a file or folder lies at ``path``."""
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def list_folder(self, path: str) -> list[Entry]:
+        """List a folder by name, without hidden items. A missing folder is empty."""
+        system, location = self._locate(path)
+        if not system.isDirectory(location):
+            return []
+        entries = [
+            Entry(status.getPath().getName(), status.isDirectory())
+            for status in system.listStatus(location)
+        ]
+        visible = [entry for entry in entries if not entry.name.startswith(("_", "."))]
+        return sorted(visible, key=lambda entry: entry.name)
+
+    def read_marker(self, path: str) -> str | None:
+        """Return the text of a small marker file, or None if there is no such file."""
+        system, location = self._locate(path)
+        if not system.isFile(location):
+            return None
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_marker(self, path: str, text: str) -> None:
+        """Write a small marker file."""
+        system, location = self._locate(path)
+        stream = system.create(location, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def finished_stamp(self, dataset: str) -> str | None:
+        """Identify the finished copy of a dataset, or return None if there is none.
+
+        A dataset is a single file, or a folder whose write left a success marker. Rewriting
+        it changes the stamp.
+        """
+        system, location = self._locate(dataset)
+        if system.isDirectory(location):
+            location = self._path_class(location, SUCCESS_MARKER)
+        if not system.isFile(location):
+            return None
+        status = system.getFileStatus(location)
+        stamp = f"{status.getModificationTime()}:{status.getLen()}"
+        return None if self.read_marker(_outdated_marker(dataset)) == stamp else stamp
+
+    def is_finished(self, dataset: str) -> bool:
+        """Tell whether a finished copy of a dataset lies at this path."""
+        return self.finished_stamp(dataset) is not None
+
+    def mark_outdated(self, dataset: str) -> None:
+        """Keep the present copy of a dataset, but stop it from counting as finished."""
+        stamp = self.finished_stamp(dataset)
+        if stamp is not None:
+            self.write_marker(_outdated_marker(dataset), stamp)
+
+    def make_temporary_folder(self, parent: str) -> str:
+        """Create a uniquely named folder that is removed again when the application ends."""
+        path = join_path(parent, f"starforge-{uuid4().hex}")
+        system, location = self._locate(path)
+        if not system.mkdirs(location):
+            raise OSError(f"Cannot create the folder {path}")
+        system.deleteOnExit(location)
+        return path
+
+    def _locate(self, path: str):
+        location = self._path_class(str(path))
+        return location.getFileSystem(self._configuration), location
+
+
+def _outdated_marker(dataset: str) -> str:
+    folder, slash, name = str(dataset).rstrip("/").rpartition("/")
+    return f"{folder}{slash}_{name}.outdated"

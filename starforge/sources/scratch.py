@@ -1,0 +1,58 @@
+"""Intermediate tables in the cluster's shared folder.
+
+Results that are read more than once, or that feed the next pass of an iteration, are written
+as Parquet under ``spark.checkpoint.dir``. Unlike a cache they outlive any executor, and Spark
+knows their true size when it plans the next join.
+"""
+
+import tempfile
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from starforge.sources.files import Storage, join_path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that every executor can reach, as the session names it."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Create an empty shared folder that lasts as long as the application."""
+    return Storage(spark).make_temporary_folder(shared_folder(spark))
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job stores ``name``: under ``out_dir``, or else in a new scratch folder."""
+    return join_path(out_dir or scratch_folder(spark), name)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet in place of an earlier copy, and return a scan of the files."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_measured(df: DataFrame, path: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`store`, and also return an aggregate that is computed during the write."""
+    observation = Observation()
+    stored = store(df.observe(observation, measure.alias("measure")), path)
+    return stored, observation.get["measure"]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage."""
+    return store(df, output_folder(df.sparkSession, None, "rows"))
+
+
+def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialize`, and also return an aggregate without a second job."""
+    return store_measured(df, output_folder(df.sparkSession, None, "rows"), measure)
