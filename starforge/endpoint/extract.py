@@ -1,20 +1,13 @@
 """Stage the figure records of every listing, at one go or over several runs."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from starforge.endpoint.listings import (
-    COMPLETE,
-    FAILURES,
-    first_urls,
-    listing_endings,
-    parsed_log,
-    walk_listings,
-    with_records,
-)
+from starforge.endpoint.listings import COMPLETE, FAILURES, ResponseLog, listing_endings
 from starforge.operators.groups import keep_greatest
 from starforge.operators.joins import split_join
 from starforge.plans.staging import MANIFEST
@@ -22,7 +15,7 @@ from starforge.schemas import BIGINT, FIGURE_RECORD, INT, STRING, TIMESTAMP, sch
 from starforge.sources.csv_files import write_csv
 from starforge.sources.files import join_path
 from starforge.sources.pages import flatten_records
-from starforge.sources.scratch import materialize, store_measured
+from starforge.sources.scratch import materialize, materialize_measured, store_measured
 from starforge.sources.versioned import AppendLog
 
 logger = logging.getLogger(__name__)
@@ -42,16 +35,20 @@ _REQUEST = schema_of(
 )
 
 
-def stage_figures(responses: DataFrame, raw_root: str) -> DataFrame:
+class StagedFigures(NamedTuple):
+    """The records taken, with their listing, page, position and whether it is ``complete``."""
+
+    records: DataFrame
+    incomplete_listings: int
+
+
+def stage_figures(responses: DataFrame, raw_root: str) -> StagedFigures:
     """Page through every listing once and stage its records as CSV in the raw folder.
 
     A listing that breaks off keeps the records taken so far; how each one ended is written to
-    ``reports/api_listings``. If there is no record at all, an earlier copy stays. Returns the
-    records with their ``listing_id``, ``page``, ``position`` and whether the listing is
-    ``complete``.
+    ``reports/api_listings``. If there is no record at all, an earlier copy stays.
     """
-    pages = parsed_log(responses)
-    requests = materialize(with_records(walk_listings(pages, first_urls(pages)), pages))
+    requests = materialize(ResponseLog(responses).walk())
 
     report_path = join_path(raw_root, LISTING_REPORT)
     endings = listing_endings(requests).withColumn("complete", F.col("outcome") == COMPLETE)
@@ -63,7 +60,8 @@ def stage_figures(responses: DataFrame, raw_root: str) -> DataFrame:
     dataset = join_path(raw_root, MANIFEST["minifigs"])
     if not write_csv(records.select(*FIGURE_RECORD.names), dataset, skip_empty=True):
         logger.warning("The endpoint gave no records; %s was not written", dataset)
-    return split_join(records, endings.select("listing_id", "complete"), "listing_id")
+    flagged = split_join(records, endings.select("listing_id", "complete"), "listing_id")
+    return StagedFigures(flagged, incomplete)
 
 
 class ResumableExtract:
@@ -91,37 +89,31 @@ class ResumableExtract:
         """The ``page`` and ``url`` at which each broken listing failed: the seeds of a next run."""
         return self._progress().where(F.col("outcome").isin(*FAILURES))
 
-    def run(self, pages: DataFrame) -> None:
-        """Take new and unfinished listings as far as the parsed log ``pages`` allows.
+    def run(self, log: ResponseLog) -> bool:
+        """Take the new and the broken listings as far as ``log`` allows; tell if there were any.
 
-        Responses that an earlier run used up are ignored, so ``pages`` may be a fresh log or
-        the same one again.
+        Responses that an earlier run used up are ignored, so the log may be a fresh one or the
+        same again.
         """
         run = self.runs() + 1
-        starts, visited = first_urls(pages).withColumn("pages_before", F.lit(0)), None
-        if run > 1:
-            earlier = self._requests.read()
-            starts = self._resumed(starts)
-            visited = earlier.where(~F.col("outcome").isin(*FAILURES)).select("listing_id", "url")
-            pages = split_join(pages, starts.select("listing_id"), "listing_id", "semi").join(
-                earlier, ["listing_id", "response_id", "fetched_at"], "anti"
-            )
-            pages = materialize(pages)
-
-        walk = walk_listings(pages, starts.drop("pages_before"), visited)
-        requests = split_join(walk, starts.drop("url"), "listing_id").withColumns(
-            {"page": F.col("pages_before") + F.col("page"), "run": F.lit(run)}
-        )
-        self._requests.commit(with_records(requests, pages), run)
+        if run == 1:
+            requests = log.walk()
+        else:
+            starts, open_listings = materialize_measured(self._resumed(log.starts), F.count("*"))
+            if not open_listings:
+                return False
+            requests = log.walk(starts, earlier=self._requests.read())
+        return self._requests.commit(requests.withColumn("run", F.lit(run)), run)
 
     def run_with_retries(self, responses: DataFrame, max_runs: int = MAX_RUNS) -> DataFrame:
         """Run until every listing has ended or ``max_runs`` are used, and return the records.
 
         Listings that are still broken are written to ``<folder>/unfinished``.
         """
-        pages = parsed_log(responses)
-        while self.runs() < max_runs and not (self.runs() and self.unfinished().isEmpty()):
-            self.run(pages)
+        log = ResponseLog(responses)
+        for _ in range(self.runs(), max_runs):
+            if not self.run(log):
+                break
         report_path = join_path(self.folder, "unfinished")
         _, broken = store_measured(self.unfinished(), report_path, F.count("*"))
         if broken:
@@ -134,7 +126,7 @@ class ResumableExtract:
 
     def _resumed(self, starts: DataFrame) -> DataFrame:
         """Drop the listings that have ended, and move broken ones on to their failed page."""
-        progress = self._progress().withColumnRenamed("url", "failed_url")
+        progress = self._progress().withColumnsRenamed({"page": "failed_page", "url": "failed_url"})
         is_open = F.col("outcome").isNull() | F.col("outcome").isin(*FAILURES)
         return (
             starts.join(progress, "listing_id", "left")
@@ -142,6 +134,7 @@ class ResumableExtract:
             .select(
                 "listing_id",
                 F.coalesce("failed_url", "url").alias("url"),
-                F.zeroifnull(F.col("page") - 1).alias("pages_before"),
+                F.coalesce("failed_page", "page").alias("page"),
+                "size",
             )
         )

@@ -17,7 +17,8 @@ def page_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def stage_api_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow each listing's next links past rate limits, and stage the records as CSV."""
-    return stage_figures(read_responses(spark, data_dir), output_folder(spark, out_dir, "raw"))
+    raw_root = output_folder(spark, out_dir, "raw")
+    return stage_figures(read_responses(spark, data_dir), raw_root).records
 
 
 def resume_api_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

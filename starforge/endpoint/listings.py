@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.chains import follow_chains
-from starforge.operators.frames import not_null, rename
-from starforge.operators.groups import keep_first, keep_greatest
+from starforge.operators.frames import rename, union_all
+from starforge.operators.groups import keep_greatest
 from starforge.operators.joins import split_join
 from starforge.sources.pages import OK, TOO_MANY_REQUESTS, flatten_records, parse_responses
 from starforge.sources.scratch import materialize
@@ -23,45 +23,58 @@ HTTP_ERROR = "http_error"
 BAD_BODY = "bad_body"
 FAILURES = (NO_RESPONSE, HTTP_ERROR, BAD_BODY)
 
-_TO_CHAIN = {"listing_id": "chain", "url": "node"}
-_FROM_CHAIN = {"chain": "listing_id", "node": "url", "step": "page"}
+_TO_CHAIN = {"listing_id": "chain", "url": "node", "page": "step"}
+_FROM_CHAIN = {generic: name for name, generic in _TO_CHAIN.items()}
 
 
-def parsed_log(responses: DataFrame) -> DataFrame:
-    """Parse every body once. The walk then reads a few narrow columns, and never the bodies."""
-    return materialize(parse_responses(responses.drop("retry_after")))
+class ResponseLog:
+    """A log of responses with every body parsed once, so that walks read only narrow columns.
 
-
-def first_urls(responses: DataFrame) -> DataFrame:
-    """The ``url`` at which each ``listing_id`` starts: the first one requested."""
-    return responses.groupBy("listing_id").agg(F.min_by("url", "response_id").alias("url"))
-
-
-def walk_listings(
-    pages: DataFrame, starts: DataFrame, visited: DataFrame | None = None
-) -> DataFrame:
-    """One row per URL requested on the way from ``starts`` through the parsed log ``pages``.
-
-    Each URL is answered by its first response that is not a 429. The result has ``listing_id``,
-    ``url``, ``page`` from 1, that response's ``response_id``, ``fetched_at`` and ``declared``
-    count, and the request's ``outcome``. Links to ``visited`` URLs are not followed.
+    ``starts`` holds the ``url`` at which each listing begins, as its ``page`` 1, and the ``size``
+    of the listing in responses.
     """
-    decisive = pages.where(F.col("status") != TOO_MANY_REQUESTS).drop("records")
-    answers = keep_first(decisive, ["listing_id", "url"], ["response_id"])
-    links = not_null(answers, "next").select("listing_id", "url", "next")
-    if visited is not None:
-        links = split_join(links, rename(visited, {"url": "next"}), ["listing_id", "next"], "anti")
-    steps = follow_chains(rename(links, _TO_CHAIN), rename(starts, _TO_CHAIN))
-
-    outcome = (
-        F.when(F.col("response_id").isNull(), NO_RESPONSE)
-        .when(F.col("status") != OK, HTTP_ERROR)
-        .when(~F.col("readable"), BAD_BODY)
-        .when(F.col("next").isNull(), COMPLETE)
-        .otherwise(FOLLOWED)
-    )
-    requests = rename(steps, _FROM_CHAIN).join(answers, ["listing_id", "url"], "left")
-    return requests.withColumn("outcome", outcome).drop("status", "readable", "next")
+
+    def __init__(self, responses: DataFrame):
+        outcome = (
+            F.when(F.col("status") != OK, HTTP_ERROR)
+            .when(~F.col("readable"), BAD_BODY)
+            .when(F.col("next").isNull(), COMPLETE)
+            .otherwise(FOLLOWED)
+        )
+        answers = parse_responses(responses.where(F.col("status") != TOO_MANY_REQUESTS))
+        self._answers = materialize(
+            answers.withColumn("outcome", outcome).drop("status", "retry_after", "readable")
+        )
+        self.starts = materialize(
+            responses.groupBy("listing_id").agg(
+                F.min_by("url", "response_id").alias("url"),
+                F.lit(1).alias("page"),
+                F.count("*").alias("size"),
+            )
+        )
+
+    def walk(self, starts: DataFrame | None = None, earlier: DataFrame | None = None) -> DataFrame:
+        """One row per URL requested, each answered by its first response that is not a 429.
+
+        A row has ``listing_id``, ``url``, ``page`` and ``outcome``, and the response's
+        ``response_id``, ``fetched_at``, ``declared`` count and array of ``records``. To go on
+        from the ``earlier`` rows of other walks, pass those and the ``starts`` to resume at:
+        their responses are used up, and the pages they read are not read again.
+        """
+        answers = self._answers.drop("records")
+        if earlier is not None:
+            unused = answers.join(earlier, ["listing_id", "response_id", "fetched_at"], "anti")
+            read_before = earlier.where(~F.col("outcome").isin(*FAILURES)).select(
+                "listing_id", "url", F.lit(LOOP).alias("outcome")
+            )
+            # Having no response id, such a dead end goes before any real answer for its URL.
+            answers = union_all([unused, read_before])
+
+        starts = self.starts if starts is None else starts
+        steps = follow_chains(rename(answers, _TO_CHAIN), rename(starts, _TO_CHAIN), "response_id")
+        requests = rename(steps, _FROM_CHAIN).drop("next").fillna({"outcome": NO_RESPONSE})
+        records = self._answers.select("response_id", "records")
+        return split_join(requests.where(F.col("outcome") != LOOP), records, "response_id", "left")
 
 
 def listing_endings(requests: DataFrame) -> DataFrame:
@@ -71,18 +84,12 @@ def listing_endings(requests: DataFrame) -> DataFrame:
     return last.replace(FOLLOWED, LOOP, "outcome")
 
 
-def with_records(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the array of ``records`` that each request brought."""
-    return split_join(requests, pages.select("response_id", "records"), "response_id", "left")
-
-
 def audit_listings(responses: DataFrame) -> DataFrame:
     """Tell how each listing's first extraction ended and how many records it is ``missing``."""
-    pages = parsed_log(responses)
-    requests = materialize(walk_listings(pages, first_urls(pages)))
+    requests = materialize(ResponseLog(responses).walk())
     first_pages = requests.where(F.col("page") == 1).select("listing_id", "declared")
     harvest = (
-        flatten_records(with_records(requests, pages), "listing_id")
+        flatten_records(requests, "listing_id")
         .groupBy("listing_id")
         .agg(F.count("*").alias("records"), F.count_distinct("set_num").alias("figures"))
     )

@@ -1,9 +1,19 @@
-"""Ways to name a column safely."""
+"""Spell names and texts safely, whatever characters they hold."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """Spell a top-level column name for SQL text, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """Spell a constant for SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
-    """Return the top-level column called ``name``, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Return the top-level column called ``name``."""
+    return F.col(quoted(name))

@@ -4,53 +4,60 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, TimestampType
 
+from starforge.functions.columns import quoted
+
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
 
 
-def try_parse_instant(text: Column) -> Column:
-    """Read an ISO 8601 instant, or give null.
+def try_parse_instant(name: str) -> Column:
+    """Read the text column ``name`` as an ISO 8601 instant, or give null.
 
     Readable text is ``YYYY-MM-DDTHH:MM:SS`` naming a real date and time, an optional fraction
     of up to six digits, and then ``Z``, an offset such as ``+02:00``, or nothing for UTC.
     """
-    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast(TimestampType())
+    return F.expr(_instant(quoted(name)))
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(name: str) -> Column:
     """Read an ISO 8601 instant. Null stays null, and unreadable text fails the job."""
-    return require_parsed(try_parse_instant(text), text, "an ISO 8601 instant")
-
+    return _required(_instant(quoted(name)), quoted(name), "an ISO 8601 instant")
 
-def require_parsed(parsed: Column, text: Column, expected: str) -> Column:
-    """Return ``parsed``, but fail the job where ``text`` held a value that did not parse."""
-    message = F.concat(F.lit("Cannot read '"), text, F.lit(f"' as {expected}"))
-    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(message)))
 
-
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """Read a CSV field as loosely typed writers spell it, and fail on anything else.
+def parse_field(name: str, data_type: DataType) -> Column:
+    """Read a CSV column as loosely typed writers spell it, and fail on anything else.
 
     Integers may look like ``4.0`` or ``1e+16`` and stay exact to 64 bits, booleans like ``True``
     or ``t``, and timestamps may have a space in place of the ``T``.
     """
+    text, type_name = quoted(name), data_type.simpleString()
     if isinstance(data_type, StringType):
-        return text
+        return F.expr(text)
     if isinstance(data_type, IntegralType):
-        parsed = _try_parse_integer(text, data_type)
+        parsed = _integer(text, type_name)
     elif isinstance(data_type, TimestampType):
-        parsed = try_parse_instant(F.replace(text, F.lit(" "), F.lit("T")))
+        parsed = _instant(f"replace({text}, ' ', 'T')")
     else:
-        parsed = text.try_cast(data_type)
-    return require_parsed(parsed, text, data_type.simpleString())
+        parsed = f"try_cast({text} AS {type_name})"
+    return _required(parsed, text, type_name)
+
 
+def _instant(text: str) -> str:
+    return rf"""try_cast(CASE
+        WHEN {text} RLIKE r'{_LOCAL_TIME}{_ZONE}\z' THEN {text}
+        WHEN {text} RLIKE r'{_LOCAL_TIME}\z' THEN {text} || 'Z'
+    END AS TIMESTAMP_LTZ)"""
 
-def _try_parse_integer(text: Column, data_type: IntegralType) -> Column:
-    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+
+def _integer(text: str, type_name: str) -> str:
+    digits = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
     # Rarer spellings go through a decimal, because a double would lose digits beyond 2**53.
-    decimal = text.try_cast("decimal(38, 18)")
-    whole = F.when(decimal == F.floor(decimal), decimal)
-    return F.coalesce(digits.try_cast(data_type), whole.try_cast(data_type))
+    decimal = f"try_cast({text} AS DECIMAL(38, 18))"
+    whole = f"if({decimal} % 1 = 0, {decimal}, NULL)"
+    return f"coalesce(try_cast({digits} AS {type_name}), try_cast({whole} AS {type_name}))"
+
+
+def _required(parsed: str, text: str, expected: str) -> Column:
+    """Evaluate ``parsed``, but fail the job where ``text`` held a value that did not parse."""
+    failure = f"raise_error('Cannot read [' || {text} || '] as {expected}')"
+    return F.expr(f"coalesce({parsed}, if({text} IS NULL, NULL, {failure}))")

@@ -15,7 +15,7 @@ from starforge.plans.entities import (
     is_needed,
     is_stocked,
 )
-from starforge.sources.scratch import store_measured
+from starforge.sources.scratch import materialize, sized, store_measured
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def bills_of_materials(
     Nesting is resolved between owners alone; the far larger part lines are joined once, at the
     end. Owners that lead into a containment cycle have no bill and are listed at ``report_path``.
     """
-    current = current_inventories(inventories).select("set_num", "inventory_id")
+    current = materialize(current_inventories(inventories).drop("version"))
     contained = rename(set_lines, {"set_num": "target"}).unionByName(
         rename(figure_lines, {"fig_num": "target"})
     )
@@ -50,7 +50,7 @@ def bills_of_materials(
     )
     needed = element_lines(part_lines).where(is_stocked() & is_needed())
     return (
-        split_join(needed, own.unionByName(inner), "inventory_id")
+        split_join(needed, sized(own.unionByName(inner)), "inventory_id")
         .groupBy("set_num", *ELEMENT)
         .agg(F.sum(F.col("quantity") * F.col("times")).alias("quantity"))
     )

@@ -29,7 +29,7 @@ FIGURE = schema_of(
 
 def dated_records(records: DataFrame) -> DataFrame:
     """The records that have a key, with ``last_modified`` parsed, or null if it is unreadable."""
-    parsed = try_parse_instant(F.col("last_modified_dt")).alias("last_modified")
+    parsed = try_parse_instant("last_modified_dt").alias("last_modified")
     return not_null(records, "set_num").select("set_num", *ATTRIBUTES, parsed)
 
 

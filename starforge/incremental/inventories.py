@@ -15,6 +15,7 @@ from starforge.plans.entities import (
     total_quantity,
 )
 from starforge.schemas import BIGINT, BOOLEAN, STRING, schema_of
+from starforge.sources.scratch import materialize_measured, sized
 from starforge.sources.versioned import KeyedTable
 
 _STORED_LINE = schema_of(
@@ -43,11 +44,15 @@ class CurrentLines:
         """
         rank = F.struct("version", "inventory_id")
         accepted = self.table.read().where(~F.col("is_line"))
-        winners = (
+        winners, winner_count = materialize_measured(
             current_inventories(inventories)
             .join(accepted.select("set_num", rank.alias("accepted")), "set_num", "left")
             .where(F.col("accepted").isNull() | (rank > F.col("accepted")))
+            .drop("accepted"),
+            F.count("*"),
         )
+        if not winner_count:
+            return
         new_lines = split_join(lines, winners, "inventory_id").withColumn("is_line", F.lit(True))
         self.table.commit(union_all([new_lines, winners.withColumn("is_line", F.lit(False))]))
 
@@ -73,7 +78,7 @@ def revision_diff(inventories: DataFrame, lines: DataFrame) -> DataFrame:
     old, new = F.col("old_quantity"), F.col("new_quantity")
     change = F.when(old == 0, "added").when(new == 0, "removed").otherwise("recounted")
     return (
-        split_join(element_lines(lines).where(is_stocked()), sides, "inventory_id")
+        split_join(element_lines(lines).where(is_stocked()), sized(sides), "inventory_id")
         .groupBy("set_num", "old_id", "new_id", *ELEMENT)
         .agg(
             total_quantity(~is_new).alias("old_quantity"),

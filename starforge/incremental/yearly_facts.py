@@ -8,6 +8,7 @@ from starforge.operators.joins import split_join
 from starforge.plans.entities import is_stocked, with_all_inventories
 from starforge.schemas import BIGINT, TABLES
 from starforge.sources.files import Storage, join_path
+from starforge.sources.scratch import sized
 from starforge.sources.tables import small_table, write_divided
 
 _LINE = TABLES["inventory_parts"]
@@ -33,9 +34,9 @@ class YearlyFacts:
             .groupBy("inventory_id")
             .agg(F.min("year").alias("year"))
         )
-        dated = split_join(lines, years, "inventory_id", "left").select(*_DATED_LINE.names)
+        dated = split_join(lines, sized(years), "inventory_id", "left")
         # Rebalancing gives a small year one file and spreads a large one over several tasks.
-        write_divided(dated.hint("rebalance", "year"), self.path, "year")
+        write_divided(dated.select(*_DATED_LINE.names).hint("rebalance", "year"), self.path, "year")
 
     def years(self) -> list[int]:
         """The years that have a folder, in ascending order."""

@@ -17,7 +17,7 @@ from starforge.sources.scratch import materialize
 def predict_part_category(parts: DataFrame) -> DataFrame:
     """Learn a part's category from the words of its name, its leading word and its material."""
     parts = rename(not_null(parts, "part_num"), {"part_num": "key"})
-    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    words = F.regexp_extract_all(fold_text(F.col("name")), F.lit(r"[\p{L}\p{M}]+"), 0)
     tagged = F.array(
         F.concat(F.lit("leading:"), F.get("words", 0)),
         F.concat(F.lit("material:"), fold_text(F.col("part_material"))),

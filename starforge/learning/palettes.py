@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import split_join
-from starforge.operators.ordering import number_rows
 from starforge.plans.entities import inventory_colors
-from starforge.schemas import schema_of
+from starforge.schemas import BIGINT, INT, schema_of
 from starforge.sources.scratch import materialize, materialize_measured
+from starforge.sources.tables import small_table
 
 # K-means keeps its centers as dense vectors. Beyond this many colors, the rarest share axes.
 MAX_AXES = 65_536
@@ -28,27 +28,30 @@ def cluster_palettes(lines: DataFrame, clusters: int = 12, seed: int = 7) -> Dat
     colors, rows = materialize_measured(inventory_colors(lines), F.count("*"))
     # K-means samples its first centers by task, so a fixed layout is what makes it repeatable.
     tasks = max(_MIN_TASKS, math.ceil(rows / _ROWS_PER_TASK))
-    palettes = _palettes(colors).repartition(tasks, "inventory_id")
-    palettes = palettes.sortWithinPartitions("inventory_id")
-    if rows:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=60, tol=0.005, predictionCol="cluster")
-        assigned = k_means.fit(palettes).transform(palettes)
-    else:
-        assigned = palettes.withColumn("cluster", F.lit(0))
-    return _with_distances(materialize(assigned.drop("features")), colors)
+    palettes = _palettes(colors, tasks).sortWithinPartitions("inventory_id").persist()
+    try:
+        if rows:
+            k_means = KMeans(k=clusters, seed=seed, maxIter=60, tol=0.005, predictionCol="cluster")
+            assigned = k_means.fit(palettes).transform(palettes)
+        else:
+            assigned = palettes.withColumn("cluster", F.lit(0))
+        return _with_distances(materialize(assigned.drop("features")), colors)
+    finally:
+        palettes.unpersist()
 
 
-def _palettes(colors: DataFrame) -> DataFrame:
+def _palettes(colors: DataFrame, tasks: int) -> DataFrame:
     """One row per inventory with its ``total`` of pieces and its shares as ``features``."""
-    usage = colors.groupBy("color_id").agg((-F.count("*")).alias("rarity"))
-    numbered, color_count = materialize_measured(
-        number_rows(usage, ["rarity", "color_id"], "number"), F.count("*")
-    )
-    axes = min(max(color_count, 1), MAX_AXES)
+    usage = colors.groupBy("color_id").count().orderBy(F.desc("count"), "color_id")
+    commonest = [(row.color_id, axis) for axis, row in enumerate(usage.take(MAX_AXES))]
+    axes = small_table(colors.sparkSession, commonest, schema_of(color_id=BIGINT, axis=INT))
+    placed = colors.join(F.broadcast(axes), "color_id", "left")
+    if len(commonest) == MAX_AXES:
+        axis = F.coalesce("axis", F.pmod(F.hash("color_id"), MAX_AXES)).alias("axis")
+        placed = placed.groupBy("inventory_id", axis).agg(F.sum("pieces").alias("pieces"))
+
     entries = (
-        split_join(colors, numbered, "color_id")
-        .groupBy("inventory_id", (F.col("number") % axes).cast("int").alias("axis"))
-        .agg(F.sum("pieces").alias("pieces"))
+        placed.repartition(tasks, "inventory_id")
         .groupBy("inventory_id")
         .agg(
             F.sum("pieces").alias("total"),
@@ -56,7 +59,7 @@ def _palettes(colors: DataFrame) -> DataFrame:
         )
     )
     shares = F.transform("entries.pieces", lambda pieces: pieces / F.col("total"))
-    features = _sparse_vector(axes, F.col("entries.axis"), shares)
+    features = _sparse_vector(len(commonest), F.col("entries.axis"), shares)
     return entries.select("inventory_id", "total", features.alias("features"))
 
 

@@ -1,45 +1,23 @@
 """Which parts are packed together. A basket is the distinct parts of one inventory."""
 
-import math
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.cooccurrence import count_pairs
-from starforge.operators.frames import rename
-from starforge.operators.joins import split_join
+from starforge.operators.frames import not_null, rename
+from starforge.operators.itemsets import frequent_itemsets
 from starforge.plans.entities import baskets
-from starforge.sources.scratch import materialize, materialize_measured
+from starforge.sources.scratch import materialize
 
 
 def frequent_bundles(lines: DataFrame, min_baskets: int = 20, min_percent: int = 5) -> DataFrame:
-    """Find all groups of two or more parts that lie in enough baskets, by count and by share.
-
-    Baskets are cut down to their frequent parts before they are gathered into arrays. With a
-    share of 5%, there are at most twenty times as many such parts as the mean basket holds.
-    """
-    members = materialize(baskets(lines))
+    """Find all groups of two or more parts that lie in enough baskets, by count and by share."""
+    members = not_null(lines, "inventory_id", "part_num").select("inventory_id", "part_num")
     basket_count = members.select("inventory_id").distinct().count()
-    needed = max(min_baskets, math.ceil(basket_count * min_percent / 100))
-
-    frequent = members.groupBy("part_num").count().where(F.col("count") >= needed)
-    trimmed, trimmed_count = materialize_measured(
-        split_join(members, frequent, "part_num", "semi")
-        .groupBy("inventory_id")
-        .agg(F.collect_list("part_num").alias("items"))
-        .where(F.size("items") > 1),
-        F.count("*"),
+    needed = max(min_baskets, (basket_count * min_percent + 99) // 100)
+    return frequent_itemsets(members.toDF("basket", "item"), needed).select(
+        F.col("items").alias("bundle"), F.size("items").alias("bundle_size"), "baskets"
     )
-    # The miner takes a share and raises it to a whole count, so aim half a basket lower.
-    support = min((needed - 0.5) / max(trimmed_count, 1), 1.0)
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    itemsets = FPGrowth(minSupport=support, numPartitions=tasks).fit(trimmed).freqItemsets
-    return itemsets.select(
-        F.sort_array("items").alias("bundle"),
-        F.size("items").alias("bundle_size"),
-        F.col("freq").alias("baskets"),
-    ).where((F.col("bundle_size") > 1) & (F.col("baskets") >= needed))
 
 
 def pair_affinity(lines: DataFrame, min_baskets: int = 10) -> DataFrame:

@@ -74,7 +74,7 @@ WITH {_ELEMENT_LINES},
 contents AS (
     SELECT inventory_id, part_num, color_id, sum(quantity) AS stock,
         sum(quantity) FILTER (is_spare IS NOT TRUE) AS need
-    FROM element_lines GROUP BY ALL
+    FROM element_lines WHERE quantity > 0 GROUP BY ALL
 ),
 totals AS (
     SELECT *, sum(stock) OVER whole AS stocked, sum(need) OVER whole AS needed,

@@ -4,76 +4,85 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.frames import not_null, union_all
+from starforge.operators.groups import keep_first
 from starforge.operators.joins import split_join
-from starforge.sources.scratch import materialize_measured
+from starforge.sources.scratch import materialize, materialize_measured
 
-MAX_LINKS_IN_ROW = 128
+MAX_ENTRIES_IN_ROW = 256
 
 
 def follow_chains(
-    links: DataFrame, starts: DataFrame, max_links_in_row: int = MAX_LINKS_IN_ROW
+    entries: DataFrame, starts: DataFrame, order_by: str, max_in_row: int = MAX_ENTRIES_IN_ROW
 ) -> DataFrame:
     """Walk every chain from its start until it has no link or would come back to a node.
 
-    ``links`` has ``chain``, ``node`` and ``next``, with at most one row per chain and node.
-    ``starts`` has one ``node`` per ``chain``. The result has ``chain``, ``node`` and ``step``,
-    from 1, for each node visited.
+    ``entries`` has ``chain``, ``node``, ``next`` and any other columns; of a node's entries, the
+    first by ``order_by`` counts. ``starts`` has one row per ``chain``, with the first ``node``,
+    its ``step`` number and, as ``size``, a bound on the chain's entries. The result has a row for
+    each node visited: its ``step`` and its entry, whose columns are null if it has none.
 
-    A chain with few links is walked inside one row. A longer one is never gathered in one place:
-    joins double the distance covered, so a million links take twenty passes.
+    A chain with few entries is walked inside one row. A longer one is never gathered in one
+    place: joins double the distance covered, so a million links take twenty passes.
     """
-    long_chains = (
-        links.groupBy("chain").count().where(F.col("count") > max_links_in_row).select("chain")
-    )
-    if long_chains.isEmpty():
-        return _walk_in_row(links, starts)
-    short, long = (
-        [split_join(rows, long_chains, "chain", how) for rows in (links, starts)]
-        for how in ("anti", "semi")
-    )
-    return _walk_in_row(*short).unionByName(_walk_by_doubling(*long))
+    is_long = F.col("size") > max_in_row
+    walks = [_walk_in_row(entries, starts.where(~is_long), order_by)]
+    if not starts.where(is_long).isEmpty():
+        walks.append(_walk_by_doubling(entries, starts.where(is_long), order_by))
+    return union_all(walks)
 
 
-def _walk_in_row(links: DataFrame, starts: DataFrame) -> DataFrame:
-    successors = links.groupBy("chain").agg(
-        F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("successors")
+def _walk_in_row(entries: DataFrame, starts: DataFrame, order_by: str) -> DataFrame:
+    others = [name for name in entries.columns if name not in ("chain", order_by)]
+    chains = (
+        split_join(entries, starts.select("chain"), "chain", "semi")
+        .groupBy("chain")
+        .agg(F.sort_array(F.collect_list(F.struct(order_by, *others))).alias("entries"))
+        .withColumn("nodes", F.col("entries.node"))
     )
 
+    def entry_of(node: Column) -> Column:
+        return F.get("entries", F.array_position("nodes", node).cast("int") - 1)
+
     def extend(path: Column, _: Column) -> Column:
-        following = F.try_element_at("successors", F.element_at(path, -1))
+        following = entry_of(F.element_at(path, -1))["next"]
         is_new = ~F.array_contains(path, following)
         return F.when(is_new, F.array_append(path, following)).otherwise(path)
 
     start = F.array("node").cast(f"array<{starts.schema['node'].dataType.simpleString()}>")
-    path = F.coalesce(F.aggregate(F.map_keys("successors"), start, extend), start)
-    visits = starts.join(successors, "chain", "left").select(
-        "chain", F.posexplode(path).alias("index", "node")
+    path = F.coalesce(F.aggregate("nodes", start, extend), start)
+    visits = starts.join(chains, "chain", "left").select(
+        "chain", "step", "entries", "nodes", F.posexplode(path).alias("index", "node")
     )
-    return visits.select("chain", "node", (F.col("index") + 1).alias("step"))
+    entry = entry_of(F.col("node")).dropFields("node").alias("entry")
+    step = (F.col("step") + F.col("index")).alias("step")
+    return visits.select("chain", "node", step, entry).select("chain", "node", "step", "entry.*")
 
 
-def _walk_by_doubling(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Before each pass, steps up to ``span`` are known and ``jump`` leads ``span`` nodes ahead."""
-    nodes = _merged(links.withColumnRenamed("next", "jump"), starts.withColumn("step", F.lit(1)))
+def _walk_by_doubling(entries: DataFrame, starts: DataFrame, order_by: str) -> DataFrame:
+    """Before each pass, ``span`` nodes are placed and ``jump`` leads ``span`` nodes ahead."""
+    entries = split_join(entries, starts.select("chain"), "chain", "semi")
+    entries = materialize(keep_first(entries, ["chain", "node"], [order_by]))
+    nodes = _merged(
+        entries.select("chain", "node", F.col("next").alias("jump")),
+        starts.select("chain", "node", "step", F.lit(1).alias("place")),
+    )
     span = furthest = 1
     while furthest == span:
         leaping = not_null(nodes, "jump")
-        reached = not_null(leaping, "step").select(
-            "chain", F.col("jump").alias("node"), (F.col("step") + span).alias("step")
+        reached = not_null(leaping, "place").withColumns(
+            {"node": F.col("jump"), "step": F.col("step") + span, "place": F.col("place") + span}
         )
         onward = leaping.select("chain", F.col("node").alias("jump"), F.col("jump").alias("far"))
         doubled = split_join(leaping, onward, ["chain", "jump"]).select(
             "chain", "node", F.col("far").alias("jump")
         )
-        known = not_null(nodes, "step").drop("jump")
-        nodes, furthest = materialize_measured(_merged(known, reached, doubled), F.max("step"))
+        placed = not_null(nodes, "place").unionByName(reached).drop("jump")
+        nodes, furthest = materialize_measured(_merged(placed, doubled), F.max("place"))
         span *= 2
-    return not_null(nodes, "step").drop("jump")
+    visits = not_null(nodes, "place").select("chain", "node", "step")
+    return visits.join(entries, ["chain", "node"], "left")
 
 
 def _merged(*facts: DataFrame) -> DataFrame:
-    return (
-        union_all(facts)
-        .groupBy("chain", "node")
-        .agg(F.min("step").alias("step"), F.max("jump").alias("jump"))
-    )
+    known = [F.min(name).alias(name) for name in ("step", "place", "jump")]
+    return union_all(facts).groupBy("chain", "node").agg(*known)

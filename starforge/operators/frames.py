@@ -2,14 +2,10 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 
-from starforge.functions.columns import column
-
-# With its default settings, Spark cuts files into splits of no less than this.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+from starforge.functions.columns import quoted
 
 
 def rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -22,7 +18,7 @@ def rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 def not_null(df: DataFrame, *names: str) -> DataFrame:
     """Keep rows with a value in all named columns. Unlike ``dropna``, this reaches the scan."""
-    return df.where(reduce(and_, [column(name).isNotNull() for name in names]))
+    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,12 +26,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def spread(scan: DataFrame, bytes_per_task: int = 256 * 1024) -> DataFrame:
-    """Give idle cores a share of a small file scan that is about to do heavy work on each row.
-
-    A large scan has enough splits of its own and is never shuffled; nor is a tiny one.
-    """
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // bytes_per_task, cores)
-    return scan.repartition(tasks) if tasks > 1 and 2 * size < cores * _MIN_SPLIT_BYTES else scan
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark assumes for ``df`` when it plans. Unknown sizes count as huge."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

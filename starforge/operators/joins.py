@@ -3,11 +3,13 @@
 Neither join carries a hint: Spark broadcasts a side only after checking its size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from starforge.functions.columns import column
+from starforge.functions.columns import quoted
 from starforge.operators.frames import not_null, rename
 
 Keys = str | Sequence[str]
@@ -20,8 +22,8 @@ def split_join(
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A plain join next to an aggregate on the same
-    key meets neither condition and sends a hot key to one task. Null-safe equality partitions
-    on a derived key, so the join always has shuffles of its own.
+    key meets neither condition and sends a hot key to one task. This join matches on
+    derived keys, so it always has shuffles of its own.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Null keys match only if ``null_safe``.
     """
@@ -33,8 +35,9 @@ def split_join(
         if how in ("inner", "semi"):
             left = not_null(left, *keys)
     aliases = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
-    matches = [column(key).eqNullSafe(column(alias)) for key, alias in aliases.items()]
-    return left.join(rename(right, aliases), matches, how).drop(*aliases.values())
+    right = rename(right, aliases)
+    condition = _keys_match(right, aliases.items(), null_safe)
+    return left.join(right, condition, how).drop(*aliases.values())
 
 
 def lookup(
@@ -64,13 +67,28 @@ def lookup(
     }
     left_names = _suffixed(left, clashes, suffixes[0])
     right_names = _suffixed(right, clashes, suffixes[1]) | merged
-    keys = [(column(left_names[ours]), column(right_names[theirs])) for ours, theirs in pairs]
+    pairs = [(left_names[ours], right_names[theirs]) for ours, theirs in pairs]
 
     right = rename(right, right_names)
     if not null_safe:
-        right = not_null(right, *[right_names[theirs] for _, theirs in pairs])
-    matches = [ours.eqNullSafe(theirs) for ours, theirs in keys]
-    return rename(left, left_names).join(right, matches, "left").drop(*merged.values())
+        right = not_null(right, *[theirs for _, theirs in pairs])
+    condition = _keys_match(right, pairs, null_safe)
+    return rename(left, left_names).join(right, condition, "left").drop(*merged.values())
+
+
+def _keys_match(right: DataFrame, pairs: Iterable[tuple[str, str]], null_safe: bool) -> Column:
+    """Equate keys in a form that Spark does not take for the columns' own partitioning.
+
+    Null-safe equality is such a form. So is the complement of an integer, which unlike the
+    former keeps Spark's fast hashing and sorting of single integer keys.
+    """
+    tests = [
+        f"~{quoted(ours)} = ~{quoted(theirs)}"
+        if not null_safe and isinstance(right.schema[theirs].dataType, IntegralType)
+        else f"{quoted(ours)} <=> {quoted(theirs)}"
+        for ours, theirs in pairs
+    ]
+    return F.expr(" AND ".join(tests))
 
 
 def _as_list(keys: Keys) -> list[str]:

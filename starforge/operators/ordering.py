@@ -11,6 +11,7 @@ from starforge.operators.joins import split_join
 from starforge.sources.scratch import materialize
 
 _RANGE = "_range"
+_WHOLE_TABLE = "_whole_table"
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -19,8 +20,9 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
     Rows ascend by ``order_by``, or else by all columns in turn, with nulls last.
     """
     order = [column(name).asc_nulls_last() for name in order_by or df.columns]
-    first_rows = df.orderBy(*order).limit(n)
-    return first_rows.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    # Each task keeps its own first rows; the survivors end up in order in one partition.
+    position = (F.monotonically_increasing_id() + 1).cast("int").alias("position")
+    return df.orderBy(*order).limit(n).select(position, "*")
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class RangedWindow:
     def split(self, df: DataFrame) -> DataFrame:
         """Assign every row to a range. The borders are sampled, so the result is written once."""
         ranged = df.repartitionByRange(*self.keys, *self.order_by)
-        return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
+        labels = {_WHOLE_TABLE: F.lit(True), _RANGE: F.spark_partition_id()}
+        return materialize(ranged.withColumns(labels))
 
     def annotate(
         self,
@@ -81,13 +84,14 @@ class RangedWindow:
         following: Mapping[str, Column],
     ) -> DataFrame:
         """For keys in several ranges, what each range has to know about the others."""
-        place = F.struct(*self.order_by)
-        summaries = ranged.groupBy(*self.keys, _RANGE).agg(
+        keys, place = self.keys or [_WHOLE_TABLE], F.struct(*self.order_by)
+        summaries = ranged.groupBy(*keys, _RANGE).agg(
             *[F.sum(value).alias(name) for name, value in totals.items()],
             *[F.max_by(value, place).alias(name) for name, value in previous.items()],
             *[F.min_by(value, place).alias(name) for name, value in following.items()],
         )
-        across = Window.partitionBy(*self.keys).orderBy(_RANGE)
+        # This window sees at most one row per range, so it is small for any key.
+        across = Window.partitionBy(*keys).orderBy(_RANGE)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(
             *[F.sum(name).over(earlier).alias(name) for name in totals],
@@ -103,4 +107,4 @@ class RangedWindow:
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in ascending ``order_by``."""
     window = RangedWindow([], order_by)
-    return window.annotate(window.split(df), totals={name: F.lit(1)}).drop(_RANGE)
+    return window.annotate(window.split(df), totals={name: F.lit(1)}).drop(_RANGE, _WHOLE_TABLE)

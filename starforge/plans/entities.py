@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starforge.operators.frames import not_null
 from starforge.operators.groups import keep_first, keep_greatest
 from starforge.operators.joins import split_join
+from starforge.sources.scratch import sized
 
 ELEMENT = ("part_num", "color_id")
 
@@ -88,7 +89,8 @@ def with_all_inventories(sets: DataFrame, inventories: DataFrame) -> DataFrame:
 
 def lines_of_sets(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
     """Give each line the ``set_num``, ``year`` and ``theme_id`` of every set that owns it."""
-    return split_join(lines, with_all_inventories(sets, inventories), "inventory_id")
+    owners = with_all_inventories(sets, inventories).drop("declared")
+    return split_join(lines, sized(owners), "inventory_id")
 
 
 def inventory_pieces(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 All lookups follow the same rules. Keys compare exactly; null keys match each other, including
 nulls left by an earlier miss; a repeated lookup key multiplies the row; a miss keeps it. A fact
 table can therefore have more rows than its source, even through a lookup that gives it no
-column. The facts are plain projections of the wide tables, and Spark prunes the rest.
+column.
 """
 
 from collections.abc import Mapping
@@ -16,6 +16,7 @@ from starforge.functions.parsing import parse_instant
 from starforge.operators.frames import not_null, rename
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import lookup
+from starforge.sources.scratch import sized
 
 # The kinds of relationship between two parts: code and label.
 RELATIONSHIP_LABELS = {
@@ -29,7 +30,7 @@ RELATIONSHIP_LABELS = {
 
 
 def build_star(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Plan all six outputs from the eleven staged tables. Nothing runs until one is written."""
+    """Plan all six outputs from the eleven staged tables."""
     lines, parts = tables["inventory_parts"], tables["brick_parts"]
     categories, colors = tables["part_categories"], tables["colors"]
     sets, themes = tables["brick_sets"], tables["themes"]
@@ -115,13 +116,39 @@ def ft_inv_sets(lines: DataFrame, sets: DataFrame, themes: DataFrame) -> DataFra
 def ft_inv_parts(
     lines: DataFrame, parts: DataFrame, categories: DataFrame, colors: DataFrame
 ) -> DataFrame:
-    """The part facts. ``lines`` may be a stream.
+    """The part facts: each line as often as its lookups multiply it. ``lines`` may be a stream."""
+    counted = with_copies(lines, parts, categories, colors)
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    facts = _part_lines(counted.select("*", repeats))
+    return rename(facts, {"part_num": "part_num_id"})
 
-    The relationship summary has one row per part and so cannot multiply a line; it is left out.
+
+def with_copies(
+    lines: DataFrame, parts: DataFrame, categories: DataFrame, colors: DataFrame
+) -> DataFrame:
+    """Add ``copies``: the rows that a line becomes in the part, category and color lookups.
+
+    Only the keys that behave differently from a miss are looked up. In a tidy catalog these are
+    few, so the lines are not shuffled even when the catalog is far too large to broadcast.
     """
-    return _with_color(_with_part(_part_lines(lines), parts, categories), colors).select(
-        "inventory_id", "part_num_id", "color_id", "quantity", "is_spare", "img_url"
+    # A miss leaves a null category, which in turn matches every null category id.
+    null_categories = categories.where(F.col("id").isNull())
+    rows_on_miss = null_categories.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
+    category_rows = categories.groupBy(F.col("id").alias("part_cat_id")).count()
+    odd_parts = (
+        lookup(parts, category_rows, "part_cat_id")
+        .groupBy("part_num")
+        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("part_rows"))
+        .where(F.col("part_rows") != rows_on_miss)
     )
+    odd_colors = (
+        colors.groupBy(F.col("id").alias("color_id"))
+        .agg(F.count("*").alias("color_rows"))
+        .where(F.col("color_rows") > 1)
+    )
+    copies = F.coalesce("part_rows", rows_on_miss) * F.coalesce("color_rows", F.lit(1))
+    matched = lookup(lookup(lines, sized(odd_parts), "part_num"), odd_colors, "color_id")
+    return matched.select(*lines.columns, copies.alias("copies"))
 
 
 def labeled_relationships(relationships: DataFrame) -> DataFrame:
@@ -166,7 +193,9 @@ def parts_master(
     relationships: DataFrame,
 ) -> DataFrame:
     """Part lines with their part, category, color and kinds of relationship."""
-    wide = _with_color(_with_part(_part_lines(lines), parts, categories, relationships), colors)
+    color_attributes = colors.select(F.col("id").alias("color_id"), "name", "rgb", "is_trans")
+    described = _with_part(_part_lines(lines), parts, categories, relationships)
+    wide = lookup(described, color_attributes, "color_id")
     last = ["rel_type", "rel_type_desc"]
     return wide.select(*[name for name in wide.columns if name not in last], *last)
 
@@ -184,7 +213,7 @@ def minifigs_master(
         figures.select("set_num", "name", "num_parts", "set_url", "last_modified_dt"),
         "fig_num",
         "set_num",
-    ).withColumn("last_modified_dt", parse_instant(F.col("last_modified_dt")))
+    ).withColumn("last_modified_dt", parse_instant("last_modified_dt"))
     owned = lookup(matched, _inventory_rows(inventories), "inventory_id")
     return _with_set(owned, sets, themes).drop("set_img_url", "themesid", "parent_id")
 
@@ -222,23 +251,17 @@ def _with_set(rows: DataFrame, sets: DataFrame, themes: DataFrame) -> DataFrame:
 
 
 def _with_part(
-    rows: DataFrame, parts: DataFrame, categories: DataFrame, relationships: DataFrame | None = None
+    rows: DataFrame, parts: DataFrame, categories: DataFrame, relationships: DataFrame
 ) -> DataFrame:
     """Follow ``part_num`` to the part and its relationships, and the part to its category."""
     attributes = parts.select(
         "part_num", F.col("name").alias("part_name"), "part_cat_id", "part_material"
     )
-    if relationships is not None:
-        # Merging the two catalog-sized tables first spares the lines a second shuffle.
-        summary = rename(relationship_summary(relationships), {"parent_part_num": "part_num"})
-        attributes = attributes.join(summary, "part_num", "full")
+    # Merging the two catalog-sized tables first spares the lines a second shuffle.
+    summary = rename(relationship_summary(relationships), {"parent_part_num": "part_num"})
+    attributes = attributes.join(summary, "part_num", "full")
     category_attributes = categories.select(
         F.col("id").alias("part_categories_id"), F.col("name").alias("part_category_name")
     )
     matched = rename(lookup(rows, attributes, "part_num"), {"part_num": "part_num_id"})
     return lookup(matched, category_attributes, "part_cat_id", "part_categories_id")
-
-
-def _with_color(lines: DataFrame, colors: DataFrame) -> DataFrame:
-    attributes = colors.select(F.col("id").alias("color_id"), "name", "rgb", "is_trans")
-    return lookup(lines, attributes, "color_id")

@@ -15,8 +15,11 @@ from starforge.plans.staging import MANIFEST, MODEL_DATASETS, missing_datasets,
 from starforge.plans.totals import table_totals
 from starforge.plans.warehouse import load, read_warehouse, transform
 from starforge.redaction import describe_failure
+from starforge.schemas import FIGURE_RECORD, SQL_TABLES
 from starforge.session import run_concurrently
+from starforge.sources.csv_files import write_csv
 from starforge.sources.databases import Database, Warehouse
+from starforge.sources.files import join_path
 
 logger = logging.getLogger(__name__)
 
@@ -49,10 +52,10 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
     """Bring the warehouse up to date and return the control totals of its six tables."""
     missing = missing_datasets(spark, settings.raw_root, MODEL_DATASETS.values())
     if missing or settings.force_extract:
-        logger.info("Extracting both sources; missing datasets: %s", missing or "none")
+        logger.info("Extracting both sources; %d datasets are missing", len(missing))
         extracts = {
             "SQL extract": lambda: _extract_tables(settings),
-            "API extract": lambda: stage_figures(settings.fetch_responses(), settings.raw_root),
+            "API extract": lambda: _extract_figures(spark, settings),
         }
         run_concurrently(spark, lambda name: _attempt(name, extracts[name], settings), extracts)
     else:
@@ -69,15 +72,29 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
 
 def _extract_tables(settings: RefreshSettings) -> None:
     """Stage all tables, and fail if one that the star schema needs could not be copied."""
+    copies = stage_tables(settings.source, settings.raw_root)
+    outcomes = {MANIFEST[copy.table]: copy.failure for copy in copies}
     failures = [
-        f"{copy.table} ({copy.failure})"
-        for copy in stage_tables(settings.source, settings.raw_root)
-        if copy.failure and MANIFEST[copy.table] in MODEL_DATASETS.values()
+        f"{table} ({failure})"
+        for table in SQL_TABLES
+        if (failure := outcomes.get(MODEL_DATASETS[table], "not in the source"))
     ]
     if failures:
         raise RuntimeError(f"Could not stage {'; '.join(failures)}")
 
 
+def _extract_figures(spark: SparkSession, settings: RefreshSettings) -> None:
+    """Stage the endpoint's records, and fail if it broke down and no earlier copy can stand in."""
+    records, incomplete = stage_figures(settings.fetch_responses(), settings.raw_root)
+    if not missing_datasets(spark, settings.raw_root, [MANIFEST["minifigs"]]):
+        return
+    if incomplete:
+        raise RuntimeError(f"{incomplete} listings broke off before giving any record")
+    # Every listing ended normally, so the endpoint really has no figures.
+    path = join_path(settings.raw_root, MANIFEST["minifigs"])
+    write_csv(records.select(*FIGURE_RECORD.names), path)
+
+
 def _attempt(name: str, stage: Callable[[], object], settings: RefreshSettings) -> None:
     secrets = (*settings.secrets, *settings.source.secrets, *settings.warehouse.secrets)
     for retries_left in range(settings.retries, -1, -1):

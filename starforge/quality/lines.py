@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.parsing import try_parse_instant
-from starforge.operators.joins import lookup, split_join
+from starforge.operators.joins import split_join
 from starforge.plans.entities import is_stocked
+from starforge.plans.model import with_copies
 from starforge.sources.tables import write_divided
 
 
@@ -46,7 +47,7 @@ def check_timestamps(figures: DataFrame) -> DataFrame:
     parsed = figures.select(
         "set_num",
         "last_modified_dt",
-        try_parse_instant(F.col("last_modified_dt")).alias("last_modified"),
+        try_parse_instant("last_modified_dt").alias("last_modified"),
     )
     verdict = (
         F.when(F.col("last_modified_dt").isNull(), "missing")
@@ -63,20 +64,8 @@ def fact_inflation(
 
     The copies of a line are multiplied out from per-key counts; the facts are never built.
     """
-    category_rows = categories.groupBy(F.col("id").alias("part_cat_id")).count()
-    part_rows = (
-        lookup(parts, category_rows, "part_cat_id")
-        .groupBy("part_num")
-        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("part_rows"))
-    )
-    color_rows = colors.groupBy(F.col("id").alias("color_id")).agg(F.count("*").alias("color_rows"))
-    # A part that the catalog lacks has a null category, which matches every null category id.
-    rows_on_miss = categories.where(F.col("id").isNull()).agg(F.greatest(F.count("*"), F.lit(1)))
-
-    copies = F.coalesce("part_rows", rows_on_miss.scalar()) * F.coalesce("color_rows", F.lit(1))
     return (
-        lookup(lookup(lines, part_rows, "part_num"), color_rows, "color_id")
-        .withColumn("copies", copies)
+        with_copies(lines, parts, categories, colors)
         .groupBy("inventory_id")
         .agg(
             F.count("*").alias("source_rows"),

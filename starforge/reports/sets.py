@@ -10,12 +10,13 @@ from starforge.plans.entities import (
     distinct_sets,
     element_lines,
     inventory_pieces,
+    inventory_revisions,
     is_needed,
     is_stocked,
-    lines_of_sets,
     total_quantity,
     with_current_inventory,
 )
+from starforge.sources.scratch import materialize, sized
 
 TRAILING_YEARS = 5
 
@@ -79,21 +80,22 @@ def theme_year_totals(sets: DataFrame, inventories: DataFrame, lines: DataFrame)
 
 def exclusive_elements(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
     """For each set with an element that no other set uses, count those and all its elements."""
-    uses = lines_of_sets(sets, inventories, element_lines(lines)).select("set_num", *ELEMENT)
+    # Sets go by number here, because Spark aggregates the minimum of a text only by sorting.
+    numbered = distinct_sets(sets).select("set_num", F.monotonically_increasing_id().alias("set"))
+    numbered = materialize(numbered)
+    owners = sized(split_join(inventory_revisions(inventories), numbered, "set_num"))
+    uses = split_join(element_lines(lines), owners, "inventory_id").select("set", *ELEMENT)
     uses = uses.distinct()
     exclusive = (
         uses.groupBy(*ELEMENT)
-        .agg(F.count("*").alias("users"), F.min("set_num").alias("set_num"))
+        .agg(F.count("*").alias("users"), F.min("set").alias("set"))
         .where(F.col("users") == 1)
-        .groupBy("set_num")
+        .groupBy("set")
         .agg(F.count("*").alias("exclusive_count"))
     )
-    return (
-        uses.groupBy("set_num")
-        .agg(F.count("*").alias("element_count"))
-        .join(exclusive, "set_num")
-        .withColumn("exclusive_share", F.col("exclusive_count") / F.col("element_count"))
-    )
+    counts = uses.groupBy("set").agg(F.count("*").alias("element_count")).join(exclusive, "set")
+    share = (F.col("exclusive_count") / F.col("element_count")).alias("exclusive_share")
+    return counts.join(numbered, "set").select("set_num", "element_count", "exclusive_count", share)
 
 
 def set_size_trend(sets: DataFrame) -> DataFrame:

@@ -74,12 +74,14 @@ def hot_values(df: DataFrame, columns: Sequence[str], share: float = HOT_SHARE)
     def hottest(name: str) -> Column:
         merged = F.call_function("approx_top_k_combine", name, tracked)
         # No more values than this can reach the share; one place more is for null.
-        top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share) + 1))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(int(1 / share) + 1))
         values = top.cast("array<struct<key_value: string, row_estimate: bigint>>")
         return F.struct(F.lit(name).alias("column_name"), values.alias("values"))
 
+    # Combining no sketches at all is an error; with a group key, an empty task emits nothing.
     return (
-        partial.agg(F.sum("_rows").alias("rows"), F.array(*map(hottest, columns)).alias("columns"))
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("rows"), F.array(*map(hottest, columns)).alias("columns"))
         .select("rows", F.inline("columns"))
         .select("rows", "column_name", F.inline("values"))
         .where(F.col("key_value").isNotNull() & (F.col("row_estimate") >= F.col("rows") * share))

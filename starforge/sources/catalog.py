@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.sources.files import join_path
+from starforge.functions.text import fold_text
+from starforge.sources.files import Storage, join_path
 
 _SLOTS = ("blue", "green")
 
@@ -35,8 +36,8 @@ class CatalogDatabase:
         """Return the lower-case ``table_name`` of every table, without views."""
         tables = self._sql("SHOW TABLES IN IDENTIFIER(?)", self.name).where(~F.col("isTemporary"))
         views = self._sql("SHOW VIEWS IN IDENTIFIER(?)", self.name).where(~F.col("isTemporary"))
-        return tables.select(F.lower("tableName").alias("table_name")).subtract(
-            views.select(F.lower("viewName"))
+        return tables.select(fold_text(F.col("tableName")).alias("table_name")).subtract(
+            views.select(fold_text(F.col("viewName")))
         )
 
     def read(self, table: str) -> DataFrame:
@@ -45,14 +46,16 @@ class CatalogDatabase:
 
     def prepare(self, table: str, rows: DataFrame) -> Callable[[], None]:
         """Write ``rows`` to the table's idle folder and return the step that switches to it."""
-        folder = join_path(self.location, table, self._idle_slot(table))
+        # The catalog would take a relative path to lie in Spark's own warehouse folder.
+        location = Storage(self.spark).qualify(self.location)
+        folder = join_path(location, table, self._idle_slot(table))
         rows.write.mode("overwrite").parquet(folder)
 
         def swap() -> None:
             self.spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}",
                 name=self.name,
-                location=str(self.location),
+                location=location,
             )
             self._sql("DROP TABLE IF EXISTS IDENTIFIER(?)", self._qualified(table))
             self.spark.catalog.createTable(self._qualified(table), folder, "parquet", rows.schema)

@@ -36,6 +36,11 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualify(self, path: str) -> str:
+        """Spell a path out in full, with its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def list_folder(self, path: str) -> list[Entry]:
         """List a folder by name, without hidden items. A missing folder is empty."""
         system, location = self._locate(path)

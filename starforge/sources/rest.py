@@ -25,12 +25,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starforge.schemas import API_RESPONSE
+from starforge.schemas import API_RESPONSE, BIGINT, STRING, schema_of
 from starforge.session import send_with_tasks
 from starforge.sources.scratch import store
 
 send_with_tasks(__name__)
 
+SEED = schema_of(listing_id=BIGINT, url=STRING)
+
 # Logged in place of an HTTP status when a request timed out or the connection broke.
 NETWORK_ERROR = 599
 
@@ -106,7 +108,7 @@ def fetch_listings(seeds: DataFrame, endpoint: Endpoint, log_path: str) -> DataF
         while rows := list(islice(responses, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(rows, log_schema)
 
-    lanes = seeds.select("listing_id", "url").repartition(endpoint.lanes, "listing_id")
+    lanes = seeds.select(*SEED.names).repartition(endpoint.lanes, "listing_id")
     return store(lanes.sortWithinPartitions("url").mapInArrow(fetch, API_RESPONSE), log_path)
 
 

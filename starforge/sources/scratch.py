@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starforge.operators.frames import estimated_bytes
 from starforge.sources.files import Storage, join_path
 
 
@@ -56,3 +57,13 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and also return an aggregate without a second job."""
     return store_measured(df, output_folder(df.sparkSession, None, "rows"), measure)
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """Make sure that Spark knows how small a derived lookup is before it shuffles a fact table.
+
+    Spark overestimates filtered and joined tables, and corrects itself only after both sides
+    are shuffled. A lookup that is not already known to be small is therefore written out first.
+    """
+    is_small = estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return df if is_small else materialize(df)

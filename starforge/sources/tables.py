@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starforge.operators.frames import spread
 from starforge.schemas import STRING, TABLES, schema_of
 from starforge.sources.files import Storage, join_path
 
@@ -34,8 +33,8 @@ def read_named(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dic
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the response log on all cores; a small file of it unpacks into much JSON to parse."""
-    return spread(read_table(spark, data_dir, "api_responses"))
+    """Scan the log of the figure endpoint's responses."""
+    return read_table(spark, data_dir, "api_responses")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

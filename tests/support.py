@@ -5,7 +5,9 @@ import os
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -57,7 +59,8 @@ def write_untidy_copy(source: str, folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
     copies = {}
     for table, schema in TABLES.items():
-        rows = [list(row.values()) for row in pq.read_table(f"{source}/{table}.parquet").to_pylist()]
+        records = pq.read_table(f"{source}/{table}.parquet").to_pylist()
+        rows = [list(record.values()) for record in records]
         if schema.names[0] not in _NEVER_NULL:
             rows += [list(row) for row in chance.sample(rows, len(rows) // 10)]
         for row in rows:
@@ -96,6 +99,18 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert rows_of(df) == Counter(map(tuple, expected))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; after an action on ``df``, as adaptive execution finally ran it."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables registered under their names."""
     with duckdb.connect() as connection:
@@ -104,6 +119,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """Like :func:`run_sql`, as a list of tuples."""
+    columns = [column.to_pylist() for column in run_sql(sql, data_dir).columns]
+    return list(zip(*columns, strict=True))
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same column names, types and rows, in any order, as DuckDB gives."""
     actual, expected = _comparable(df.toArrow()), _comparable(run_sql(sql, data_dir))
