@@ -26,7 +26,7 @@ def predict_part_category(parts: DataFrame) -> DataFrame:
         "key", F.explode(F.concat("words", tagged)).alias("feature")
     )
     examples = parts.groupBy("key").agg(F.min("part_cat_id").alias("label"))
-    predictions = classify(examples, not_null(features, "feature").distinct())
+    predictions = classify(examples, materialize(not_null(features, "feature").distinct()))
     return rename(predictions, {"key": "part_num"})
 
 

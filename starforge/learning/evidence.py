@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import split_join
-from starforge.sources.scratch import materialize
+from starforge.sources.scratch import materialize, sized
 
 # Labeled keys whose MD5 digest starts with one of these are held out: three in sixteen.
 TEST_DIGITS = ("0", "1", "2")
 
-# A feature is evidence for a label only if this share of its examples has that label.
+# A feature is evidence for a label only if this share of its examples has that label,
+# and only with this weight. Weaker evidence adds work but no held-out accuracy.
 MIN_LABEL_SHARE = 0.05
+MIN_WEIGHT = 0.2
 
 # Counts as if each feature had this many more examples, which plays rare features down.
 SMOOTHING = 2
@@ -52,12 +54,14 @@ def classify(examples: DataFrame, features: DataFrame) -> DataFrame:
     weight = F.col("count") / (F.col("feature_rows") + SMOOTHING) * F.log(lift)
     counts = split_join(features, train, "key").groupBy("feature", "label").count()
     notable = counts.withColumn("feature_rows", feature_rows).where(share >= MIN_LABEL_SHARE)
-    model = split_join(notable, priors, "label").select(
-        "feature", F.col("label").alias("predicted"), _in_units(weight).alias("weight")
+    model = materialize(
+        split_join(notable, priors, "label")
+        .where(weight >= MIN_WEIGHT)
+        .select("feature", F.col("label").alias("predicted"), _in_units(weight).alias("weight"))
     )
 
     votes = (
-        split_join(features, model.where(F.col("weight") > 0), "feature")
+        split_join(features, model, "feature")
         .groupBy("key", "predicted")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -88,7 +92,7 @@ def regress(examples: DataFrame, features: DataFrame) -> DataFrame:
 
     estimate = _total(F.col("mean") * F.col("weight")) / _total(F.col("weight"))
     estimates = (
-        split_join(features, model, "feature")
+        split_join(features, sized(model), "feature")
         .groupBy("key")
         .agg(F.least(F.greatest(estimate, F.min("mean")), F.max("mean")).alias("predicted"))
     )

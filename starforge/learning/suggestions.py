@@ -6,57 +6,53 @@ baskets (after Das et al., "Google News personalization", 2007). Circles are onl
 work stays linear: no two baskets or parts are ever paired.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.frames import union_all
 from starforge.operators.groups import top_per_group
 from starforge.operators.joins import split_join
 from starforge.operators.ordering import number_rows
 from starforge.plans.entities import baskets
 from starforge.sources.scratch import materialize, materialize_measured
 
-CIRCLES = 6
+CIRCLES = 4
 HASHES_PER_CIRCLE = 3
 
 # A circle recommends the parts that at least this share of its baskets holds.
 MIN_CIRCLE_SHARE = 0.1
 
+_TOP_PLACES = 64
+_PLACES_PER_ROW = 1_000
+_VOTE_UNITS = 1_000_000
+
 
 def suggest_parts(members: DataFrame, n: int = 10) -> DataFrame:
     """Rank the ``n`` best parts that each basket lacks, from 1.
 
-    ``members`` holds distinct rows of ``inventory_id`` and ``part_num``, and is scanned several
-    times. A basket gets fewer only if it already has nearly every part.
+    ``members`` holds distinct rows of ``inventory_id`` and ``part_num``, and is scanned twice.
+    A basket gets fewer only if it already has nearly every part.
     """
-    signatures = [
-        F.xxhash64(
-            F.lit(circle),
-            *[
-                F.min(F.xxhash64(F.lit(circle * HASHES_PER_CIRCLE + index), "part_num"))
-                for index in range(HASHES_PER_CIRCLE)
-            ],
-        )
-        for circle in range(CIRCLES)
-    ]
+    # From here on a part goes by its place in the popularity chart.
+    holders = members.groupBy("part_num").agg((-F.count("*")).alias("rarity"))
+    chart = materialize(number_rows(holders, ["rarity", "part_num"], "place"))
+    held = materialize(split_join(members, chart, "part_num").select("inventory_id", "place"))
     profiles, basket_count = materialize_measured(
-        members.groupBy("inventory_id").agg(
-            F.count("*").alias("size"), F.array(*signatures).alias("circles")
+        held.groupBy("inventory_id").agg(
+            F.count("*").alias("size"),
+            F.expr(f"bit_or(if(place < {_TOP_PLACES}, shiftleft(1L, int(place)), 0L)) AS top"),
+            F.array(*map(_circle, range(CIRCLES))).alias("circles"),
         ),
         F.count("*"),
     )
-    holders = members.groupBy("part_num").agg((-F.count("*")).alias("rarity"))
-    chart = materialize(number_rows(holders, ["rarity", "part_num"], "place"))
-    held = split_join(members, chart, "part_num").select("inventory_id", "place")
-
-    scores = (
-        _circle_votes(held, profiles)
-        .unionByName(_popular_places(held, profiles, n))
-        .unionByName(held.withColumn("vote", F.lit(float("-inf"))))
-        .groupBy("inventory_id", "place")
-        .agg(F.sum("vote").alias("vote"))
-        .where(F.col("vote") >= 0)
-    )
-    score = F.round(F.col("vote") / CIRCLES - F.col("rarity") / max(basket_count, 1), 12)
+
+    popular = _popular_places(profiles, n)
+    is_checked = F.col("place") < _TOP_PLACES
+    unchecked = _circle_votes(held, profiles).unionByName(popular.where(~is_checked))
+    votes = unchecked.join(held, held.columns, "anti").unionByName(popular.where(is_checked))
+    scores = votes.groupBy("inventory_id", "place").agg(F.sum("vote").alias("vote"))
+
+    score = F.col("vote") / (CIRCLES * _VOTE_UNITS) - F.col("rarity") / max(basket_count, 1)
     candidates = split_join(scores, chart, "place").withColumn("score", score)
     ranked = top_per_group(candidates, ["inventory_id"], [F.desc("score"), "place"], n)
     return ranked.select("inventory_id", "rank", "part_num")
@@ -67,7 +63,7 @@ def evaluate_suggestions(lines: DataFrame, n: int = 10, min_parts: int = 5) -> D
 
     Each row names the ``held_out`` part, so the hit rate can be read off the result.
     """
-    members = baskets(lines)
+    members = materialize(baskets(lines))
     lot = F.md5(F.concat_ws(":", "inventory_id", "part_num"))
     hidden = materialize(
         members.groupBy("inventory_id")
@@ -76,34 +72,45 @@ def evaluate_suggestions(lines: DataFrame, n: int = 10, min_parts: int = 5) -> D
         .drop("size")
     )
     remaining = members.join(hidden.toDF(*members.columns), members.columns, "anti")
-    return suggest_parts(materialize(remaining), n).join(hidden, "inventory_id")
+    return suggest_parts(remaining, n).join(hidden, "inventory_id")
+
+
+def _circle(number: int) -> Column:
+    """Aggregate a basket into one of its MinHash signatures."""
+    seeds = range(number * HASHES_PER_CIRCLE, (number + 1) * HASHES_PER_CIRCLE)
+    return F.xxhash64(*[F.min(F.xxhash64(F.lit(seed), "place")) for seed in seeds])
 
 
 def _circle_votes(held: DataFrame, profiles: DataFrame) -> DataFrame:
     """Let every circle vote, in each of its baskets, for the parts that some but not all hold."""
     seats = profiles.select("inventory_id", F.explode("circles").alias("circle"))
     sizes = seats.groupBy("circle").agg(F.count("*").alias("baskets")).where(F.col("baskets") > 1)
-    seats = split_join(seats, sizes, "circle")
-    shares = (
+    seats = materialize(split_join(seats, sizes, "circle"))
+    share = F.col("count") / F.col("baskets")
+    votes = (
         split_join(held, seats, "inventory_id")
-        .groupBy("circle", "place")
-        .agg((F.count("*") / F.max("baskets")).alias("vote"))
-        .where((F.col("vote") >= MIN_CIRCLE_SHARE) & (F.col("vote") < 1))
+        .groupBy("circle", "baskets", "place")
+        .count()
+        .where((share >= MIN_CIRCLE_SHARE) & (share < 1))
+        .select("circle", "place", F.ceil(share * _VOTE_UNITS).alias("vote"))
     )
-    return split_join(seats, shares, "circle").select("inventory_id", "place", "vote")
+    return split_join(votes, seats, "circle").select("inventory_id", "place", "vote")
 
 
-def _popular_places(held: DataFrame, profiles: DataFrame, n: int) -> DataFrame:
-    """Nominate enough of the popularity chart for each basket to find ``n`` parts that it lacks.
+def _popular_places(profiles: DataFrame, n: int) -> DataFrame:
+    """Nominate enough of the chart for each basket to find ``n`` parts that it lacks.
 
-    Those lie within the first ``n`` places plus one for each place that the basket holds there.
+    ``top`` has a bit for each of the first places that a basket holds, and nearly always leaves
+    ``n`` of them free. If not, the missing ones lie within its size plus ``n`` places.
     """
-    near_top = split_join(held, profiles.select("inventory_id", "size"), "inventory_id")
-    depths = near_top.groupBy("inventory_id").agg(
-        (F.count_if(F.col("place") <= F.col("size") + n) + n).alias("depth")
+    free = f"filter(sequence(1L, {_TOP_PLACES - 1}), place -> getbit(top, int(place)) = 0)"
+    profiles = profiles.withColumn("free", F.expr(f"slice({free}, 1, {n})"))
+    depth = F.greatest(F.col("size") + n, F.lit(_TOP_PLACES))
+    starts = F.sequence(F.lit(_TOP_PLACES), depth, F.lit(_PLACES_PER_ROW))
+    further = (
+        profiles.where(F.bit_count("top") >= _TOP_PLACES - n)
+        .withColumn("start", F.explode(starts))
+        .withColumn("free", F.sequence("start", F.least(depth, F.col("start") + _PLACES_PER_ROW)))
     )
-    # Two steps keep each array short, however large the basket.
-    block = 1_000
-    starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(block))))
-    places = F.sequence("start", F.least("depth", F.col("start") + (block - 1)))
-    return starts.select("inventory_id", F.explode(places).alias("place"), F.lit(0.0).alias("vote"))
+    places = union_all([profiles, further])
+    return places.select("inventory_id", F.explode("free").alias("place"), F.lit(0).alias("vote"))

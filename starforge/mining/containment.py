@@ -1,11 +1,9 @@
 """Inventories that can be built completely from the pieces of another."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.mining import elements
 from starforge.operators.equal_sets import expand_to_copies, group_equal_sets, representatives
 from starforge.operators.frames import rename
 from starforge.operators.groups import keep_first
@@ -13,8 +11,6 @@ from starforge.operators.joins import split_join
 from starforge.plans.entities import ELEMENT, element_lines, is_needed, is_stocked, total_quantity
 from starforge.sources.scratch import materialize
 
-_SIGNATURE_WORDS = 4
-
 
 def buildable_inventories(lines: DataFrame, min_elements: int = 10) -> DataFrame:
     """Pair every target that needs ``min_elements`` or more with each donor that covers it.
@@ -37,8 +33,8 @@ def buildable_inventories(lines: DataFrame, min_elements: int = 10) -> DataFrame
             F.sum("stock").alias("stocked"),
             F.sum("need").alias("needed"),
             F.count_if(is_need).alias("kinds"),
-            _signature(F.lit(True)).alias("stock_bits"),
-            _signature(is_need).alias("need_bits"),
+            elements.signature().alias("stock_bits"),
+            elements.signature("need > 0").alias("need_bits"),
         )
     )
     searched = representatives(groups)
@@ -47,9 +43,10 @@ def buildable_inventories(lines: DataFrame, min_elements: int = 10) -> DataFrame
     needs = contents.where(is_need).select(F.col("set_id").alias("target_id"), *ELEMENT, "need")
     stocks = contents.select(F.col("set_id").alias("donor_id"), *ELEMENT, "stock")
 
-    candidates = _candidates(targets.drop("stocked", "stock_bits"), donors, needs, stocks)
+    probes = _rarest_needs(contents).join(targets.drop("stocked", "stock_bits"), "target_id")
+    candidates = materialize(_candidates(materialize(probes), donors, stocks))
     covered = (
-        split_join(split_join(candidates, needs, "target_id"), stocks, ["donor_id", *ELEMENT])
+        elements.common_members(candidates, needs, stocks, "target_id", "donor_id")
         .where(F.col("stock") >= F.col("need"))
         .groupBy(*candidates.columns)
         .count()
@@ -62,33 +59,22 @@ def buildable_inventories(lines: DataFrame, min_elements: int = 10) -> DataFrame
     return expand_to_copies(pairs, groups, "target_id", "donor_id")
 
 
-def _signature(included: Column) -> Column:
-    """Aggregate the included elements into a few words, in which each element sets one bit."""
-    bit = F.pmod(F.hash(*ELEMENT), 64 * _SIGNATURE_WORDS)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    words = [
-        F.zeroifnull(F.bit_or(F.when(included & (F.shiftright(bit, 6) == word), mask)))
-        for word in range(_SIGNATURE_WORDS)
-    ]
-    return F.array(*words)
+def _rarest_needs(contents: DataFrame) -> DataFrame:
+    """The ``token`` of each inventory's rarest needed element, and its ``need`` of it."""
+    needs = elements.with_commonness(contents).where(F.col("need") > 0)
+    rarest = keep_first(needs, ["set_id"], ["holders", "token"])
+    return rarest.select(F.col("set_id").alias("target_id"), "token", "need")
 
 
-def _candidates(
-    targets: DataFrame, donors: DataFrame, needs: DataFrame, stocks: DataFrame
-) -> DataFrame:
+def _candidates(probes: DataFrame, donors: DataFrame, stocks: DataFrame) -> DataFrame:
     """Pair each target with the donors that have its rarest element and all its signature bits."""
-    holders = stocks.groupBy(*ELEMENT).agg(F.count("*").alias("holders"))
-    rarest = keep_first(split_join(needs, holders, ELEMENT), ["target_id"], ["holders", *ELEMENT])
-    probes = split_join(rarest.where(F.col("holders") > 1), targets, "target_id")
-
-    def has_bits(word: int) -> Column:
-        wanted = F.col("need_bits")[word]
-        return wanted.bitwiseAND(F.col("stock_bits")[word]) == wanted
-
+    tokens = stocks.withColumn("token", elements.token())
+    wanted = split_join(tokens, probes.select("token").distinct(), "token", "semi")
     return (
-        split_join(probes, split_join(stocks, donors, "donor_id"), ELEMENT)
+        split_join(split_join(wanted, donors, "donor_id"), probes, "token")
         .where(F.col("target_id") != F.col("donor_id"))
         .where((F.col("stock") >= F.col("need")) & (F.col("stocked") >= F.col("needed")))
-        .where(reduce(and_, map(has_bits, range(_SIGNATURE_WORDS))))
+        .where(elements.missing_bits("need_bits", "stock_bits") == 0)
         .select("target_id", "donor_id", "kinds", "needed", "stocked")
+        .distinct()
     )

@@ -11,9 +11,10 @@ from starforge.functions.columns import quoted
 def rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Rename columns all at once, ignoring names that ``df`` lacks.
 
-    ``withColumnsRenamed`` applies its entries one after another, so it cannot swap two names.
+    Unlike ``withColumnsRenamed``, which applies its entries in turn, this can swap two names.
     """
-    return df.toDF(*[names.get(name, name) for name in df.columns])
+    spelled = [(quoted(name), quoted(names.get(name, name))) for name in df.columns]
+    return df.selectExpr(*[old if old == new else f"{old} AS {new}" for old, new in spelled])
 
 
 def not_null(df: DataFrame, *names: str) -> DataFrame:

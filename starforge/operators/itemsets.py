@@ -53,7 +53,7 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
         # An itemset that is one item larger needs as many frequent subsets as it has items.
         if found < len(levels) + 2:
             return union_all(levels)
-        holders = _extended(holders, level)
+        holders = materialize(_extended(holders, level))
         named = level.select(F.col("id").alias("prefix"), "items")
 
 

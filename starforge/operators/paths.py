@@ -6,12 +6,12 @@ written to the shared folder, and they stop when the data says so, never at a fi
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.frames import not_null, rename, union_all
 from starforge.operators.joins import split_join
-from starforge.sources.scratch import materialize_measured
+from starforge.sources.scratch import materialize, materialize_measured
 
 
 class Expansion(NamedTuple):
@@ -48,38 +48,39 @@ def expand_quantities(edges: DataFrame) -> Expansion:
     The ``quantity`` of the edges is multiplied along each path and added up over paths. Sources
     from which a cycle can be reached have no finite answer; they are returned as ``cyclic``.
     """
-    edges = not_null(edges, "source", "target").select("source", "target", "quantity")
-    containers = edges.select(F.col("source").alias("target"), F.lit(True).alias("open")).distinct()
-    # A row is open while the contents of its target are not yet counted for its source.
-    paths = split_join(edges, containers, "target", "left").fillna({"open": False})
+    edges = materialize(not_null(edges, "source", "target").select("source", "target", "quantity"))
+    containers = edges.select(F.col("source").alias("target")).distinct()
+    # Only links between containers need iterating. Such a row is open while the containers
+    # inside its target are not yet counted for its source.
+    paths = split_join(edges, containers, "target", "semi").withColumn("open", F.lit(True))
     while True:
         paths, any_open = materialize_measured(_added_up(paths), F.bool_or("open"))
         cyclic = paths.where(F.col("target").isNull()).select("source").distinct()
         finite = split_join(paths, cyclic, "source", "anti")
         if not any_open:
             break
-        paths = union_all([_opened_once(finite, paths), cyclic.withColumn("open", F.lit(False))])
+        closed = union_all([finite, cyclic]).withColumn("open", F.lit(False))
+        paths = closed.unionByName(_continued(finite.where("open"), paths))
 
-    quantity = F.coalesce("quantity", F.raise_error("A nested quantity exceeds 64 bits"))
-    return Expansion(finite.select("source", "target", quantity.alias("quantity")), cyclic)
+    direct = split_join(edges, cyclic, "source", "anti")
+    totals = direct.unionByName(_continued(finite, edges)).groupBy("source", "target")
+    overflow = F.raise_error("A nested quantity exceeds 64 bits")
+    return Expansion(totals.agg(F.coalesce(_total(), overflow).alias("quantity")), cyclic)
 
 
-def _opened_once(paths: DataFrame, contents: DataFrame) -> DataFrame:
-    """Close every open row, adding what ``contents`` knows so far about its target."""
-    heads = paths.where("open").select(
-        "source", F.col("target").alias("via"), F.col("quantity").alias("times")
-    )
-    nested = split_join(heads, rename(contents, {"source": "via"}), "via").select(
-        "source", "target", F.try_multiply("times", "quantity").alias("quantity"), "open"
-    )
-    return paths.withColumn("open", F.lit(False)).unionByName(nested)
+def _continued(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """Extend each path by every row of ``contents`` that starts at its target."""
+    heads = paths.select("source", F.col("target").alias("via"), F.col("quantity").alias("times"))
+    nested = split_join(heads, rename(contents, {"source": "via"}), "via")
+    return nested.withColumn("quantity", F.try_multiply("times", "quantity")).drop("via", "times")
 
 
 def _added_up(paths: DataFrame) -> DataFrame:
-    """Merge parallel paths. A null target marks a source known to reach a cycle.
-
-    Quantities grow without limit inside a cycle, so an overflow only becomes a null here.
-    """
-    total = F.when(F.count("quantity") == F.count("*"), F.try_sum("quantity"))
+    """Merge parallel paths. A null target marks a source known to reach a cycle."""
     target = F.nullif(F.col("target"), F.col("source")).alias("target")
-    return paths.groupBy("source", target, "open").agg(total.alias("quantity"))
+    return paths.groupBy("source", target, "open").agg(_total().alias("quantity"))
+
+
+def _total() -> Column:
+    """Sum quantities. They grow without limit inside a cycle, so an overflow only gives null."""
+    return F.when(F.count("quantity") == F.count("*"), F.try_sum("quantity"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField
 
-from starforge.functions.columns import column
+from starforge.functions.columns import quoted
 from starforge.operators.frames import union_all
 from starforge.schemas import BOOLEAN, INT, STRING, schema_of
 from starforge.sources.tables import small_table
@@ -26,7 +26,7 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(table: str) -> DataFrame:
         own = [_cell(index, field) for index, (name, field) in enumerate(fields) if name == table]
-        return tables[table].select(F.inline(F.array(*own)))
+        return tables[table].selectExpr(f"inline(array({', '.join(own)}))")
 
     is_null = F.col("number").isNull() & F.col("text").isNull()
     measures = (
@@ -58,15 +58,11 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cell(column_id: int, field: StructField) -> Column:
+def _cell(column_id: int, field: StructField) -> str:
     """A value in a shape that all columns share: as a number if it fits one, else as text."""
-    value, absent = column(field.name), F.lit(None)
-    number, text = (value, absent) if _is(field, IntegralType, BooleanType) else (absent, value)
-    return F.struct(
-        F.lit(column_id).alias("column_id"),
-        number.cast("long").alias("number"),
-        text.cast("string").alias("text"),
-    )
+    value = quoted(field.name)
+    number, text = (value, "NULL") if _is(field, IntegralType, BooleanType) else ("NULL", value)
+    return f"struct({column_id} AS column_id, bigint({number}) AS number, string({text}) AS text)"
 
 
 def _is(field: StructField, *types: type) -> bool:

@@ -35,29 +35,24 @@ def set_contents(
 
     Each kind is reduced to one row per inventory before they meet, so none multiplies another.
     """
-
-    def per_inventory(lines: DataFrame, *measures: Column) -> DataFrame:
-        return lines.where(is_stocked()).groupBy("inventory_id").agg(*measures)
-
-    partial = union_all(
-        [
-            per_inventory(
-                part_lines,
-                total_quantity(is_needed()).alias("pieces"),
-                total_quantity(~is_needed()).alias("spares"),
-                F.count_distinct("part_num").alias("part_kinds"),
-                F.count_distinct("color_id").alias("color_kinds"),
-            ),
-            per_inventory(figure_lines, F.sum("quantity").alias("figures")),
-            per_inventory(set_lines, F.sum("quantity").alias("contained_sets")),
-        ]
-    )
-    names = partial.columns[1:]
-    measures = partial.groupBy("inventory_id").agg(*[F.sum(name).alias(name) for name in names])
-    current = with_current_inventory(sets, inventories)
-    return split_join(current, measures, "inventory_id", "left").select(
-        "set_num", "inventory_id", *[F.zeroifnull(name).alias(name) for name in names]
+    parts, figures, contained = (
+        lines.where(is_stocked()).groupBy("inventory_id")
+        for lines in (part_lines, figure_lines, set_lines)
     )
+    # Two distinct counts in one aggregate would shuffle every line three times over.
+    partial = [
+        parts.agg(
+            total_quantity(is_needed()).alias("pieces"),
+            total_quantity(~is_needed()).alias("spares"),
+        ),
+        parts.agg(F.count_distinct("part_num").alias("part_kinds")),
+        _color_kinds(part_lines.where(is_stocked())),
+        figures.agg(F.sum("quantity").alias("figures")),
+        contained.agg(F.sum("quantity").alias("contained_sets")),
+    ]
+    measures = _summed(union_all(partial), "inventory_id")
+    current = with_current_inventory(sets, inventories).select("set_num", "inventory_id")
+    return split_join(current, measures, "inventory_id", "left").fillna(0, measures.columns[1:])
 
 
 def theme_year_totals(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
@@ -86,16 +81,16 @@ def exclusive_elements(sets: DataFrame, inventories: DataFrame, lines: DataFrame
     owners = sized(split_join(inventory_revisions(inventories), numbered, "set_num"))
     uses = split_join(element_lines(lines), owners, "inventory_id").select("set", *ELEMENT)
     uses = uses.distinct()
+    used = uses.groupBy("set").agg(F.count("*").alias("element_count"))
     exclusive = (
         uses.groupBy(*ELEMENT)
-        .agg(F.count("*").alias("users"), F.min("set").alias("set"))
-        .where(F.col("users") == 1)
-        .groupBy("set")
-        .agg(F.count("*").alias("exclusive_count"))
+        .agg(F.count("*").alias("exclusive_count"), F.min("set").alias("set"))
+        .where(F.col("exclusive_count") == 1)
     )
-    counts = uses.groupBy("set").agg(F.count("*").alias("element_count")).join(exclusive, "set")
+    counts = _summed(union_all([used, exclusive.drop(*ELEMENT)]), "set")
     share = (F.col("exclusive_count") / F.col("element_count")).alias("exclusive_share")
-    return counts.join(numbered, "set").select("set_num", "element_count", "exclusive_count", share)
+    named = not_null(counts, "exclusive_count").join(numbered, "set", "left")
+    return named.select("set_num", "element_count", "exclusive_count", share)
 
 
 def set_size_trend(sets: DataFrame) -> DataFrame:
@@ -126,6 +121,19 @@ def set_size_trend(sets: DataFrame) -> DataFrame:
     return years.join(trailing, "year").drop("pieces")
 
 
+def _summed(partial: DataFrame, key: str) -> DataFrame:
+    """Add up every column but ``key``, per key."""
+    measures = [name for name in partial.columns if name != key]
+    return partial.groupBy(key).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def _color_kinds(lines: DataFrame) -> DataFrame:
+    """Count each inventory's distinct colors, in one row per 64 neighbouring color ids."""
+    seen = F.expr("bit_or(shiftleft(1L, int(color_id & 63)))")
+    words = lines.groupBy("inventory_id", F.shiftright("color_id", 6).alias("word"))
+    return words.agg(F.bit_count(seen).cast("long").alias("color_kinds")).drop("word")
+
+
 def _percentile(percent: int) -> Column:
     """Interpolate between the two sizes around a percentile of a cumulative histogram."""
     hundredths = (F.col("total") - 1) * percent

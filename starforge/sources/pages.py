@@ -1,19 +1,27 @@
 """Read the JSON pages of a paged endpoint from a log of its responses.
 
 A page is an object with ``count``, a ``next`` URL and an array of ``results``. It is readable
-if its status is 200 and its body is one complete, valid JSON object.
+if its status is 200 and its body is one complete, valid JSON object. Spark's parsers stop after
+the first value, so a body is framed in an array with a closing marker, which trailing junk hides.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
+from starforge.functions.columns import quoted
 from starforge.schemas import FIGURE_RECORD
 
 OK = 200
 TOO_MANY_REQUESTS = 429
 
 _END_OF_BODY = "end of body"
+_FRAMED_BODY = f"""if(status = {OK}, '[' || body || ',{{"next":"{_END_OF_BODY}"}}]', NULL)"""
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
 
 def parse_responses(responses: DataFrame, record: StructType = FIGURE_RECORD) -> DataFrame:
@@ -23,25 +31,22 @@ def parse_responses(responses: DataFrame, record: StructType = FIGURE_RECORD) ->
     so is a missing field or an integer field that holds anything else. A text field that holds
     no string gives its JSON text.
     """
-    integers = {field.name for field in record if isinstance(field.dataType, IntegralType)}
-    raw_fields = [
-        f"`{field.name}`: {'variant' if field.name in integers else field.dataType.simpleString()}"
-        for field in record
-    ]
-
-    def typed(item: Column) -> Column:
-        values = [_integer(item[name]) if name in integers else item[name] for name in record.names]
-        return F.when(item.isNotNull(), F.struct(*values).cast(record))
-
-    pages = _with_page(responses, f"struct<{', '.join(raw_fields)}>")
-    return pages.withColumns(
-        {
-            "readable": F.col("page").isNotNull(),
-            "declared": _integer(F.col("page.count")),
-            "next": F.nullif(F.col("page.next"), F.lit("")),
-            "records": F.transform("page.results", typed),
-        }
-    ).drop("page")
+    # Nearly every page fits the schema. The others are read again, slowly, value by value.
+    fitted = F.from_json(
+        F.expr(f"""'{{"frame":' || {_FRAMED_BODY} || '}}'"""),
+        f"frame array<{_page_type('bigint', _record_type(record))}>, flawed string",
+        _STRICT_JSON,
+    )
+    fits = f"page.flawed IS NULL AND {_is_closed('page.frame')}"
+    page = F.expr(f"if({fits}, page.frame[0], {_salvaged_page(record)})")
+    pages = responses.withColumn("page", _once(fitted)).withColumn("page", _once(page))
+    return pages.selectExpr(
+        "* EXCEPT (page, body)",
+        "page IS NOT NULL AS readable",
+        "page.count AS declared",
+        "nullif(page.next, '') AS next",
+        "page.results AS records",
+    )
 
 
 def flatten_records(pages: DataFrame, *keep: str) -> DataFrame:
@@ -60,25 +65,52 @@ def read_records(responses: DataFrame, record: StructType = FIGURE_RECORD) -> Da
 
 def read_untyped_records(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per record: the ``keep`` columns, and ``fields`` as a map to JSON values."""
-    pages = _with_page(responses.where(F.col("status") == OK), "map<string, variant>")
-    items = pages.select(*keep, F.explode("page.results").alias("fields"))
+    results = F.expr(_from_loose_page("map<string, variant>", "found.results"))
+    items = responses.where(F.col("status") == OK).select(*keep, F.explode(results).alias("fields"))
     return items.where(F.col("fields").isNotNull())
 
 
-def _with_page(responses: DataFrame, item_type: str) -> DataFrame:
-    """Replace ``body`` by the struct ``page``, which is null for an unreadable response."""
-    # The parser stops after the first value. Reading up to a closing item exposes trailing junk.
-    framed = F.concat(F.lit("["), F.col("body"), F.lit(f',{{"next":"{_END_OF_BODY}"}}]'))
-    page_type = f"struct<count: variant, next: string, results: array<{item_type}>>"
-    parsed = F.when(
-        F.col("status") == OK,
-        F.try_variant_get(F.try_parse_json(framed), "$", f"array<{page_type}>"),
-    )
-    # Behind a generator the body is parsed once; a projection is copied into every later filter.
-    framed_pages = responses.withColumn("page", F.explode(F.array(parsed))).drop("body")
-    is_whole = F.get("page", 1)["next"] == _END_OF_BODY
-    return framed_pages.withColumn("page", F.when(is_whole, F.get("page", 0)))
+def _salvaged_page(record: StructType) -> str:
+    """SQL that reads a page in which a value of the wrong type costs only that value."""
+    fields = [(field, f"item.{quoted(field.name)}") for field in record]
+    values = ", ".join(_integer(value) if _is_integer(field) else value for field, value in fields)
+    results = f"transform(found.results, item -> if(item IS NULL, NULL, struct({values})))"
+    page = f"struct({_integer('found.count')}, found.next, {results})"
+    typed = f"CAST({page} AS {_page_type('bigint', _record_type(record))})"
+    return _from_loose_page(_record_type(record, integers_as="variant"), typed)
+
+
+def _from_loose_page(item_type: str, result: str) -> str:
+    """SQL that parses the body as any JSON and, if a page is ``found``, evaluates ``result``."""
+    frame_type = f"array<{_page_type('variant', item_type)}>"
+    parsed = f"array(try_variant_get(try_parse_json({_FRAMED_BODY}), '$', '{frame_type}'))"
+    whole = f"filter({parsed}, frame -> {_is_closed('frame')})"
+    pages = f"array_compact(transform({whole}, frame -> frame[0]))"
+    return f"get(transform({pages}, found -> {result}), 0)"
+
+
+def _is_closed(frame: str) -> str:
+    return f"get({frame}, 1).next = '{_END_OF_BODY}'"
+
+
+def _once(value: Column) -> Column:
+    """Evaluate ``value`` once per row. A plain projection is copied into every later filter."""
+    return F.explode(F.array(value))
+
+
+def _page_type(count_type: str, item_type: str) -> str:
+    return f"struct<count: {count_type}, next: string, results: array<{item_type}>>"
+
+
+def _record_type(record: StructType, integers_as: str = "bigint") -> str:
+    types = [integers_as if _is_integer(f) else f.dataType.simpleString() for f in record]
+    fields = [f"{quoted(name)}: {kind}" for name, kind in zip(record.names, types, strict=True)]
+    return f"struct<{', '.join(fields)}>"
+
+
+def _is_integer(field: StructField) -> bool:
+    return isinstance(field.dataType, IntegralType)
 
 
-def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def _integer(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"

@@ -23,6 +23,7 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starforge.schemas import API_RESPONSE, BIGINT, STRING, schema_of
@@ -108,8 +109,13 @@ def fetch_listings(seeds: DataFrame, endpoint: Endpoint, log_path: str) -> DataF
         while rows := list(islice(responses, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(rows, log_schema)
 
-    lanes = seeds.select(*SEED.names).repartition(endpoint.lanes, "listing_id")
-    return store(lanes.sortWithinPartitions("url").mapInArrow(fetch, API_RESPONSE), log_path)
+    lanes = into_lanes(seeds.select(*SEED.names), endpoint.lanes)
+    return store(lanes.mapInArrow(fetch, API_RESPONSE), log_path)
+
+
+def into_lanes(listings: DataFrame, lanes: int) -> DataFrame:
+    """Deal listings to exactly this many tasks, the same way on every run."""
+    return listings.repartition(lanes, F.xxhash64("listing_id")).sortWithinPartitions("url")
 
 
 def retry_delay(header: str | None, now: float, default: float) -> float:

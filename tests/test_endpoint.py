@@ -42,6 +42,7 @@ def test_only_whole_json_objects_are_readable(spark, log, tmp_path, caplog):
     good = page("f1")
     bodies = [None, "", "null", "[]", f"[{good}]", good[:-1], good + "x", good + good]
     bodies += [f"{good},{good}", f"{good},{good}]}}", good.replace('"', "'"), '{"a": NaN}']
+    bodies += ['{"a": 1,}', '{"results": [{"a": 1},]}', '{"a": "\\x"}', good + ', "a": 1']
     responses = [(1, "a", 200, body) for body in bodies]
     responses += [(1, "a", 200, f" {good}\n"), (1, "a", 200, '{"results": 3}'), (1, "a", 500, good)]
 
@@ -71,6 +72,11 @@ def test_fields_of_the_wrong_type_do_not_cost_the_record(log, tmp_path):
     assert_rows(records.select("position", "set_num", "name", "num_parts"), expected)
 
 
+def test_a_field_that_comes_twice_keeps_its_last_value(log, tmp_path):
+    body = '{"results": [{"name": "first", "name": "last"}]}'
+    assert_rows(land_records(log((1, "a", 200, body)), str(tmp_path)).select("name"), [["last"]])
+
+
 def test_drift_counts_empty_records_and_tells_null_from_absent(log):
     results = [{"name": None, "Name": 1.5}, {"name": "x", "a.b": [], "Name": 2}, {}, {"": {}}, 7]
     drift = field_drift(log((1, "a", 200, json.dumps({"results": results}))))
