@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.endpoint.extract import ResumableExtract, stage_figures
 from starforge.endpoint.listings import audit_listings
+from starforge.endpoint.pacing import audit_pacing
 from starforge.endpoint.records import field_drift, land_records
 from starforge.sources.scratch import output_folder
 from starforge.sources.tables import read_responses
@@ -32,6 +33,11 @@ def audit_api_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_listings(read_responses(spark, data_dir))
 
 
+def audit_api_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each listing's requests that ignored Retry-After or the pause between pages."""
+    return audit_pacing(read_responses(spark, data_dir))
+
+
 def api_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot new fields and changing types in the endpoint's records."""
     return field_drift(read_responses(spark, data_dir))

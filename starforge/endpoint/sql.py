@@ -100,6 +100,28 @@ FROM requests LEFT JOIN records USING (response_id)
 GROUP BY listing_id
 """
 
+AUDIT_API_PACING_SQL = r"""
+WITH timed AS (
+    SELECT listing_id, status,
+        CASE
+            WHEN status = 200 THEN epoch_us(fetched_at) + 1000000
+            WHEN status = 429 AND regexp_full_match(retry_after, '\d{1,9}(\.\d{1,6})?')
+                THEN epoch_us(fetched_at) + (retry_after::DECIMAL(24, 6) * 1000000)::BIGINT
+            WHEN status = 429 THEN coalesce(
+                epoch_us(try_strptime(retry_after, '%a, %d %b %Y %H:%M:%S GMT')),
+                epoch_us(fetched_at) + 1000000
+            )
+        END - epoch_us(lead(fetched_at) OVER (PARTITION BY listing_id ORDER BY response_id))
+            AS early_by
+    FROM api_responses
+)
+SELECT listing_id, count(*) AS requests, count(*) FILTER (status = 429) AS throttled,
+    count(*) FILTER (status = 429 AND early_by > 0) AS early_retries,
+    count(*) FILTER (status = 200 AND early_by > 0) AS hasty_pages,
+    greatest(max(early_by), 0) / 1000000 AS worst_seconds
+FROM timed GROUP BY listing_id
+"""
+
 API_FIELD_DRIFT_SQL = f"""
 WITH {RECORDS}
 SELECT entry.key AS field,

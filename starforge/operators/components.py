@@ -44,11 +44,12 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
 def _elect_leaders(edges: DataFrame, seed: int, edges_per_block: int) -> tuple[DataFrame, bool]:
     """Pick each node's ``leader``, and tell whether any node was offered more than one."""
     ranked = edges.select(
-        *[F.col(end) for end in ("source", "target")],
+        "*",
         *[F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("source", "target")],
     )
     node_type = edges.schema["source"].dataType.simpleString()
-    offers = ranked.mapInArrow(
+    # Sorted input gives a task that has to be rerun the same blocks, and so the same offers.
+    offers = ranked.sortWithinPartitions("source", "target").mapInArrow(
         lambda batches: map(_merge_block, _blocks(batches, edges_per_block)),
         f"node {node_type}, leader {node_type}, rank long",
     )

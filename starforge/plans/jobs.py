@@ -111,6 +111,11 @@ def lookup_inventory_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.inventory_owners(*tables)
 
 
+def element_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every part and color combination in use, with its totals and its usual picture."""
+    return views.element_catalog(read_table(spark, data_dir, "inventory_parts"))
+
+
 def distinct_part_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part lines without whole-row repeats, and how often each one came."""
     return count_copies(read_table(spark, data_dir, "inventory_parts"))

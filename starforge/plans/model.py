@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.labels import decode
 from starforge.functions.parsing import parse_instant
-from starforge.operators.frames import not_null, rename
+from starforge.operators.frames import fits_broadcast, not_null, rename
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import lookup
 from starforge.sources.scratch import sized
@@ -117,10 +117,14 @@ def ft_inv_parts(
     lines: DataFrame, parts: DataFrame, categories: DataFrame, colors: DataFrame
 ) -> DataFrame:
     """The part facts: each line as often as its lookups multiply it. ``lines`` may be a stream."""
-    counted = with_copies(lines, parts, categories, colors)
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    facts = _part_lines(counted.select("*", repeats))
-    return rename(facts, {"part_num": "part_num_id"})
+    if fits_broadcast(parts):
+        facts = lookup(lines, parts.select("part_num", "part_cat_id"), "part_num")
+        facts = lookup(facts, categories.select(F.col("id").alias("part_cat_id")), "part_cat_id")
+        facts = lookup(facts, colors.select(F.col("id").alias("color_id")), "color_id")
+    else:
+        repeats = F.array_repeat(F.lit(True), F.col("copies").cast("int"))
+        facts = with_copies(lines, parts, categories, colors).select("*", F.explode(repeats))
+    return rename(_part_lines(facts), {"part_num": "part_num_id"})
 
 
 def with_copies(

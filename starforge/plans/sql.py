@@ -156,6 +156,17 @@ LEFT JOIN brick_sets s ON i.set_num IS NOT DISTINCT FROM s.set_num
 LEFT JOIN minifigs f ON i.set_num IS NOT DISTINCT FROM f.set_num
 """
 
+ELEMENT_CATALOG_SQL = """
+SELECT part_num, color_id, count(*) AS line_count, sum(greatest(quantity, 0))::BIGINT AS pieces,
+    first(l.img_url ORDER BY votes DESC, l.img_url) FILTER (l.img_url <> '') AS img_url,
+    count(DISTINCT l.img_url) FILTER (l.img_url <> '') AS pictures
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY part_num, color_id, img_url) AS votes FROM inventory_parts
+) l
+WHERE part_num IS NOT NULL AND color_id IS NOT NULL
+GROUP BY part_num, color_id
+"""
+
 DISTINCT_PART_LINES_SQL = "SELECT *, count(*) AS copies FROM inventory_parts GROUP BY ALL"
 
 PREVIEW_PART_LINES_SQL = """

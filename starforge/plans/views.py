@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starforge.operators.frames import not_null, rename
 from starforge.operators.groups import concat_by, count_by
 from starforge.operators.joins import lookup
-from starforge.plans.entities import inventory_revisions
+from starforge.plans.entities import ELEMENT, inventory_revisions, is_stocked, total_quantity
 from starforge.plans.model import labeled_relationships
 
 
@@ -46,3 +46,23 @@ def inventory_versions(inventories: DataFrame) -> DataFrame:
 def inventory_owners(inventories: DataFrame, sets: DataFrame, figures: DataFrame) -> DataFrame:
     """Look each inventory's owner up among sets (suffix ``_x``) and figures (suffix ``_y``)."""
     return lookup(lookup(inventories, sets, "set_num"), figures, "set_num")
+
+
+def element_catalog(lines: DataFrame) -> DataFrame:
+    """List every part and color in use with its lines, pieces and usual picture.
+
+    ``pictures`` counts its different pictures; more than one means that the lines disagree.
+    """
+    picture = F.nullif(F.col("img_url"), F.lit("")).alias("img_url")
+    per_picture = (
+        not_null(lines, *ELEMENT)
+        .groupBy(*ELEMENT, picture)
+        .agg(F.count("*").alias("lines"), total_quantity(is_stocked()).alias("pieces"))
+    )
+    usual = F.min(F.struct(F.col("img_url").isNull(), -F.col("lines"), "img_url"))
+    return per_picture.groupBy(*ELEMENT).agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("pieces").alias("pieces"),
+        usual["img_url"].alias("img_url"),
+        F.count("img_url").alias("pictures"),
+    )

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starforge.operators.frames import estimated_bytes
+from starforge.operators.frames import fits_broadcast
 from starforge.sources.files import Storage, join_path
 
 
@@ -65,5 +65,4 @@ def sized(df: DataFrame) -> DataFrame:
     Spark overestimates filtered and joined tables, and corrects itself only after both sides
     are shuffled. A lookup that is not already known to be small is therefore written out first.
     """
-    is_small = estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return df if is_small else materialize(df)
+    return df if fits_broadcast(df) else materialize(df)

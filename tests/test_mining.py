@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from starforge.mining import jobs, sql
+from starforge.mining import jobs, similarity, sql
 from starforge.operators.cooccurrence import count_pairs
 from starforge.operators.equal_sets import expand_to_copies, group_equal_sets
 from starforge.operators.itemsets import frequent_itemsets
@@ -97,3 +97,9 @@ def test_set_joins_miss_no_pair_among_close_calls(spark, lookalikes, job, statem
     result = job(spark, lookalikes)
     assert result.count() > 50
     assert_matches_sql(result, statement, lookalikes)
+
+
+def test_inventories_too_large_to_rank_are_still_compared(spark, lookalikes, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_RANKED_ELEMENTS", 11)
+    result = jobs.similar_inventories(spark, lookalikes)
+    assert_matches_sql(result, sql.SIMILAR_INVENTORIES_SQL, lookalikes)

@@ -12,6 +12,7 @@ IDS = st.none() | st.integers(0, 2)
 KEYS = st.none() | st.sampled_from(["a", "A", "0a"])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 @example(lines=[("a", 1), (None, 2)], parts=[("a", 1)], categories=[None, None], colors=[])
 @given(
     lines=st.lists(st.tuples(KEYS, IDS), min_size=4, max_size=8),
@@ -19,20 +20,21 @@ KEYS = st.none() | st.sampled_from(["a", "A", "0a"])
     categories=st.lists(IDS, max_size=5),
     colors=st.lists(IDS, max_size=5),
 )
-def test_part_facts_equal_nested_loops(spark, lines, parts, categories, colors):
+def test_part_facts_equal_nested_loops(spark, broadcast_limit, lines, parts, categories, colors):
     expected = [
         (1, part, color, None, None, None)
         for part, color in lines
         for category in [category for key, category in parts if key == part] or [None]
         for _ in range((categories.count(category) or 1) * (colors.count(color) or 1))
     ]
-    facts = model.ft_inv_parts(
+    tables = (
         frame(spark, "inventory_parts", [(1, *line) for line in lines]),
         frame(spark, "brick_parts", [(key, "name", category) for key, category in parts]),
         frame(spark, "part_categories", zip(categories)),
         frame(spark, "colors", enumerate(colors)),
     )
-    assert_rows(facts, expected)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_rows(model.ft_inv_parts(*tables), expected)
 
 
 def test_part_facts_are_not_shuffled_when_the_catalog_is_too_large_to_broadcast(spark, tmp_path):
