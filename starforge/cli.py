@@ -19,11 +19,11 @@ from starforge.session import build_session
 from starforge.sources.catalog import CatalogDatabase
 from starforge.sources.csv_files import infer_tree_columns
 from starforge.sources.databases import Database, Warehouse
-from starforge.sources.files import join_path
 from starforge.sources.jdbc import JdbcDatabase
 from starforge.sources.rest import SEED, Endpoint, fetch_listings
-from starforge.sources.scratch import store
 from starforge.sources.tables import ParquetDatabase, read_responses, read_tables, small_table
+from starforge.storage.files import join_path
+from starforge.storage.scratch import store
 from starforge.streaming import lines, responses, sessions
 from starforge.streaming.runner import read_inbox
 

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starforge.endpoint.listings import COMPLETE, FAILURES, ResponseLog, listing_endings
+from starforge.manifest import MANIFEST
 from starforge.operators.groups import keep_greatest
 from starforge.operators.joins import split_join
-from starforge.plans.staging import MANIFEST
 from starforge.schemas import BIGINT, FIGURE_RECORD, INT, STRING, TIMESTAMP, schema_of
 from starforge.sources.csv_files import write_csv
-from starforge.sources.files import join_path
 from starforge.sources.pages import flatten_records
-from starforge.sources.scratch import materialize, materialize_measured, store_measured
 from starforge.sources.versioned import AppendLog
+from starforge.storage.files import join_path
+from starforge.storage.scratch import materialize, materialize_measured, store_measured
 
 logger = logging.getLogger(__name__)
 

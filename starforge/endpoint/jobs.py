@@ -6,8 +6,8 @@ from starforge.endpoint.extract import ResumableExtract, stage_figures
 from starforge.endpoint.listings import audit_listings
 from starforge.endpoint.pacing import audit_pacing
 from starforge.endpoint.records import field_drift, land_records
-from starforge.sources.scratch import output_folder
 from starforge.sources.tables import read_responses
+from starforge.storage.scratch import output_folder
 
 
 def page_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from starforge.operators.frames import rename, union_all
 from starforge.operators.groups import keep_greatest
 from starforge.operators.joins import split_join
 from starforge.sources.pages import OK, TOO_MANY_REQUESTS, flatten_records, parse_responses
-from starforge.sources.scratch import materialize
+from starforge.storage.scratch import materialize
 
 # How a request, and with its last request a listing, can turn out.
 FOLLOWED = "followed"

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starforge.schemas import FIGURE_RECORD
-from starforge.sources.files import join_path
 from starforge.sources.pages import OK, parse_responses, read_untyped_records
-from starforge.sources.scratch import materialize_measured
 from starforge.sources.tables import write_divided
+from starforge.storage.files import join_path
+from starforge.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def land_records(responses: DataFrame, folder: str) -> DataFrame:
     )
     seen = Observation()
     unreadable = F.count_if(F.col("kind") == "unreadable").alias("unreadable")
-    landed = write_divided(rows.observe(seen, unreadable), folder, "kind")
+    landed = write_divided(rows.observe(seen, unreadable), folder, "kind", ["record", "unreadable"])
     if count := seen.get["unreadable"]:
         report_path = join_path(folder, "kind=unreadable")
         logger.warning("%d pages could not be read; see %s", count, report_path)

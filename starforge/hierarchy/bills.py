@@ -15,7 +15,7 @@ from starforge.plans.entities import (
     is_needed,
     is_stocked,
 )
-from starforge.sources.scratch import materialize, sized, store_measured
+from starforge.storage.scratch import materialize, sized, store_measured
 
 logger = logging.getLogger(__name__)
 

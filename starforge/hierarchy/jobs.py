@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.hierarchy import parts, themes
 from starforge.hierarchy.bills import bills_of_materials
-from starforge.sources.scratch import output_folder
 from starforge.sources.tables import read_table, read_tables
+from starforge.storage.scratch import output_folder
 
 
 def set_theme_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from starforge.plans.entities import (
     total_quantity,
 )
 from starforge.schemas import BIGINT, BOOLEAN, STRING, schema_of
-from starforge.sources.scratch import materialize_measured, sized
 from starforge.sources.versioned import KeyedTable
+from starforge.storage.scratch import materialize_measured, sized
 
 _STORED_LINE = schema_of(
     set_num=STRING,

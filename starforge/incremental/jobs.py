@@ -9,8 +9,8 @@ from starforge.incremental.inventories import revision_diff
 from starforge.incremental.part_keys import PartKeys
 from starforge.incremental.yearly_facts import YearlyFacts, cleaned_lines
 from starforge.sources.pages import read_records
-from starforge.sources.scratch import output_folder, store
 from starforge.sources.tables import read_responses, read_table, read_tables
+from starforge.storage.scratch import output_folder, store
 
 
 def upsert_figures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

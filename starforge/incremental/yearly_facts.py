@@ -7,9 +7,9 @@ from pyspark.sql.types import StructField, StructType
 from starforge.operators.joins import split_join
 from starforge.plans.entities import is_stocked, with_all_inventories
 from starforge.schemas import BIGINT, TABLES
-from starforge.sources.files import Storage, join_path
-from starforge.sources.scratch import sized
 from starforge.sources.tables import small_table, write_divided
+from starforge.storage.files import Storage, join_path
+from starforge.storage.scratch import sized
 
 _LINE = TABLES["inventory_parts"]
 _DATED_LINE = StructType([*_LINE, StructField("year", BIGINT)])

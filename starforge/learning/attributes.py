@@ -11,7 +11,7 @@ from starforge.functions.text import fold_text
 from starforge.learning.evidence import classify, regress
 from starforge.operators.frames import not_null, rename
 from starforge.plans.entities import ELEMENT, distinct_sets, lines_of_sets
-from starforge.sources.scratch import materialize
+from starforge.storage.scratch import materialize
 
 
 def predict_part_category(parts: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Supervised models that are tables of per-feature evidence.
 
-The vocabulary, such as all part numbers, grows with the data, so a model is never collected or
-broadcast: it is learnt by one aggregate and applied by one join. Sums are taken over integers,
-so the result does not depend on how the rows are partitioned.
+The vocabulary, such as all part numbers, grows with the data, so a model stays a table: it is
+learnt by one aggregate and applied by one join. Sums are taken over integers, so the result does
+not depend on how the rows are partitioned.
 
 ``examples`` has a unique ``key`` and a ``label`` that may be null. ``features`` has distinct rows
 of ``key`` and ``feature``. Results have ``key``, ``label``, ``split`` and ``predicted``.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import split_join
-from starforge.sources.scratch import materialize, sized
+from starforge.storage.scratch import materialize, sized
 
 # Labeled keys whose MD5 digest starts with one of these are held out: three in sixteen.
 TEST_DIGITS = ("0", "1", "2")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starforge.operators.joins import split_join
 from starforge.plans.entities import inventory_colors
 from starforge.schemas import BIGINT, INT, schema_of
-from starforge.sources.scratch import materialize, materialize_measured
 from starforge.sources.tables import small_table
+from starforge.storage.scratch import materialize, materialize_measured
 
 # K-means keeps its centers as dense vectors. Beyond this many colors, the rarest share axes.
 MAX_AXES = 65_536

@@ -14,7 +14,7 @@ from starforge.operators.groups import top_per_group
 from starforge.operators.joins import split_join
 from starforge.operators.ordering import number_rows
 from starforge.plans.entities import baskets
-from starforge.sources.scratch import materialize, materialize_measured
+from starforge.storage.scratch import materialize, materialize_measured
 
 CIRCLES = 4
 HASHES_PER_CIRCLE = 3
@@ -107,10 +107,11 @@ def _popular_places(profiles: DataFrame, n: int) -> DataFrame:
     profiles = profiles.withColumn("free", F.expr(f"slice({free}, 1, {n})"))
     depth = F.greatest(F.col("size") + n, F.lit(_TOP_PLACES))
     starts = F.sequence(F.lit(_TOP_PLACES), depth, F.lit(_PLACES_PER_ROW))
+    end = F.least(depth, F.col("start") + (_PLACES_PER_ROW - 1))
     further = (
         profiles.where(F.bit_count("top") >= _TOP_PLACES - n)
         .withColumn("start", F.explode(starts))
-        .withColumn("free", F.sequence("start", F.least(depth, F.col("start") + _PLACES_PER_ROW)))
+        .withColumn("free", F.sequence("start", end))
     )
     places = union_all([profiles, further])
     return places.select("inventory_id", F.explode("free").alias("place"), F.lit(0).alias("vote"))

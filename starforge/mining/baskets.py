@@ -7,7 +7,7 @@ from starforge.operators.cooccurrence import count_pairs
 from starforge.operators.frames import not_null, rename
 from starforge.operators.itemsets import frequent_itemsets
 from starforge.plans.entities import baskets
-from starforge.sources.scratch import materialize
+from starforge.storage.scratch import materialize
 
 
 def frequent_bundles(lines: DataFrame, min_baskets: int = 20, min_percent: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ from starforge.operators.frames import rename
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import split_join
 from starforge.plans.entities import ELEMENT, element_lines, is_needed, is_stocked, total_quantity
-from starforge.sources.scratch import materialize
+from starforge.storage.scratch import materialize
 
 
 def buildable_inventories(lines: DataFrame, min_elements: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.joins import split_join
 from starforge.plans.entities import ELEMENT
-from starforge.sources.scratch import materialize
+from starforge.storage.scratch import materialize
 
 SIGNATURE_WORDS = 4
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starforge.operators.frames import not_null, union_all
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import split_join
-from starforge.sources.scratch import materialize, materialize_measured
+from starforge.storage.scratch import materialize, materialize_measured
 
 MAX_ENTRIES_IN_ROW = 256
 

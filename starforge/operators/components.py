@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge.operators.frames import not_null
 from starforge.operators.joins import split_join
 from starforge.session import send_with_tasks
-from starforge.sources.scratch import materialize, materialize_measured
+from starforge.storage.scratch import materialize, materialize_measured
 
 send_with_tasks(__name__)
 

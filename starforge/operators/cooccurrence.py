@@ -16,7 +16,7 @@ from starforge.operators.frames import rename
 from starforge.operators.groups import top_per_group
 from starforge.operators.joins import split_join
 from starforge.session import send_with_tasks
-from starforge.sources.scratch import materialize, materialize_measured
+from starforge.storage.scratch import materialize, materialize_measured
 
 send_with_tasks(__name__)
 

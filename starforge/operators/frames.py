@@ -25,13 +25,3 @@ def not_null(df: DataFrame, *names: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that one table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark assumes for ``df`` when it plans. Unknown sizes count as huge."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Tell whether Spark knows ``df`` to be small enough to broadcast in a join."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.frames import union_all
 from starforge.operators.joins import split_join
-from starforge.sources.scratch import materialize, materialize_measured
+from starforge.storage.scratch import materialize, materialize_measured
 
 
 def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.columns import column
 from starforge.operators.joins import split_join
-from starforge.sources.scratch import materialize
+from starforge.storage.scratch import materialize
 
 _RANGE = "_range"
 _WHOLE_TABLE = "_whole_table"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge.operators.frames import not_null
 from starforge.operators.groups import keep_first, keep_greatest
 from starforge.operators.joins import split_join
-from starforge.sources.scratch import sized
+from starforge.storage.scratch import sized
 
 ELEMENT = ("part_num", "color_id")
 

@@ -7,9 +7,9 @@ from starforge.operators.ordering import preview
 from starforge.plans import model, views
 from starforge.plans.refresh import RefreshSettings, refresh
 from starforge.sources.catalog import CatalogDatabase
-from starforge.sources.files import join_path
-from starforge.sources.scratch import scratch_folder
 from starforge.sources.tables import ParquetDatabase, read_responses, read_table, read_tables
+from starforge.storage.files import join_path
+from starforge.storage.scratch import scratch_folder
 
 _PART_TABLES = ("inventory_parts", "brick_parts", "part_categories")
 _SET_TABLES = ("brick_sets", "themes")

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from starforge.functions.labels import decode
 from starforge.functions.parsing import parse_instant
-from starforge.operators.frames import fits_broadcast, not_null, rename
+from starforge.operators.frames import not_null, rename
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import lookup
-from starforge.sources.scratch import sized
+from starforge.storage.scratch import fits_broadcast, sized
 
 # The kinds of relationship between two parts: code and label.
 RELATIONSHIP_LABELS = {

@@ -11,7 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.endpoint.extract import stage_figures
-from starforge.plans.staging import MANIFEST, MODEL_DATASETS, missing_datasets, stage_tables
+from starforge.manifest import DATABASE_NAMES, MANIFEST, MODEL_DATASETS
+from starforge.plans.staging import missing_datasets, stage_tables
 from starforge.plans.totals import table_totals
 from starforge.plans.warehouse import load, read_warehouse, transform
 from starforge.redaction import describe_failure
@@ -19,7 +20,7 @@ from starforge.schemas import FIGURE_RECORD, SQL_TABLES
 from starforge.session import run_concurrently
 from starforge.sources.csv_files import write_csv
 from starforge.sources.databases import Database, Warehouse
-from starforge.sources.files import join_path
+from starforge.storage.files import join_path
 
 logger = logging.getLogger(__name__)
 
@@ -53,8 +54,9 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
     missing = missing_datasets(spark, settings.raw_root, MODEL_DATASETS.values())
     if missing or settings.force_extract:
         logger.info("Extracting both sources; %d datasets are missing", len(missing))
+        copied: set[str] = set()
         extracts = {
-            "SQL extract": lambda: _extract_tables(settings),
+            "SQL extract": lambda: _extract_tables(settings, copied),
             "API extract": lambda: _extract_figures(spark, settings),
         }
         run_concurrently(spark, lambda name: _attempt(name, extracts[name], settings), extracts)
@@ -70,17 +72,14 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
     return table_totals(read_warehouse(settings.warehouse))
 
 
-def _extract_tables(settings: RefreshSettings) -> None:
-    """Stage all tables, and fail if one that the star schema needs could not be copied."""
-    copies = stage_tables(settings.source, settings.raw_root)
-    outcomes = {MANIFEST[copy.table]: copy.failure for copy in copies}
-    failures = [
-        f"{table} ({failure})"
-        for table in SQL_TABLES
-        if (failure := outcomes.get(MODEL_DATASETS[table], "not in the source"))
-    ]
-    if failures:
-        raise RuntimeError(f"Could not stage {'; '.join(failures)}")
+def _extract_tables(settings: RefreshSettings, copied: set[str]) -> None:
+    """Stage the tables not yet ``copied``, and fail if one that the model needs is still not."""
+    copies = stage_tables(settings.source, settings.raw_root, skip=copied)
+    copied.update(copy.table for copy in copies if not copy.failure)
+    if lacking := {DATABASE_NAMES.get(table, table) for table in SQL_TABLES} - copied:
+        failures = {copy.table: copy.failure for copy in copies}
+        reasons = [f"{table} ({failures.get(table, 'not in the source')})" for table in lacking]
+        raise RuntimeError(f"Could not stage {'; '.join(sorted(reasons))}")
 
 
 def _extract_figures(spark: SparkSession, settings: RefreshSettings) -> None:

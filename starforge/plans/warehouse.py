@@ -5,13 +5,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge import __version__
 from starforge.plans.model import build_star
 from starforge.plans.staging import MissingDatasetError, locate_staged_tables, read_staged_tables
 from starforge.schemas import STAR_SCHEMA
 from starforge.session import run_concurrently
 from starforge.sources.csv_files import read_csv, write_csv
 from starforge.sources.databases import Warehouse, replace_tables
-from starforge.sources.files import Storage, join_path
+from starforge.storage.files import Storage, join_path
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +44,8 @@ def transform(
     """
     storage = Storage(spark)
     staged = locate_staged_tables(spark, raw_root)
-    sources = json.dumps({path: storage.finished_stamp(path) for path in staged.values()})
+    stamps = {path: storage.finished_stamp(path) for path in staged.values()}
+    sources = json.dumps({"version": __version__, "staged": stamps})
     paths = {output: output_path(transformed_root, output) for output in STAR_SCHEMA}
 
     def is_current(path: str) -> bool:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.quality import claims, keys, lines
 from starforge.quality.profile import profile
 from starforge.schemas import STAGED_TABLES
-from starforge.sources.scratch import output_folder
 from starforge.sources.tables import read_named, read_table, read_tables
+from starforge.storage.scratch import output_folder
 
 _SET_LINES = ("brick_sets", "inventories", "inventory_parts")
 

@@ -39,7 +39,8 @@ def check_part_lines(
 def write_quarantine(checked: DataFrame, folder: str) -> DataFrame:
     """Replace the datasets ``verdict=accepted`` and ``verdict=quarantined``, and scan both."""
     verdict = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")
-    return write_divided(checked.withColumn("verdict", verdict), folder, "verdict").drop("verdict")
+    labeled = checked.withColumn("verdict", verdict)
+    return write_divided(labeled, folder, "verdict", ["accepted", "quarantined"]).drop("verdict")
 
 
 def check_timestamps(figures: DataFrame) -> DataFrame:

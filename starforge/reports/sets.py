@@ -16,7 +16,7 @@ from starforge.plans.entities import (
     total_quantity,
     with_current_inventory,
 )
-from starforge.sources.scratch import materialize, sized
+from starforge.storage.scratch import materialize, sized
 
 TRAILING_YEARS = 5
 
@@ -98,10 +98,10 @@ def set_size_trend(sets: DataFrame) -> DataFrame:
 
     The percentiles are read off a histogram of sizes, so no year's sets are ever held together.
     """
-    sized = not_null(distinct_sets(sets), "year").where(F.col("declared") > 0)
+    claimed = not_null(distinct_sets(sets), "year").where(F.col("declared") > 0)
     in_year = Window.partitionBy("year")
     histogram = (
-        sized.groupBy("year", F.col("declared").alias("size"))
+        claimed.groupBy("year", F.col("declared").alias("size"))
         .count()
         .withColumn("end", F.sum("count").over(in_year.orderBy("size")))
         .withColumn("total", F.sum("count").over(in_year))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.sketches import estimates, sampling
-from starforge.sources.scratch import output_folder, store
 from starforge.sources.tables import read_named, read_table, read_tables
+from starforge.storage.scratch import output_folder, store
 
 
 def approx_theme_variety(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starforge.operators.joins import split_join
 from starforge.session import run_concurrently
-from starforge.sources.files import join_path
-from starforge.sources.scratch import store
+from starforge.storage.files import join_path
+from starforge.storage.scratch import store
 
 LINE_COUNTS = {
     "inventory_parts": "part_lines",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.text import fold_text
-from starforge.sources.files import Storage, join_path
+from starforge.storage.files import Storage, join_path
 
 _SLOTS = ("blue", "green")
 

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starforge.schemas import API_RESPONSE, BIGINT, STRING, schema_of
 from starforge.session import send_with_tasks
-from starforge.sources.scratch import store
+from starforge.storage.scratch import store
 
 send_with_tasks(__name__)
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starforge.manifest import DATABASE_NAMES
 from starforge.schemas import STRING, TABLES, schema_of
-from starforge.sources.files import Storage, join_path
+from starforge.storage.files import Storage, join_path
 
-# Tables whose name in the source database differs from their name in a data folder.
-DATABASE_NAMES = {"brick_parts": "parts", "brick_sets": "sets"}
 _FOLDER_NAMES = {name: table for table, name in DATABASE_NAMES.items()}
 
 
@@ -43,15 +42,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_divided(df: DataFrame, folder: str, by: str) -> DataFrame:
+def write_divided(df: DataFrame, folder: str, by: str, always: Sequence[str] = ()) -> DataFrame:
     """Replace ``folder`` with one dataset per value of ``by``, and return a scan of them all.
 
     The datasets lie at ``<folder>/<by>=<value>``. They are written in a single pass over ``df``
-    and finish together; none of an earlier run remains.
+    and finish together; none of an earlier run remains. The values in ``always`` get a dataset
+    even if they have no rows.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(by).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    for path in (join_path(folder, f"{by}={value}") for value in always):
+        if not Storage(spark).exists(path):
+            small_table(spark, [], df.drop(by).schema).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from starforge.operators.frames import union_all
 from starforge.operators.joins import split_join
-from starforge.sources.files import SUCCESS_MARKER, Storage, join_path
 from starforge.sources.tables import small_table
+from starforge.storage.files import SUCCESS_MARKER, Storage, join_path
 
 _VERSION = "_version"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"

@@ -10,8 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starforge.operators.frames import fits_broadcast
-from starforge.sources.files import Storage, join_path
+from starforge.storage.files import Storage, join_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +58,16 @@ def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any
     return store_measured(df, output_folder(df.sparkSession, None, "rows"), measure)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark assumes for ``df`` when it plans. Unknown sizes count as huge."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Tell whether Spark knows ``df`` to be small enough to broadcast in a join."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def sized(df: DataFrame) -> DataFrame:
     """Make sure that Spark knows how small a derived lookup is before it shuffles a fact table.
 

@@ -7,8 +7,8 @@ from starforge.operators.frames import not_null
 from starforge.plans.entities import is_needed, is_stocked, total_quantity
 from starforge.plans.model import dimension_parts, ft_inv_parts
 from starforge.schemas import STAR_SCHEMA
-from starforge.sources.files import join_path
 from starforge.sources.versioned import AppendLog
+from starforge.storage.files import join_path
 from starforge.streaming.runner import StreamJob, commit_batch, first_arrivals, upsert_job
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from starforge.incremental.figures import FIGURE, newest_records
 from starforge.operators.frames import not_null
 from starforge.schemas import BIGINT, FIGURE_RECORD, STRING, TIMESTAMP, schema_of
-from starforge.sources.files import join_path
 from starforge.sources.pages import OK, TOO_MANY_REQUESTS, parse_responses, read_records
 from starforge.sources.versioned import AppendLog
+from starforge.storage.files import join_path
 from starforge.streaming.runner import StreamJob, commit_batch, first_arrivals, upsert_job
 
 UNREADABLE_PAGE = schema_of(

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starforge.schemas import TABLES
 from starforge.session import scoped_settings
-from starforge.sources.files import join_path
 from starforge.sources.versioned import AppendLog, KeyedTable
+from starforge.storage.files import join_path
 
 BYTES_PER_BATCH = 64 * 1024**3
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starforge.operators.joins import split_join
 from starforge.schemas import BIGINT, INT, TIMESTAMP, schema_of
-from starforge.sources.files import join_path
 from starforge.sources.pages import TOO_MANY_REQUESTS
 from starforge.sources.versioned import KeyedTable
+from starforge.storage.files import join_path
 from starforge.streaming.runner import StreamJob
 
 MAX_PAUSE = timedelta(minutes=30)

@@ -1,6 +1,7 @@
 """From logged responses to records. All bodies, the broken ones too, are made up for the test."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from starforge.schemas import FIGURE_RECORD
 from starforge.sources.csv_files import read_csv
 from tests.support import assert_matches_sql, assert_rows, frame, page, response_log, write_tables
 
+LONGS = range(-(2**63), 2**63)
+
 LISTINGS = [
     (1, "a", 429, None),
     (1, "a", 200, page("f1", "f2", next="b", count=4)),
@@ -72,6 +75,33 @@ def test_fields_of_the_wrong_type_do_not_cost_the_record(log, tmp_path):
     assert_rows(records.select("position", "set_num", "name", "num_parts"), expected)
 
 
+def test_damaged_pages_are_read_as_a_strict_parser_reads_them(log, tmp_path):
+    chance = random.Random(5)
+    values = [None, 7, -(2**63), 2**63, 1.5, "7", "", True, [], {}, [{"num_parts": 1}]]
+
+    def damaged_body() -> str:
+        items = [{"num_parts": chance.choice([3, chance.choice(values)]), "x": values}] * 2
+        results = chance.choice([items, [*items, chance.choice(values)], chance.choice(values)])
+        body = json.dumps({"count": chance.choice([2, *values]), "results": results})
+        cut, junk = chance.randrange(len(body) + 1), chance.choice('{}[],:" 1')
+        head, tail = body[:cut], body[cut:]
+        return chance.choice([body, head, tail, head + tail[1:], head + junk + tail])
+
+    def strictly(body: str) -> list[tuple]:
+        try:
+            results = json.loads(body)["results"]
+        except (ValueError, KeyError, TypeError):
+            return []
+        items = enumerate(results if isinstance(results, list) else [], start=1)
+        counts = [(place, item.get("num_parts")) for place, item in items if isinstance(item, dict)]
+        return [(place, n if type(n) is int and n in LONGS else None) for place, n in counts]
+
+    bodies = [damaged_body() for _ in range(4000)]
+    records = land_records(log(*[(1, "a", 200, body) for body in bodies]), str(tmp_path))
+    expected = [(n, *record) for n, body in enumerate(bodies, start=1) for record in strictly(body)]
+    assert_rows(records.select("response_id", "position", "num_parts"), expected)
+
+
 def test_a_field_that_comes_twice_keeps_its_last_value(log, tmp_path):
     body = '{"results": [{"name": "first", "name": "last"}]}'
     assert_rows(land_records(log((1, "a", 200, body)), str(tmp_path)).select("name"), [["last"]])

@@ -1,14 +1,16 @@
 """Staging, transforming and loading, alone and as one refresh."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
+from starforge.manifest import MANIFEST
 from starforge.plans import staging, warehouse
 from starforge.plans.refresh import RefreshSettings, StageError, refresh
-from starforge.plans.staging import MANIFEST, MissingDatasetError
+from starforge.plans.staging import MissingDatasetError
 from starforge.sources.catalog import CatalogDatabase
 from starforge.sources.csv_files import write_csv
 from starforge.sources.databases import replace_tables
@@ -137,9 +139,19 @@ def test_both_sources_are_extracted_only_when_there_is_a_gap(spark, cold):
     assert cold.fetch_responses.call_count == 2
 
 
-def test_a_stage_may_fail_three_times(spark, cold):
+def test_a_stage_may_fail_three_times_and_only_failed_tables_are_retried(spark, cold):
+    reads = Counter()
+
+    def read(table: str):
+        reads[table] += 1
+        if table == "themes" and reads[table] <= 3:
+            raise ConnectionError
+        return cold.source.read(table)
+
+    source = Mock(spark=spark, secrets=(), list_tables=cold.source.list_tables, read=read)
     cold.fetch_responses.side_effect = [*[ConnectionError] * 3, cold.fetch_responses.return_value]
-    assert refresh(spark, cold).count() == 6
+    assert refresh(spark, replace(cold, source=source)).count() == 6
+    assert reads.pop("themes") == 4 and set(reads.values()) == {1}
 
 
 def test_an_endpoint_that_refuses_everything_is_not_taken_for_an_empty_one(spark, cold):

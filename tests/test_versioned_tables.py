@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.schemas import BIGINT, STRING, schema_of
-from starforge.sources.scratch import materialize, shared_folder
 from starforge.sources.versioned import AppendLog, KeyedTable
+from starforge.storage.scratch import materialize, shared_folder
 from tests.support import assert_rows, frame
 
 SCHEMA = schema_of(k=BIGINT, v=STRING)

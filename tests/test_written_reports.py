@@ -18,6 +18,7 @@ def test_a_rerun_replaces_both_accepted_and_quarantined_lines(spark, tmp_path):
     data_dir = write_tables(tmp_path / "after", inventory_parts=[good], **lookups)
     quarantine_part_lines(spark, data_dir, str(tmp_path))
     assert_rows(spark.read.parquet(str(folder)).select("part_num", "verdict"), [("p", "accepted")])
+    assert_rows(spark.read.parquet(str(folder / "verdict=quarantined")), [])
 
 
 def test_owners_that_lead_into_a_cycle_are_reported(spark, tmp_path, caplog):
