@@ -8,6 +8,7 @@ from starforge.operators.joins import split_join
 from starforge.plans.entities import is_stocked
 from starforge.plans.model import with_copies
 from starforge.sources.tables import write_divided
+from starforge.storage.scratch import fits_broadcast, sized
 
 
 def check_part_lines(
@@ -24,11 +25,10 @@ def check_part_lines(
     }
     checked = lines
     for check, (key, targets) in links.items():
-        known = targets.toDF(key).distinct().withColumn(f"has_{check}", F.lit(True))
-        checked = split_join(checked, known, key, "left")
+        checked = _with_link_check(checked, lines, targets.toDF(key), f"bad_{check}")
 
     failures = {
-        **{check: F.col(f"has_{check}").isNull() for check in links},
+        **{check: F.col(f"bad_{check}") for check in links},
         "quantity": ~is_stocked().eqNullSafe(True),
         "spare": F.col("is_spare").isNull(),
     }
@@ -36,6 +36,23 @@ def check_part_lines(
     return checked.select(*lines.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
 
 
+def _with_link_check(rows: DataFrame, lines: DataFrame, targets: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's key is null or absent from the one column of ``targets``.
+
+    If the targets are too many to broadcast, the dangling keys are found first, from one column
+    of the lines. They are usually few, so the whole rows still need no shuffle.
+    """
+    (key,) = targets.columns
+    targets, listed = targets.distinct(), F.col(flag).isNotNull()
+    if fits_broadcast(targets):
+        keys, is_bad = targets, ~listed
+    else:
+        keys = sized(lines.select(key).distinct().join(targets, key, "anti"))
+        is_bad = listed | F.col(key).isNull()
+    matched = split_join(rows, keys.withColumn(flag, F.lit(True)), key, "left")
+    return matched.withColumn(flag, is_bad)
+
+
 def write_quarantine(checked: DataFrame, folder: str) -> DataFrame:
     """Replace the datasets ``verdict=accepted`` and ``verdict=quarantined``, and scan both."""
     verdict = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")

@@ -7,6 +7,7 @@ line or response must count however late it arrives.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so starts take turns.
+_STARTING = Lock()
+
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -62,7 +66,7 @@ class StreamJob:
     def _start(self, partitions: int | None, **trigger) -> StreamingQuery:
         partitions = partitions or self.spark.sparkContext.defaultParallelism
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-        with scoped_settings(self.spark, settings):
+        with _STARTING, scoped_settings(self.spark, settings):
             return self.writer.trigger(**trigger).start(
                 checkpointLocation=join_path(self.folder, "checkpoint")
             )

@@ -9,6 +9,9 @@ from starforge.session import build_session
 from starforge.sources.jdbc import JdbcDatabase
 from tests.support import supplied_tables, write_tables, write_untidy_copy
 
+# Thousands of tiny jobs gain more from quick compilation than from fast code.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Every example runs Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
     "spark",
@@ -31,8 +34,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs gain more from quick compilation than from fast code.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -5,9 +5,7 @@ import os
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -101,9 +99,7 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     """The plan as text; after an action on ``df``, as adaptive execution finally ran it."""
-    with redirect_stdout(StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def file_stamps(folder: Path) -> dict[Path, int]:

@@ -1,27 +1,26 @@
 """Every job with an exact result equals its statement in SQL, and is planned to scale."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starforge.jobs import PACKAGES, jobs_of
-from tests.support import assert_matches_sql, physical_plan
+from tests.exact_jobs import STATEMENTS, compare_with_sql
 
-ESTIMATING_PACKAGES = ("sketches", "learning")
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-EXACT_JOBS = [
-    pytest.param(
-        job, getattr(import_module(f"starforge.{package}.sql"), f"{name.upper()}_SQL"), id=name
-    )
-    for package in PACKAGES
-    if package not in ESTIMATING_PACKAGES
-    for name, job in jobs_of(package).items()
-]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_folders):
+    """Run the selected cases several at a time, since one small job leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (job, tables): pool.submit(compare_with_sql, spark, job, data_folders[tables])
+        for job, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), EXACT_JOBS)
-def test_job_matches_sql(spark, data_dir, job, sql):
-    result = job(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
-    assert not [name for name in UNSCALABLE_OPERATORS if name in physical_plan(result)]
+@pytest.mark.parametrize("tables", ["supplied", "untidy", "empty"])
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
