@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.frames import rename
-from starforge.operators.groups import top_per_group
 from starforge.operators.joins import split_join
 from starforge.session import send_with_tasks
 from starforge.storage.scratch import materialize, materialize_measured
@@ -79,30 +78,43 @@ def _count_with_large(
 ) -> DataFrame:
     """Count pairs without squaring the large baskets.
 
-    A pair that meets the threshold shows up even if its anchor ignores its ``min_count - 1``
-    largest baskets. Those are only probed afterwards, for the partners that came close enough.
-    Any further large basket reaches its anchors in chunks of bounded size.
+    An anchor in fewer than ``min_count`` large baskets must also meet its partners in small ones.
+    Its large baskets are only probed afterwards, for the partners that came close enough. Any
+    other anchor receives its large baskets in chunks of bounded size.
     """
-    in_large = split_join(coded, large, "basket")
-    probed = top_per_group(in_large, ["anchor"], [F.desc("size"), "basket"], min_count - 1)
-    probed = materialize(probed.select("anchor", "basket"))
-
-    chunk = F.pmod(F.xxhash64("anchor"), F.ceil(F.col("size") / chunk_items))
-    chunks = in_large.groupBy("basket", chunk).agg(F.collect_list("anchor").alias("codes"))
-    unprobed = in_large.join(probed, ["anchor", "basket"], "anti")
-    chunk_stripes = split_join(unprobed, chunks, "basket").select(
-        "basket", "anchor", F.filter("codes", lambda code: code > F.col("anchor")).alias("partners")
+    in_large = materialize(split_join(coded, large, "basket"))
+    shortfalls = in_large.groupBy("anchor").agg((min_count - F.count("*")).alias("needed"))
+    probing = materialize(shortfalls.where(F.col("needed") > 0))
+
+    receivers = split_join(in_large, probing, "anchor", "anti")
+    stripes = _stripes(split_join(coded, large, "basket", "anti")).unionByName(
+        _chunk_stripes(in_large, receivers, chunk_items)
     )
-    stripes = _stripes(split_join(coded, large, "basket", "anti")).unionByName(chunk_stripes)
-    allowance = probed.groupBy("anchor").agg((min_count - F.count("*")).alias("needed"))
-    stripes = split_join(stripes, allowance, "anchor", "left").fillna({"needed": min_count})
+    stripes = split_join(stripes, probing, "anchor", "left").fillna({"needed": min_count})
     close = materialize(_add_up(stripes, stripes_per_salt))
 
+    probed = split_join(in_large, probing, "anchor", "semi").drop("size")
     probes = split_join(close, probed, "anchor").withColumn("together", F.lit(1))
     hits = probes.join(rename(in_large, {"anchor": "partner"}), ["basket", "partner"], "semi")
     return _summed(close.unionByName(hits.drop("basket")))
 
 
+def _chunk_stripes(members: DataFrame, receivers: DataFrame, chunk_items: int) -> DataFrame:
+    """Send each receiver every chunk of its basket, with the chunks spread over all tasks."""
+    chunk_count = F.ceil(F.col("size") / chunk_items)
+    # Chunks are few bytes but much work, so their number of tasks is not left to their size.
+    tasks = members.sparkSession.sparkContext.defaultParallelism
+    chunks = (
+        members.withColumn("chunk", F.pmod(F.xxhash64("anchor"), chunk_count))
+        .repartition(tasks, "basket", "chunk")
+        .groupBy("basket", "chunk")
+        .agg(F.collect_list("anchor").alias("partners"))
+    )
+    wanted = receivers.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunk_count - 1)))
+    stripes = wanted.repartition(tasks, "basket", "chunk").join(chunks, ["basket", "chunk"])
+    return stripes.select("basket", "anchor", "partners")
+
+
 def _add_up(stripes: DataFrame, stripes_per_salt: int) -> DataFrame:
     """Count each anchor's partners, dropping early those seen fewer than ``needed`` times.
 
@@ -146,7 +158,7 @@ def _count_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         offsets = np.repeat(row_anchor * len(partners), np.diff(batch["partners"].offsets))
         cells, together = np.unique(offsets + seen.indices.to_numpy(), return_counts=True)
         anchor, partner = np.divmod(cells, max(len(partners), 1))
-        kept = together >= needed[anchor]
+        kept = (together >= needed[anchor]) & (partners[partner] > anchors[anchor])
         yield pa.record_batch(
             {
                 "anchor": anchors[anchor[kept]],
