@@ -1,6 +1,6 @@
 """Order-dependent results that never sort a whole table, or a whole hot key, in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,11 +38,13 @@ class RangedWindow:
     keys: Sequence[str]
     order_by: Sequence[str]
 
-    def split(self, df: DataFrame) -> DataFrame:
+    def split(
+        self, df: DataFrame, hold: Callable[[DataFrame], DataFrame] = materialize
+    ) -> DataFrame:
         """Assign every row to a range. The borders are sampled, so the result is written once."""
         ranged = df.repartitionByRange(*self.keys, *self.order_by)
         labels = {_WHOLE_TABLE: F.lit(True), _RANGE: F.spark_partition_id()}
-        return materialize(ranged.withColumns(labels))
+        return hold(ranged.withColumns(labels))
 
     def annotate(
         self,

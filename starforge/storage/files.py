@@ -30,6 +30,7 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
+        self._temporary_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder lies at ``path``."""
@@ -105,8 +106,18 @@ class Storage:
         if not system.mkdirs(location):
             raise OSError(f"Cannot create the folder {path}")
         system.deleteOnExit(location)
+        self._temporary_folders.add(path)
         return path
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a temporary folder early. Only folders that this very object made are accepted."""
+        if path not in self._temporary_folders:
+            raise ValueError(f"Not a temporary folder of this run: {path}")
+        self._temporary_folders.remove(path)
+        system, location = self._locate(path)
+        if system.delete(location, True):
+            system.cancelDeleteOnExit(location)
+
     def _locate(self, path: str):
         location = self._path_class(str(path))
         return location.getFileSystem(self._configuration), location

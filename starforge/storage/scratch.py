@@ -6,12 +6,17 @@ knows their true size when it plans the next join.
 """
 
 import tempfile
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from starforge.session import scoped_settings
 from starforge.storage.files import Storage, join_path
 
+# Once a table is written, nothing reads the shuffles that led to it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as the session names it."""
@@ -58,6 +63,58 @@ def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any
     return store_measured(df, output_folder(df.sparkSession, None, "rows"), measure)
 
 
+class Workspace:
+    """The intermediate tables of one computation, which take up space only while it needs them.
+
+    Tables go when they are released, and at the latest when the ``with`` block ends. A result
+    that is to outlive the block must be written with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._storage = Storage(spark)
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for folder in list(self._tables):
+            self._remove(folder)
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and cut its lineage."""
+        folder = self._new_folder()
+        with scoped_settings(self._spark, _FREE_SHUFFLES):
+            self._tables[folder] = store(df, join_path(folder, "rows"))
+        return self._tables[folder]
+
+    def hold_measured(self, df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like :meth:`hold`, and also return an aggregate without a second job."""
+        observation = Observation()
+        table = self.hold(df.observe(observation, measure.alias("measure")))
+        return table, observation.get["measure"]
+
+    def hold_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`hold`, and also return the number of rows."""
+        return self.hold_measured(df, F.count("*"))
+
+    def release(self, *tables: DataFrame) -> None:
+        """Give up tables that :meth:`hold` returned. Any other DataFrame is ignored."""
+        for folder, held in list(self._tables.items()):
+            if any(held is table for table in tables):
+                self._remove(folder)
+
+    def _new_folder(self) -> str:
+        folder = self._storage.make_temporary_folder(shared_folder(self._spark))
+        self._tables[folder] = None
+        return folder
+
+    def _remove(self, folder: str) -> None:
+        del self._tables[folder]
+        self._storage.remove_temporary_folder(folder)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The size that Spark assumes for ``df`` when it plans. Unknown sizes count as huge."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
