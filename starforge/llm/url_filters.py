@@ -29,6 +29,16 @@ _WHOLE_TOKEN = r"(?<![A-Za-z0-9*])[A-Za-z0-9]++(?!\*|\z)"
 _ANY_URL = ""
 
 
+def host_of(url: Column) -> Column:
+    """What follows the first ``://`` up to a path, query or fragment, with A to Z in lower case."""
+    return _lower_case(_url_part(url, 1))
+
+
+def path_of(url: Column) -> Column:
+    """What follows the host up to a query or fragment."""
+    return _url_part(url, 2)
+
+
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, int]]) -> DataFrame:
     """Turn a short list of (pattern, verdict, priority) into a table of rules."""
     rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
@@ -47,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     and input columns named like the added ones are replaced. Rules without a pattern or verdict
     are ignored, and a null priority is 0.
     """
-    addressed = computed_once(pages, **_host_and_path(F.col("url")))
+    addressed = computed_once(pages, host=host_of(F.col("url")), path=path_of(F.col("url")))
     rows = addressed.select(F.struct("*").alias("row"), F.concat("host", "path").alias("address"))
     tokens = F.array_append(F.array_distinct(matches(F.col("address"), _TOKEN)), _ANY_URL)
     url_tokens = rows.select("address").distinct().withColumn("token", F.explode(tokens))
@@ -85,12 +95,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     return filed.withColumn("regex", regex)
 
 
-def _host_and_path(url: Column) -> dict[str, Column]:
-    host, path = (
-        F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group)
-        for group in (1, 2)
-    )
-    return {"host": _lower_case(host), "path": path}
+def _url_part(url: Column, group: int) -> Column:
+    return F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group)
 
 
 def _lower_case(text: Column) -> Column:
