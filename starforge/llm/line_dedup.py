@@ -6,7 +6,7 @@ earliest copy stays and the others go. A line that occurs only once cannot be pa
 so such lines serve as the separators between stretches and are not sorted themselves.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starforge.llm.documents import DOCUMENT, identified, with_findings
@@ -18,8 +18,6 @@ from starforge.storage.scratch import Workspace, materialize
 MIN_LINES = 2
 MIN_CHARS = 20
 
-_ALONG_DOCUMENT = Window.partitionBy(*DOCUMENT).orderBy("line")
-
 
 def repeated_runs(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
@@ -36,7 +34,7 @@ def repeated_runs(
     with Workspace(docs.sparkSession) as work:
         suffixes = suffix_array(_repeated_lines(docs, min_chars, work), work)
         copies = _later_copies(work.hold(_intervals(suffixes, min_lines)), min_lines)
-        earlier = _ALONG_DOCUMENT.orderBy("line", F.desc("n_lines"), "source_doc_id", "source_line")
+        earlier = _along_document(F.desc("n_lines"), "source_doc_id", "source_line")
         reach = F.max(_run_end()).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         runs = copies.withColumn("new_from", F.greatest("line", reach))
         return materialize(runs.where(F.col("new_from") < _run_end()))
@@ -85,6 +83,10 @@ def drop_repeated_lines(
     return remaining.select(row.alias("row")).select("row.*")
 
 
+def _along_document(*tie_breakers: Column | str) -> WindowSpec:
+    return Window.partitionBy(*DOCUMENT).orderBy("line", *tie_breakers)
+
+
 def _run_end() -> Column:
     return F.col("line") + F.col("n_lines")
 
@@ -103,7 +105,7 @@ def _repeated_lines(docs: DataFrame, min_chars: int, work: Workspace) -> DataFra
     lines = work.hold(identified(docs).select(*DOCUMENT, F.inline(described)))
     ranked, _ = rank_pairs(lines, work, min_count=2)
     repeated = ranked.select(*DOCUMENT, "line", "is_long", F.col("rank").alias("symbol")).distinct()
-    stretches = repeated.withColumn("stretch", F.col("line") - F.row_number().over(_ALONG_DOCUMENT))
+    stretches = repeated.withColumn("stretch", F.col("line") - F.row_number().over(_along_document()))
     end = F.max("line").over(Window.partitionBy(*DOCUMENT, "stretch")) + 1
     return stretches.withColumn("end", end).drop("stretch")
 

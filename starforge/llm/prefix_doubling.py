@@ -6,7 +6,7 @@ beyond its stretch. Equal pairs of ranks are counted before they are sorted, and
 is cut into ranges, so no task depends on how often a line occurs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starforge.llm.documents import DOCUMENT, broadcast_if_few, join_documents
@@ -18,8 +18,6 @@ from starforge.storage.scratch import Workspace
 # Suffixes with different first lines share nothing, so each symbol's part is walked on its own.
 SUFFIX_ORDER = RangedWindow(["symbol"], ["ranks", *DOCUMENT, "line"])
 
-_STRETCH = Window.partitionBy(*DOCUMENT, "end")
-_ALONG_STRETCH = _STRETCH.orderBy("line")
 _PAST_THE_END = -1
 
 
@@ -41,10 +39,14 @@ def suffix_array(suffixes: DataFrame, work: Workspace) -> DataFrame:
 
     The result is split for :data:`SUFFIX_ORDER`, whose ``annotate`` walks it in suffix order.
     """
-    preceded = suffixes.withColumn("before", F.lag("symbol").over(_ALONG_STRETCH))
+    preceded = suffixes.withColumn("before", F.lag("symbol").over(_stretch().orderBy("line")))
     return _with_common_prefixes(SUFFIX_ORDER.split(_rank_suffixes(preceded, work), work.hold), work)
 
 
+def _stretch() -> WindowSpec:
+    return Window.partitionBy(*DOCUMENT, "end")
+
+
 def _rank_suffixes(suffixes: DataFrame, work: Workspace) -> DataFrame:
     """Add ``ranks``: those of a suffix's first 1, 2, 4, ... lines, until it is alone or used up.
 
@@ -58,8 +60,8 @@ def _rank_suffixes(suffixes: DataFrame, work: Workspace) -> DataFrame:
         rows = rows.withColumn("tied", F.col("tied") & (F.col("end") - F.col("line") >= depth))
         paired = rows.withColumnRenamed("rank", "first").withColumns(
             {
-                "second": F.lead("first", depth, _PAST_THE_END).over(_ALONG_STRETCH),
-                "busy": F.bool_or("tied").over(_STRETCH),
+                "second": F.lead("first", depth, _PAST_THE_END).over(_stretch().orderBy("line")),
+                "busy": F.bool_or("tied").over(_stretch()),
             }
         )
         paired, any_tied = work.hold_measured(paired, F.bool_or("tied"))
@@ -101,7 +103,7 @@ def _with_common_prefixes(ordered: DataFrame, work: Workspace) -> DataFrame:
     is_certain = F.col("at_least") == F.col("at_most")
     mismatches = _first_mismatches(bounded.where(~is_certain & ~F.col("inherits")), ordered)
     own = F.when(is_certain | ~F.col("inherits"), F.coalesce("mismatch", "at_most"))
-    reach = F.last(F.col("line") + own, ignorenulls=True).over(_ALONG_STRETCH)
+    reach = F.last(F.col("line") + own, ignorenulls=True).over(_stretch().orderBy("line"))
     compared = join_documents(bounded, mismatches, "line", how="left")
     return work.hold(compared.select(*ordered.columns, (reach - F.col("line")).alias("lcp")))
 
