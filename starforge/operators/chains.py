@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starforge.operators.frames import not_null, union_all
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import split_join
-from starforge.storage.scratch import materialize, materialize_measured
+from starforge.storage.scratch import Workspace, materialize
 
 MAX_ENTRIES_IN_ROW = 256
 
@@ -66,6 +66,7 @@ def _walk_by_doubling(entries: DataFrame, starts: DataFrame, order_by: str) -> D
         entries.select("chain", "node", F.col("next").alias("jump")),
         starts.select("chain", "node", "step", F.lit(1).alias("place")),
     )
+    passes = Workspace(entries.sparkSession)
     span = furthest = 1
     while furthest == span:
         leaping = not_null(nodes, "jump")
@@ -77,7 +78,7 @@ def _walk_by_doubling(entries: DataFrame, starts: DataFrame, order_by: str) -> D
             "chain", "node", F.col("far").alias("jump")
         )
         placed = not_null(nodes, "place").unionByName(reached).drop("jump")
-        nodes, furthest = materialize_measured(_merged(placed, doubled), F.max("place"))
+        nodes, furthest = passes.hold_next(_merged(placed, doubled), F.max("place"))
         span *= 2
     visits = not_null(nodes, "place").select("chain", "node", "step")
     return visits.join(entries, ["chain", "node"], "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starforge.operators.frames import not_null
 from starforge.operators.joins import split_join
 from starforge.session import send_with_tasks
-from starforge.storage.scratch import materialize, materialize_measured
+from starforge.storage.scratch import Workspace
 
 send_with_tasks(__name__)
 
@@ -26,9 +26,11 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     a new random order of leaders in each pass shrinks even a long chain by a constant factor.
     """
     edges = not_null(edges, "source", "target").select("source", "target").distinct()
+    work = Workspace(edges.sparkSession)
     contractions: list[DataFrame] = []
     while True:
-        leaders, is_disputed = _elect_leaders(edges, len(contractions), edges_per_block)
+        elected = _elect_leaders(edges, len(contractions), edges_per_block)
+        leaders, is_disputed = work.hold_measured(elected, F.bool_or("disputed"))
         contractions.append(leaders)
         if not is_disputed:
             break
@@ -37,12 +39,13 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
 
     components = contractions.pop()
     for leaders in reversed(contractions):
-        components = materialize(_replace(leaders, "leader", components))
-    return components.withColumnRenamed("leader", "component")
+        coarser, components = components, work.hold(_replace(leaders, "leader", components))
+        work.release(leaders, coarser)
+    return components.select("node", F.col("leader").alias("component"))
 
 
-def _elect_leaders(edges: DataFrame, seed: int, edges_per_block: int) -> tuple[DataFrame, bool]:
-    """Pick each node's ``leader``, and tell whether any node was offered more than one."""
+def _elect_leaders(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
+    """Pick each node's ``leader``, which is ``disputed`` if it was offered more than one."""
     ranked = edges.select(
         "*",
         *[F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("source", "target")],
@@ -53,17 +56,15 @@ def _elect_leaders(edges: DataFrame, seed: int, edges_per_block: int) -> tuple[D
         lambda batches: map(_merge_block, _blocks(batches, edges_per_block)),
         f"node {node_type}, leader {node_type}, rank long",
     )
-    elected = offers.groupBy("node").agg(
+    return offers.groupBy("node").agg(
         F.min(F.struct("rank", "leader"))["leader"].alias("leader"),
         (F.min("leader") != F.max("leader")).alias("disputed"),
     )
-    leaders, is_disputed = materialize_measured(elected, F.bool_or("disputed"))
-    return leaders.drop("disputed"), bool(is_disputed)
 
 
 def _replace(df: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by their leaders, where they have one."""
-    joined = split_join(df, leaders.toDF(name, "_leader"), name, "left")
+    joined = split_join(df, leaders.select("node", "leader").toDF(name, "_leader"), name, "left")
     return joined.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
 
 

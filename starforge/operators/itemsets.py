@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.frames import union_all
 from starforge.operators.joins import split_join
-from starforge.storage.scratch import materialize, materialize_measured
+from starforge.storage.scratch import Workspace, materialize, materialize_measured
 
 
 def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
@@ -21,7 +21,8 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
     """
     common = members.groupBy("item").count().where(F.col("count") >= min_count)
     items = materialize(common.select("item", F.monotonically_increasing_id().alias("code")))
-    baskets = materialize(
+    work = Workspace(members.sparkSession)
+    held = baskets = work.hold(
         split_join(members, items, "item")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_set("code")).alias("tail"))
@@ -52,8 +53,11 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
         levels.append(level.select("items", "baskets"))
         # An itemset that is one item larger needs as many frequent subsets as it has items.
         if found < len(levels) + 2:
+            work.release(held)
             return union_all(levels)
-        holders = materialize(_extended(holders, level))
+        holders = work.hold(_extended(holders, level))
+        work.release(held)
+        held = holders
         named = level.select(F.col("id").alias("prefix"), "items")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.frames import not_null, rename, union_all
 from starforge.operators.joins import split_join
-from starforge.storage.scratch import materialize, materialize_measured
+from starforge.storage.scratch import Workspace, materialize
 
 
 class Expansion(NamedTuple):
@@ -25,6 +25,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """One row per ``source`` and other ``target`` that it reaches, with the fewest ``hops``."""
     is_proper = F.col("source") != F.col("target")
     paths = edges.where(is_proper).select("source", "target", F.lit(1).alias("hops")).distinct()
+    passes = Workspace(edges.sparkSession)
     span = longest = 1
     while longest == span:
         # A path longer than the span is one of exactly that length, then one that is known.
@@ -37,7 +38,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .groupBy("source", "target")
             .agg(F.min("hops").alias("hops"))
         )
-        paths, longest = materialize_measured(shortest, F.max("hops"))
+        paths, longest = passes.hold_next(shortest, F.max("hops"))
         span *= 2
     return paths
 
@@ -53,8 +54,9 @@ def expand_quantities(edges: DataFrame) -> Expansion:
     # Only links between containers need iterating. Such a row is open while the containers
     # inside its target are not yet counted for its source.
     paths = split_join(edges, containers, "target", "semi").withColumn("open", F.lit(True))
+    passes = Workspace(edges.sparkSession)
     while True:
-        paths, any_open = materialize_measured(_added_up(paths), F.bool_or("open"))
+        paths, any_open = passes.hold_next(_added_up(paths), F.bool_or("open"))
         cyclic = paths.where(F.col("target").isNull()).select("source").distinct()
         finite = split_join(paths, cyclic, "source", "anti")
         if not any_open:

@@ -3,10 +3,14 @@
 Each step writes a new numbered folder, which counts once Spark has left its success marker
 there. A stop at any moment thus leaves the old table or the new one, and a DataFrame read
 earlier keeps showing its version. A table has one writer at a time.
+
+Steps are compacted as they pile up, and a small index names the few folders that are live. Neither
+a step nor a read therefore gets slower as the table's history grows.
 """
 
+import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +23,38 @@ from starforge.sources.tables import small_table
 from starforge.storage.files import SUCCESS_MARKER, Storage, join_path
 
 _VERSION = "_version"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_COMMIT_NAME = re.compile(rf"(\d+)\.({_CHANGES}|{_SNAPSHOT})")
+_INDEX = "_live"
+_COMMIT_NAME = re.compile(r"(\d+)\.(?:(changes)|snapshot|since-(\d+))")
 
 
 class _Commit(NamedTuple):
+    """A folder with the steps from ``first`` to ``version``. A snapshot starts at step 0."""
+
     version: int
-    kind: str
-    path: str
+    first: int
+
+    @property
+    def name(self) -> str:
+        kind = {self.version: "changes", 0: "snapshot"}.get(self.first, f"since-{self.first}")
+        return f"{self.version:012d}.{kind}"
+
+    @property
+    def steps(self) -> int:
+        return self.version - self.first + 1
 
 
 class AppendLog:
-    """A table that only grows."""
+    """A table that only grows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    Once more than ``max_changes`` folders of similar size lie at its end, they are merged into one.
+    A row is thus rewritten, and a read opens folders, only logarithmically often.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, max_changes: int = 16):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.max_changes = max_changes
         self._storage = Storage(spark)
 
     def version(self) -> int:
@@ -51,30 +70,52 @@ class AppendLog:
         stored = self.version()
         if version is not None and version <= stored:
             return False
-        self._write(rows, version or stored + 1, _CHANGES)
+        version = version or stored + 1
+        self._write(rows, _Commit(version, version))
+        self._compact_if_due()
         return True
 
     def read(self) -> DataFrame:
         """Scan the table as it is now."""
         return self._scan(*self._commits())
 
-    def _commits(self) -> Iterator[_Commit]:
+    def obsolete_folders(self) -> list[str]:
+        """The folders that compaction has superseded, which the storage's retention may expire."""
+        live, newest = self._commits(), self.version()
+        stored = _parse(entry.name for entry in self._storage.list_folder(self.path))
+        return [self._folder(old) for old in stored if old not in live and old.version <= newest]
+
+    def _compact_if_due(self) -> None:
+        while len(newest := self._commits()[: self.max_changes + 1]) > self.max_changes:
+            *newer, oldest = newest
+            if oldest.steps * self.max_changes > sum(commit.steps for commit in newer):
+                return
+            self._write(self._scan(*newest), _Commit(newest[0].version, oldest.first))
+
+    def _commits(self) -> list[_Commit]:
         """The finished folders that make up the table, newest first."""
-        for entry in reversed(self._storage.list_folder(self.path)):
-            name, path = _COMMIT_NAME.fullmatch(entry.name), join_path(self.path, entry.name)
-            if name and self._storage.exists(join_path(path, SUCCESS_MARKER)):
-                yield _Commit(int(name[1]), name[2], path)
-                if name[2] == _SNAPSHOT:
-                    return
+        names = self._storage.read_json_marker(join_path(self.path, _INDEX))
+        # The index only saves the listing. If a stop has cut it off, the folders tell the same.
+        names = names or [entry.name for entry in self._storage.list_folder(self.path)]
+        live: list[_Commit] = []
+        for commit in sorted(_parse(names), key=lambda commit: (-commit.version, commit.first)):
+            is_needed = not live or commit.version < live[-1].first
+            if is_needed and self._storage.exists(join_path(self._folder(commit), SUCCESS_MARKER)):
+                live.append(commit)
+        return live
+
+    def _folder(self, commit: _Commit) -> str:
+        return join_path(self.path, commit.name)
 
     def _scan(self, *commits: _Commit) -> DataFrame:
         if not commits:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, commits))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = join_path(self.path, f"{version:012d}.{kind}")
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        names = [each.name for each in (commit, *self._commits())]
+        self._storage.write_marker(join_path(self.path, _INDEX), json.dumps(names))
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(commit))
 
 
 class KeyedTable(AppendLog):
@@ -92,30 +133,22 @@ class KeyedTable(AppendLog):
         keys: Sequence[str],
         max_changes: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_changes)
         self.keys = list(keys)
-        self.max_changes = max_changes
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self.version() + 1, _SNAPSHOT)
-
-    def commit(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Insert the new keys in ``rows`` and replace the stored rows of the others."""
-        written = super().commit(rows, version)
-        if sum(commit.kind == _CHANGES for commit in self._commits()) > self.max_changes:
-            self.compact()
-        return written
+        self._write(rows, _Commit(self.version() + 1, first=0))
 
     def compact(self) -> None:
         """Write the live rows as one snapshot, so that reads no longer touch superseded ones."""
-        newest = next(self._commits(), None)
-        if newest and newest.kind == _CHANGES:
-            self._write(self.read(), newest.version, _SNAPSHOT)
+        commits = self._commits()
+        if commits and commits[0].first:
+            self._write(self.read(), _Commit(commits[0].version, first=0))
 
     def read(self) -> DataFrame:
         """Scan the table as it is now."""
-        commits = list(self._commits())
+        commits = self._commits()
         if len(commits) <= 1:
             return self._scan(*commits)
         *newer, oldest = commits
@@ -128,8 +161,11 @@ class KeyedTable(AppendLog):
         untouched = split_join(self._scan(oldest), latest, self.keys, "anti", null_safe=True)
         return untouched.unionByName(changes.drop(_VERSION))
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders from before the last snapshot, which the storage's retention may expire."""
-        live = [commit.path for commit in self._commits()]
-        paths = [join_path(self.path, entry.name) for entry in self._storage.list_folder(self.path)]
-        return [path for path in paths if live and path < live[-1]]
+    def _compact_if_due(self) -> None:
+        if sum(commit.first > 0 for commit in self._commits()) > self.max_changes:
+            self.compact()
+
+
+def _parse(names: Iterable[str]) -> list[_Commit]:
+    found = filter(None, map(_COMMIT_NAME.fullmatch, names))
+    return [_Commit(int(name[1]), int(name[1] if name[2] else name[3] or 0)) for name in found]

@@ -3,13 +3,19 @@
 Only names and small markers pass through here; rows are always read and written by Spark.
 """
 
+import json
 from dataclasses import dataclass
+from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How a file system with checksum files reports that a write was cut off.
+_TORN_WRITE = ("ChecksumException", "EOFException")
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder, which may be a plain path or a URI."""
@@ -65,6 +71,17 @@ class Storage:
         finally:
             stream.close()
 
+    def read_json_marker(self, path: str) -> Any:
+        """Parse a marker file, or return None if it is missing or its write was cut off."""
+        try:
+            return json.loads(self.read_marker(path) or "null")
+        except ValueError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() not in _TORN_WRITE:
+                raise
+            return None
+
     def write_marker(self, path: str, text: str) -> None:
         """Write a small marker file."""
         system, location = self._locate(path)

@@ -26,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -67,13 +66,15 @@ class Workspace:
     """The intermediate tables of one computation, which take up space only while it needs them.
 
     Tables go when they are released, and at the latest when the ``with`` block ends. A result
-    that is to outlive the block must be written with :func:`materialize`.
+    that is to outlive the block must be written with :func:`materialize`. Without a block, the
+    tables that are not released last as long as the application.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._storage = Storage(spark)
         self._tables: dict[str, DataFrame | None] = {}
+        self._latest_pass: DataFrame | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -99,10 +100,17 @@ class Workspace:
         """Like :meth:`hold`, and also return the number of rows."""
         return self.hold_measured(df, F.count("*"))
 
-    def release(self, *tables: DataFrame) -> None:
-        """Give up tables that :meth:`hold` returned. Any other DataFrame is ignored."""
+    def hold_next(self, df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like :meth:`hold_measured`, for the pass of a loop that supersedes the one before it."""
+        earlier = self._latest_pass
+        self._latest_pass, measured = self.hold_measured(df, measure)
+        self.release(earlier)
+        return self._latest_pass, measured
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Give up tables that :meth:`hold` returned. Anything else is ignored."""
         for folder, held in list(self._tables.items()):
-            if any(held is table for table in tables):
+            if held is not None and any(held is table for table in tables):
                 self._remove(folder)
 
     def _new_folder(self) -> str:

@@ -6,9 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.operators.components import connected_components
+from starforge.operators.paths import shortest_paths
 from starforge.schemas import BIGINT, STRING, schema_of
 from starforge.sources.versioned import AppendLog, KeyedTable
-from starforge.storage.scratch import materialize, shared_folder
+from starforge.storage.files import Storage
+from starforge.storage.scratch import Workspace, materialize, shared_folder
 from tests.support import assert_rows, frame
 
 SCHEMA = schema_of(k=BIGINT, v=STRING)
@@ -34,7 +37,7 @@ def test_a_stopped_step_is_invisible_and_can_be_redone(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
     table.commit(rows((1, "old")))
     table.commit(rows((1, "half written"), (2, "half written")))
-    (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
+    (max(tmp_path.glob("*.changes")) / "_SUCCESS").unlink()
     assert_rows(table.read(), [(1, "old")])
 
     with pytest.raises(Exception, match="stopped"):
@@ -63,6 +66,43 @@ def test_many_steps_are_compacted_into_a_snapshot(spark, tmp_path, rows):
     assert not obsolete & {Path(file).parent.name for file in table.read().inputFiles()}
 
 
+def test_a_long_log_is_never_listed_and_stays_a_few_folders(spark, tmp_path, rows, monkeypatch):
+    log = AppendLog(spark, str(tmp_path), SCHEMA, max_changes=2)
+    log.commit(rows((0, "v")))
+    with monkeypatch.context() as patch:
+        patch.delattr(Storage, "list_folder")
+        for step in range(1, 22):
+            log.commit(rows((step, "v")))
+    live = {Path(file).parent.name for file in log.read().inputFiles()}
+    assert len(live) == 4 and not live & {Path(folder).name for folder in log.obsolete_folders()}
+
+    # Deliberately cut off for the test.
+    (tmp_path / "_live").write_text('["0000')
+    assert_rows(log.read(), [(step, "v") for step in range(22)])
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    foreign = materialize(spark.range(2))
+    before = set(shared.iterdir())
+    with Workspace(spark) as work:
+        first, second = work.hold(spark.range(3)), work.hold(spark.range(4))
+        work.release(first, foreign)
+        assert len(set(shared.iterdir()) - before) == 1 and second.count() == 4
+    assert set(shared.iterdir()) == before and foreign.count() == 2
+    with pytest.raises(ValueError, match="Not a temporary folder"):
+        Storage(spark).remove_temporary_folder(str(tmp_path))
+
+
+@pytest.mark.parametrize("loop", [shortest_paths, connected_components])
+def test_a_loop_leaves_only_its_last_pass(spark, loop):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    chain = frame(spark, "source long, target long", [(node, node + 1) for node in range(20)])
+    assert loop(chain).count() > 20
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
