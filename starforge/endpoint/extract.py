@@ -40,6 +40,7 @@ class StagedFigures(NamedTuple):
 
     records: DataFrame
     incomplete_listings: int
+    written: bool
 
 
 def stage_figures(responses: DataFrame, raw_root: str) -> StagedFigures:
@@ -58,10 +59,11 @@ def stage_figures(responses: DataFrame, raw_root: str) -> StagedFigures:
 
     records = flatten_records(requests, "listing_id", "page")
     dataset = join_path(raw_root, MANIFEST["minifigs"])
-    if not write_csv(records.select(*FIGURE_RECORD.names), dataset, skip_empty=True):
+    written = write_csv(records.select(*FIGURE_RECORD.names), dataset, skip_empty=True)
+    if not written:
         logger.warning("The endpoint gave no records; %s was not written", dataset)
     flagged = split_join(records, endings.select("listing_id", "complete"), "listing_id")
-    return StagedFigures(flagged, incomplete)
+    return StagedFigures(flagged, incomplete, written)
 
 
 class ResumableExtract:

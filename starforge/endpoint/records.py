@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starforge.schemas import FIGURE_RECORD
-from starforge.sources.pages import OK, parse_responses, read_untyped_records
+from starforge.sources.pages import OK, parse_responses, read_field_types
 from starforge.sources.tables import write_divided
 from starforge.storage.files import join_path
 from starforge.storage.scratch import materialize_measured
@@ -44,10 +44,10 @@ def field_drift(responses: DataFrame) -> DataFrame:
 
     ``known`` is false for fields that the staged figure table has no column for.
     """
-    fields = read_untyped_records(responses, "fetched_at").select(
-        "fetched_at", F.posexplode_outer("fields").alias("index", "field", "value")
+    fields = read_field_types(responses, "fetched_at").select(
+        "fetched_at", F.posexplode_outer("fields").alias("index", "field", "json_type")
     )
-    tallies = fields.groupBy("field", _json_type(F.col("value")).alias("json_type")).agg(
+    tallies = fields.groupBy("field", "json_type").agg(
         F.count("*").alias("records"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
@@ -64,15 +64,3 @@ def field_drift(responses: DataFrame) -> DataFrame:
         "last_seen",
         F.col("field").isin(FIGURE_RECORD.names).alias("known"),
     )
-
-
-def _json_type(value: Column) -> Column:
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )

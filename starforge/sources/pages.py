@@ -3,8 +3,14 @@
 A page is an object with ``count``, a ``next`` URL and an array of ``results``. It is readable
 if its status is 200 and its body is one complete, valid JSON object. Spark's parsers stop after
 the first value, so a body is framed in an array with a closing marker, which trailing junk hides.
+
+Every value comes from the same parser, whatever else is on its page and however the session is set.
+Read as text, the string ``"7"`` and the number ``7`` look alike. Where that matters, a copy of the
+JSON in which every string begins with a mark is read beside it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -16,7 +22,7 @@ OK = 200
 TOO_MANY_REQUESTS = 429
 
 _END_OF_BODY = "end of body"
-_FRAMED_BODY = f"""if(status = {OK}, '[' || body || ',{{"next":"{_END_OF_BODY}"}}]', NULL)"""
+_MARK = "~"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,14 +38,9 @@ def parse_responses(responses: DataFrame, record: StructType = FIGURE_RECORD) ->
     no string gives its JSON text.
     """
     # Nearly every page fits the schema. The others are read again, slowly, value by value.
-    fitted = F.from_json(
-        F.expr(f"""'{{"frame":' || {_FRAMED_BODY} || '}}'"""),
-        f"frame array<{_page_type('bigint', _record_type(record))}>, flawed string",
-        _STRICT_JSON,
-    )
-    fits = f"page.flawed IS NULL AND {_is_closed('page.frame')}"
-    page = F.expr(f"if({fits}, page.frame[0], {_salvaged_page(record)})")
-    pages = responses.withColumn("page", _once(fitted)).withColumn("page", _once(page))
+    page_type = f"struct<count: bigint, next: string, results: array<{_record_type(record)}>>"
+    page = F.coalesce(_body_as(page_type), _salvaged_page(record).cast(page_type))
+    pages = responses.withColumn("page", _once(page))
     return pages.selectExpr(
         "* EXCEPT (page, body)",
         "page IS NOT NULL AS readable",
@@ -63,34 +64,102 @@ def read_records(responses: DataFrame, record: StructType = FIGURE_RECORD) -> Da
     return flatten_records(pages).drop("position")
 
 
-def read_untyped_records(responses: DataFrame, *keep: str) -> DataFrame:
-    """One row per record: the ``keep`` columns, and ``fields`` as a map to JSON values."""
-    results = F.expr(_from_loose_page("map<string, variant>", "found.results"))
-    items = responses.where(F.col("status") == OK).select(*keep, F.explode(results).alias("fields"))
-    return items.where(F.col("fields").isNotNull())
+def read_field_types(responses: DataFrame, *keep: str) -> DataFrame:
+    """One row per record: the ``keep`` columns, and ``fields`` as a map to their JSON types.
+
+    Of a field that comes twice, the last value counts.
+    """
+
+    def types(entries: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            from_end = F.array_position(F.reverse(entries["key"]), entry["key"])
+            return from_end + index == F.size(entries)
+
+        last = F.filter(entries, is_last)
+        typed = F.transform(last, lambda e: F.struct(_unmarked(e["key"]), _json_type(e["value"])))
+        return F.map_from_entries(typed)
+
+    results = _body_as("struct<next: string, results: string>")["results"]
+    is_array = _marked_field(F.col("body"), "results").startswith("[")
+    items = responses.where(F.col("status") == OK).select(
+        *keep, F.explode(_items(_marked(F.when(is_array, results)))).alias("item")
+    )
+    entries = F.map_entries(F.from_json("item", "map<string, string>"))
+    objects = items.where(F.col("item").startswith("{"))
+    return objects.select(*keep, _with_value(entries, types).alias("fields"))
+
+
+def _body_as(page_type: str) -> Column:
+    """Parse the body, or give null unless it is a readable page that fits ``page_type``."""
+    end = f',{{"next":"{_END_OF_BODY}"}}]}}'
+    framed = F.when(F.col("status") == OK, F.concat(F.lit('{"frame":['), "body", F.lit(end)))
+
+    def page(parsed: Column) -> Column:
+        is_closed = F.get(parsed["frame"], 1)["next"] == _END_OF_BODY
+        return F.when(parsed["flawed"].isNull() & is_closed, F.get(parsed["frame"], 0))
+
+    frame_type = f"frame array<{page_type}>, flawed string"
+    return _with_value(F.from_json(framed, frame_type, _STRICT_JSON), page)
+
+
+def _salvaged_page(record: StructType) -> Column:
+    """Read a page as text, so that a value of the wrong type costs only that value."""
+
+    def typed_record(item: Column, marked: Column) -> Column:
+        def fields(texts: Column) -> Column:
+            return F.struct(
+                *[_integer(item, f.name) if _is_integer(f) else texts[f.name] for f in record]
+            )
 
+        texts = F.from_json(item, _record_type(record, integers_as="string"))
+        return F.when(marked.startswith("{"), _with_value(texts, fields))
 
-def _salvaged_page(record: StructType) -> str:
-    """SQL that reads a page in which a value of the wrong type costs only that value."""
-    fields = [(field, f"item.{quoted(field.name)}") for field in record]
-    values = ", ".join(_integer(value) if _is_integer(field) else value for field, value in fields)
-    results = f"transform(found.results, item -> if(item IS NULL, NULL, struct({values})))"
-    page = f"struct({_integer('found.count')}, found.next, {results})"
-    typed = f"CAST({page} AS {_page_type('bigint', _record_type(record))})"
-    return _from_loose_page(_record_type(record, integers_as="variant"), typed)
+    def typed_page(texts: Column) -> Column:
+        records = F.zip_with(
+            _items(texts["results"]), _items(_marked(texts["results"])), typed_record
+        )
+        is_array = _marked_field(F.col("body"), "results").startswith("[")
+        page = F.struct(_integer(F.col("body"), "count"), texts["next"], F.when(is_array, records))
+        return F.when(texts.isNotNull(), page)
 
+    return _with_value(_body_as("struct<next: string, results: string>"), typed_page)
 
-def _from_loose_page(item_type: str, result: str) -> str:
-    """SQL that parses the body as any JSON and, if a page is ``found``, evaluates ``result``."""
-    frame_type = f"array<{_page_type('variant', item_type)}>"
-    parsed = f"array(try_variant_get(try_parse_json({_FRAMED_BODY}), '$', '{frame_type}'))"
-    whole = f"filter({parsed}, frame -> {_is_closed('frame')})"
-    pages = f"array_compact(transform({whole}, frame -> frame[0]))"
-    return f"get(transform({pages}, found -> {result}), 0)"
 
+def _marked(json: Column) -> Column:
+    """Put the mark at the start of every string, field names included."""
+    return F.regexp_replace(json, r'"((?:[^"\\]++|\\.)*+)"', f'"{_MARK}$1"')
 
-def _is_closed(frame: str) -> str:
-    return f"get({frame}, 1).next = '{_END_OF_BODY}'"
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_MARK) + 1))
+
+
+def _marked_field(json: Column, name: str) -> Column:
+    return F.from_json(_marked(json), f"{quoted(_MARK + name)} string")[_MARK + name]
+
+
+def _integer(json: Column, name: str) -> Column:
+    return _marked_field(json, name).try_cast("bigint")
+
+
+def _items(json: Column) -> Column:
+    return F.from_json(json, "array<string>")
+
+
+def _json_type(marked: Column) -> Column:
+    return (
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(_MARK), "string")
+        .when(marked.startswith("["), "array")
+        .when(marked.startswith("{"), "object")
+        .when(marked.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _once(value: Column) -> Column:
@@ -98,10 +167,6 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _page_type(count_type: str, item_type: str) -> str:
-    return f"struct<count: {count_type}, next: string, results: array<{item_type}>>"
-
-
 def _record_type(record: StructType, integers_as: str = "bigint") -> str:
     types = [integers_as if _is_integer(f) else f.dataType.simpleString() for f in record]
     fields = [f"{quoted(name)}: {kind}" for name, kind in zip(record.names, types, strict=True)]
@@ -110,7 +175,3 @@ def _record_type(record: StructType, integers_as: str = "bigint") -> str:
 
 def _is_integer(field: StructField) -> bool:
     return isinstance(field.dataType, IntegralType)
-
-
-def _integer(value: str) -> str:
-    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"

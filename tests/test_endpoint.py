@@ -107,6 +107,23 @@ def test_a_field_that_comes_twice_keeps_its_last_value(log, tmp_path):
     assert_rows(land_records(log((1, "a", 200, body)), str(tmp_path)).select("name"), [["last"]])
 
 
+@pytest.mark.parametrize("neighbor", ['{"num_parts": null}', '{"num_parts": "7"}'])
+def test_a_value_does_not_depend_on_the_rest_of_its_page(log, tmp_path, neighbor):
+    record = '{"set_num": 10.0, "name": "x", "name": {"z": 1, "a": "\\""}, "num_parts": 7}'
+    responses = log((1, "a", 200, f'{{"count": 1, "count": 2, "results": [{record}, {neighbor}]}}'))
+    records = land_records(responses, str(tmp_path)).select("set_num", "name", "num_parts")
+    assert_rows(records, [("10.0", '{"z":1,"a":"\\""}', 7), (None, None, None)])
+    assert_rows(audit_listings(responses), [(1, "complete", "a", 1, 2, 2, 1)])
+    names = field_drift(responses).where("field = 'name'")
+    assert_rows(names.select("json_type", "records"), [("object", 1)])
+
+
+def test_text_that_looks_like_records_is_none(log, tmp_path):
+    responses = log(*[(1, "a", 200, json.dumps({"results": text})) for text in ("[{}]", ["{}"])])
+    assert land_records(responses, str(tmp_path)).isEmpty()
+    assert field_drift(responses).isEmpty()
+
+
 def test_drift_counts_empty_records_and_tells_null_from_absent(log):
     results = [{"name": None, "Name": 1.5}, {"name": "x", "a.b": [], "Name": 2}, {}, {"": {}}, 7]
     drift = field_drift(log((1, "a", 200, json.dumps({"results": results}))))
@@ -134,7 +151,7 @@ def test_audit_tells_why_each_listing_ended(log):
 
 
 def test_staging_keeps_and_reports_incomplete_listings(spark, log, tmp_path, caplog):
-    records, _ = stage_figures(log(*LISTINGS), str(tmp_path))
+    records = stage_figures(log(*LISTINGS), str(tmp_path)).records
     assert_rows(records.where("complete").select("page", "position"), [(1, 1), (1, 2), (3, 1)])
     assert "6 listings are incomplete" in caplog.text
 
