@@ -7,40 +7,61 @@ no later retry or second action calls the endpoint again.
 
 import heapq
 import json
+import logging
 import math
 import time
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from email.utils import parsedate_to_datetime
+from hashlib import blake2b
 from http import HTTPStatus
 from http.client import HTTPException
-from itertools import islice
+from itertools import chain, count, islice
 from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import quote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType
 
+from starforge.operators.frames import not_null
 from starforge.schemas import API_RESPONSE, BIGINT, STRING, schema_of
 from starforge.session import send_with_tasks
-from starforge.storage.scratch import store
+from starforge.sources.rate_limit import SharedLimit
+from starforge.storage.files import Storage
+from starforge.storage.scratch import Workspace, scratch_folder
 
 send_with_tasks(__name__)
 
+logger = logging.getLogger(__name__)
+
 SEED = schema_of(listing_id=BIGINT, url=STRING)
+REFUSED_LINK = schema_of(listing_id=BIGINT, url=STRING, link=STRING)
 
 # Logged in place of an HTTP status when a request timed out or the connection broke.
 NETWORK_ERROR = 599
 
-_IDS_PER_LANE = 2**40
+_OPEN_LISTING = schema_of(
+    due=DoubleType(),
+    listing_id=BIGINT,
+    url=STRING,
+    link=STRING,
+    visited=ArrayType(BIGINT),
+    refusals=BIGINT,
+)
+_EVENT = schema_of(response=API_RESPONSE, refused_link=REFUSED_LINK, still_open=_OPEN_LISTING)
 _BATCH_ROWS = 64
 
 
+class RefusedError(RuntimeError):
+    """The endpoint kept answering 429. What was fetched until then is in the log."""
+
+
 class Reply(NamedTuple):
     """The parts of an HTTP response that are logged."""
 
@@ -78,10 +99,10 @@ class HttpTransport:
 class Endpoint:
     """How to talk to the endpoint.
 
-    ``requests_per_second`` is the limit for the whole cluster. Each of the ``lanes`` tasks gets
-    an equal share and works on up to ``open_listings`` listings in turn, so one listing's
-    ``page_pause`` is spent on the others. A listing is given up after ``max_refusals`` 429
-    responses in a row.
+    ``requests_per_second`` is the limit for the whole cluster, which ``lanes`` tasks share. Each
+    works on up to ``open_listings`` listings in turn, so one listing's ``page_pause`` is spent on
+    the others. Responses are landed after every ``requests_per_pass`` of a lane, which is all that
+    a lost task has to fetch again. The fetch fails once a page was refused ``max_refusals`` times.
     """
 
     key: str = field(repr=False)
@@ -89,7 +110,8 @@ class Endpoint:
     lanes: int = 8
     open_listings: int = 64
     page_pause: float = 1.0
-    max_refusals: int = 20
+    requests_per_pass: int = 1_000
+    max_refusals: int = 1_000
     timeout: float = 30.0
     transport: Callable[[], HttpTransport] = HttpTransport
 
@@ -97,20 +119,40 @@ class Endpoint:
 def fetch_listings(seeds: DataFrame, endpoint: Endpoint, log_path: str) -> DataFrame:
     """Follow each seed (``listing_id``, ``url``) to its last page and land the responses.
 
-    A listing ends at a page without ``next``, at any status but 200 and 429, and at a link that
-    was already visited or leads to another host, to which the key must not be sent.
+    A listing ends at a page without ``next``, at any status but 200 and 429, and at a link that was
+    already visited. A relative link is resolved, and logged as its page spelled it. The key must
+    not go to another host or from https to http; such links go to :func:`refused_links_path`.
     """
-    log_schema = to_arrow_schema(API_RESPONSE)
-
-    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listings = (_Listing(0.0, **seed) for batch in batches for seed in batch.to_pylist())
-        first_id = TaskContext.get().partitionId() * _IDS_PER_LANE
-        responses = _fetch_lane(listings, endpoint, first_id)
-        while rows := list(islice(responses, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(rows, log_schema)
-
-    lanes = into_lanes(seeds.select(*SEED.names), endpoint.lanes)
-    return store(lanes.mapInArrow(fetch, API_RESPONSE), log_path)
+    spark, listings = seeds.sparkSession, seeds.select(*SEED.names)
+    progress = F.struct(
+        F.count("still_open").alias("n_open"),
+        F.count("refused_link").alias("n_refused"),
+        F.zeroifnull(F.max("still_open.refusals")).alias("refusals"),
+        F.max("still_open.due").alias("resume_at"),
+    )
+    n_refused, resume_at = 0, 0.0
+    with Workspace(spark) as work:
+        for number in count():
+            fetched = _fetch_pass(listings, endpoint, number, resume_at)
+            events, state = work.hold_next(fetched, progress)
+            mode = "append" if number else "overwrite"
+            _of_kind(events, "response").write.parquet(log_path, mode)
+            _of_kind(events, "refused_link").write.parquet(refused_links_path(log_path), mode)
+            n_refused += state.n_refused
+            if state.refusals >= endpoint.max_refusals:
+                raise RefusedError(f"A page was refused {state.refusals} times; see {log_path}")
+            if not state.n_open:
+                break
+            listings, resume_at = _of_kind(events, "still_open"), state.resume_at
+    if n_refused:
+        report_path = refused_links_path(log_path)
+        logger.warning("%d links were not followed; see %s", n_refused, report_path)
+    return spark.read.schema(API_RESPONSE).parquet(log_path)
+
+
+def refused_links_path(log_path: str) -> str:
+    """Where the links that a fetch would not follow lie, beside its log."""
+    return f"{str(log_path).rstrip('/').removesuffix('.parquet')}_refused_links.parquet"
 
 
 def into_lanes(listings: DataFrame, lanes: int) -> DataFrame:
@@ -135,57 +177,102 @@ class _Listing:
     due: float
     listing_id: int
     url: str
-    visited: set[str] = field(default_factory=set, compare=False)
+    link: str | None = field(default=None, compare=False)
+    visited: set[int] = field(default=(), compare=False)
     refusals: int = 0
 
-    def advance(self, reply: Reply) -> bool:
-        """Move on to the page that ``reply`` links to, if it may be followed."""
-        self.visited.add(self.url)
+    def __post_init__(self):
+        self.visited = set(self.visited)
+
+    def may_follow(self, link: str) -> bool:
+        """Tell whether a link stays on this host and is at least as well protected."""
         try:
-            link = json.loads(reply.body)["next"]
-            same_origin = isinstance(link, str) and urlsplit(link)[:2] == urlsplit(self.url)[:2]
-        except (KeyError, TypeError, ValueError):
-            return False
-        if not same_origin or link in self.visited:
+            here, there = urlsplit(self.url), urlsplit(urljoin(self.url, link))
+        except ValueError:
             return False
-        self.url, self.refusals = link, 0
-        return True
+        is_same_host = there.netloc.lower() == here.netloc.lower()
+        return is_same_host and there.scheme in (here.scheme, "https")
+
+    def advance(self, link: str) -> bool:
+        """Move on to a linked page, and tell whether it is a new one."""
+        self.visited.add(_url_hash(self.url))
+        self.url, self.link, self.refusals = urljoin(self.url, link), link, 0
+        return _url_hash(self.url) not in self.visited
+
 
+def _url_hash(url: str) -> int:
+    return int.from_bytes(blake2b(ascii(url).encode(), digest_size=8).digest(), signed=True)
 
-def _fetch_lane(waiting: Iterator[_Listing], endpoint: Endpoint, first_id: int) -> Iterator[dict]:
-    """Fetch one task's listings within its share of the rate limit, yielding every response."""
-    transport = endpoint.transport()
+
+def _next_link(reply: Reply) -> str | None:
+    try:
+        link = json.loads(reply.body)["next"] if reply.status == HTTPStatus.OK else None
+    except (KeyError, TypeError, ValueError):
+        return None
+    return link if isinstance(link, str) else None
+
+
+def _of_kind(events: DataFrame, kind: str) -> DataFrame:
+    return not_null(events, kind).select(f"{kind}.*")
+
+
+def _fetch_pass(
+    listings: DataFrame, endpoint: Endpoint, number: int, resume_at: float
+) -> DataFrame:
+    """Let every lane make its next requests, none of them before ``resume_at``."""
+    spark, schema = listings.sparkSession, to_arrow_schema(_EVENT)
+    notices = quote(Storage(spark).qualify(scratch_folder(spark)), safe=":/@")
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane, transport = TaskContext.get().partitionId(), endpoint.transport()
+        limit = SharedLimit(notices, lane, endpoint.lanes, endpoint.requests_per_second, transport)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        waiting = (_Listing(**row | {"due": resume_at}) for row in rows)
+        first_id = (number * endpoint.lanes + lane) * endpoint.requests_per_pass + 1
+        events = _fetch_lane(waiting, endpoint, transport, limit, first_id)
+        while some := list(islice(events, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return into_lanes(listings, endpoint.lanes).mapInArrow(fetch, _EVENT)
+
+
+def _fetch_lane(
+    waiting: Iterator[_Listing],
+    endpoint: Endpoint,
+    transport: HttpTransport,
+    limit: SharedLimit,
+    first_id: int,
+) -> Iterator[dict]:
+    """Yield one lane's responses and refused links, and then the listings that it left open."""
     headers = {"Authorization": f"key {endpoint.key}"}
-    spacing = endpoint.lanes / endpoint.requests_per_second
     listings = sorted(islice(waiting, endpoint.open_listings))
-    response_id, lane_due = first_id, 0.0
-
-    while listings:
+    for response_id in range(first_id, first_id + endpoint.requests_per_pass):
+        if not listings or listings[0].refusals >= endpoint.max_refusals:
+            break
         listing = heapq.heappop(listings)
-        transport.sleep(max(max(listing.due, lane_due) - transport.now(), 0.0))
-        sent = transport.now()
+        sent = limit.wait_turn(listing.due)
         try:
             reply = transport.get(listing.url, headers, endpoint.timeout)
         except (OSError, HTTPException):
             reply = Reply(NETWORK_ERROR)
-        response_id += 1
-        yield {
-            "response_id": response_id,
-            "listing_id": listing.listing_id,
-            "url": listing.url,
-            "fetched_at": int(sent * 1_000_000),
-            **reply._asdict(),
-        }
-
-        now, lane_due = transport.now(), sent + spacing
-        if reply.status == HTTPStatus.TOO_MANY_REQUESTS:
-            # The limit is on the key, not on the listing, so the whole lane holds back.
+
+        now, is_open = transport.now(), reply.status == HTTPStatus.TOO_MANY_REQUESTS
+        listing.due = now + endpoint.page_pause
+        if is_open:
+            # The limit is on the key, not on the listing, so all lanes hold back.
             listing.due = now + retry_delay(reply.retry_after, now, endpoint.page_pause)
-            lane_due = max(lane_due, listing.due)
             listing.refusals += 1
-            is_open = listing.refusals < endpoint.max_refusals
-        else:
-            listing.due = now + endpoint.page_pause
-            is_open = reply.status == HTTPStatus.OK and listing.advance(reply)
+            limit.hold_all(listing.due)
+        page = {"listing_id": listing.listing_id, "url": listing.link or listing.url}
+        logged = {"response_id": response_id, "fetched_at": int(sent * 1_000_000)}
+        yield {"response": page | logged | reply._asdict()}
+
+        if link := _next_link(reply):
+            if listing.may_follow(link):
+                is_open = listing.advance(link)
+            else:
+                yield {"refused_link": page | {"link": link}}
         if following := listing if is_open else next(waiting, None):
             heapq.heappush(listings, following)
+    for listing in chain(listings, waiting):
+        yield {"still_open": vars(listing) | {"visited": sorted(listing.visited)}}

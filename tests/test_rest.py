@@ -1,5 +1,6 @@
 """The live client, driven by a scripted transport on a virtual clock."""
 
+import time
 from collections import Counter
 from email.message import Message
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from starforge.endpoint.extract import stage_figures
 from starforge.session import send_with_tasks
 from starforge.sources import rest
+from starforge.sources.rate_limit import SharedLimit
 from starforge.sources.rest import NETWORK_ERROR, Endpoint, Reply, fetch_listings, retry_delay
 from tests.support import assert_rows, frame, page
 
@@ -45,15 +47,21 @@ class ScriptedTransport:
         self.clock += seconds
 
 
+class RealTimeTransport(ScriptedTransport):
+    """The same script on the clock that all lanes share."""
+
+    now, sleep = staticmethod(time.time), staticmethod(time.sleep)
+
+
 def ok(*keys, to=None):
     return Reply(200, body=page(*keys, next=to and HOST + to))
 
 
 @pytest.fixture
 def fetch(spark, tmp_path):
-    def run(script, seeds=("1",), key=KEY, **settings):
+    def run(script, seeds=("1",), key=KEY, transport=ScriptedTransport, **settings):
         script = {HOST + path: replies for path, replies in script.items()}
-        endpoint = Endpoint(key, transport=partial(ScriptedTransport, script), **settings)
+        endpoint = Endpoint(key, transport=partial(transport, script), **settings)
         urls = frame(spark, "listing_id long, url string", enumerate(HOST + s for s in seeds))
         return fetch_listings(urls, endpoint, str(tmp_path / "log"))
 
@@ -68,8 +76,11 @@ def timeline(log):
 
 def test_pages_are_a_second_apart_and_retry_after_is_obeyed(fetch, tmp_path):
     log = fetch({"1": [ok("a", to="2")], "2": [Reply(429, "3"), Reply(429), ok("b")]}, lanes=1)
-    assert timeline(log) == [("1", 200, 0), ("2", 429, 1), ("2", 429, 4), ("2", 200, 5)]
-    records, _ = stage_figures(log, str(tmp_path / "raw"))
+    urls, statuses, times = zip(*timeline(log))
+    assert (urls, statuses) == (("1", "2", "2", "2"), (200, 429, 429, 200))
+    # A request leaves in the first slot after its wait, and slots are about a tenth of a second.
+    assert all(0 <= b - a - wait < 0.11 for a, b, wait in zip(times, times[1:], [1, 3, 1]))
+    records = stage_figures(log, str(tmp_path / "raw")).records
     assert_rows(records.select("page", "set_num", "complete"), [(1, "a", True), (2, "b", True)])
 
 
@@ -81,33 +92,79 @@ def test_pages_are_a_second_apart_and_retry_after_is_obeyed(fetch, tmp_path):
         ({"1": [ok(to="2")], "2": [ok(to="1")]}, [200, 200]),
         ({"1": [Reply(200, body="<html>")]}, [200]),
         ({"1": [Reply(200, body=page(next="https://elsewhere.example/2"))]}, [200]),
-        ({"1": [Reply(429)]}, [429, 429, 429]),
     ],
-    ids=["error", "timeout", "loop", "bad body", "other host", "endless refusals"],
+    ids=["error", "timeout", "loop", "bad body", "other host"],
 )
 def test_a_listing_ends_where_it_cannot_go_on(fetch, script, statuses):
-    assert [status for _, status, _ in timeline(fetch(script, max_refusals=3))] == statuses
+    assert [status for _, status, _ in timeline(fetch(script))] == statuses
+
+
+def test_a_long_run_of_refusals_loses_no_page_even_across_passes(fetch):
+    script = {"1": [ok(to="2")], "2": [*[Reply(429)] * 25, ok(to="3")]}
+    script |= {str(number): [ok(to=str(number % 9 + 1))] for number in range(3, 10)}
+    log = fetch(script, requests_per_pass=30)
+    assert [url for url, status, _ in timeline(log) if status == 200] == list("123456789")
+    assert log.orderBy("response_id").collect() == log.orderBy("fetched_at").collect()
+
+
+def test_endless_refusals_fail_loudly_and_keep_the_log(spark, fetch, tmp_path):
+    with pytest.raises(rest.RefusedError, match="3 times"):
+        fetch({"1": [ok(to="2")], "2": [Reply(429)]}, max_refusals=3)
+    statuses = spark.read.parquet(str(tmp_path / "log")).select("status")
+    assert_rows(statuses, zip([200, 429, 429, 429]))
+
+
+def test_relative_and_safer_links_are_followed_and_all_others_reported(spark, tmp_path, caplog):
+    plain = HOST.replace("https", "http")
+    links = {plain + "1": HOST + "a/2", HOST + "a/2": "../3", HOST + "3": plain + "4"}
+    script = {url: [Reply(200, body=page(url, next=link))] for url, link in links.items()}
+    seeds = frame(spark, "listing_id long, url string", [(7, plain + "1")])
+    log_path = str(tmp_path / "log")
+    endpoint = Endpoint(KEY, transport=partial(ScriptedTransport, script))
+    log = fetch_listings(seeds, endpoint, log_path)
+
+    assert_rows(stage_figures(log, str(tmp_path / "raw")).records.select("set_num"), zip(links))
+    assert_rows(spark.read.parquet(rest.refused_links_path(log_path)), [(7, "../3", plain + "4")])
+    assert "1 links were not followed" in caplog.text
 
 
 def test_the_key_is_sent_but_never_shown(fetch):
-    assert timeline(fetch({"1": [ok()]}, key="wrong")) == [("1", 401, 0)]
+    assert timeline(fetch({"1": [ok()]}, key="wrong", lanes=1)) == [("1", 401, 0)]
     assert KEY not in repr(Endpoint(KEY))
 
 
 def test_all_lanes_together_keep_the_rate_limit_and_use_it(fetch):
     seeds = {f"{n}/1": [ok(to=f"{n}/2")] for n in range(60)}
     script = seeds | {f"{n}/2": [ok()] for n in range(60)}
-    requests = timeline(fetch(script, seeds, lanes=4, requests_per_second=16, open_listings=8))
+    requests = timeline(fetch(script, seeds, requests_per_second=10, open_listings=4))
 
     assert sorted(url for url, _, _ in requests) == sorted(script)
-    assert max(Counter(int(at) for _, _, at in requests).values()) == 16
+    starts = [at for _, _, at in requests]
+    assert max(sum(start <= at <= start + 1 for at in starts) for start in starts) == 10
     times = {url: at for url, _, at in requests}
     assert all(times[f"{n}/2"] - times[f"{n}/1"] >= 1 for n in range(60))
 
 
 def test_a_refusal_holds_back_the_other_listings_of_the_lane(fetch):
     requests = timeline(fetch({"1": [Reply(429, "30"), ok()], "2": [ok()]}, ["1", "2"], lanes=1))
-    assert requests[:2] == [("1", 429, 0), ("2", 200, 30)]
+    assert requests[:2] == [("1", 429, 0), ("2", 200, pytest.approx(30.05, abs=0.05))]
+
+
+def test_a_refusal_holds_back_every_lane(tmp_path):
+    lanes = [SharedLimit(tmp_path.as_uri(), n, 8, 10, ScriptedTransport({})) for n in range(8)]
+    for until in (20, 30):
+        lanes[3].hold_all(until)
+    assert all(30 <= lane.wait_turn(0) < 31 for lane in lanes)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_eight_lanes_on_the_real_clock_all_wait_out_a_refusal(fetch):
+    script = {str(number): [ok()] for number in range(32)} | {"0": [Reply(429, "3"), ok()]}
+    requests = timeline(fetch(script, script, transport=RealTimeTransport))
+    (refused,) = [at for _, status, at in requests if status == 429]
+    assert len(requests) == 33
+    assert not [at for _, _, at in requests if refused < at < refused + 3]
+    assert all(later[2] - earlier[2] >= 1 for earlier, later in zip(requests, requests[10:]))
 
 
 @pytest.mark.parametrize(
