@@ -1,25 +1,31 @@
-"""A warehouse of Parquet tables in Spark's own catalog, for volumes no SQL server can take."""
+"""A warehouse of Parquet tables in a folder, for volumes no SQL server can take.
+
+Every load writes new folders and touches nothing that is in use. One numbered marker file then
+makes all its tables current at once. The folder alone therefore tells any later process what to
+read, and a stop at any moment leaves either the old tables or the new ones.
+"""
 
 import hashlib
-from collections.abc import Callable
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starforge.functions.text import fold_text
+from starforge.functions.columns import quoted
+from starforge.schemas import STRING, schema_of
+from starforge.sources.tables import small_table
 from starforge.storage.files import Storage, join_path
 
-_SLOTS = ("blue", "green")
+_MARKERS = "_loads"
 
 
 @dataclass(frozen=True)
 class CatalogDatabase:
-    """The catalog database ``name``, whose tables keep their files under ``location``.
-
-    Each table has two folders. A load fills the one that is not in use and then points the
-    catalog at it, so the swap moves no data and running queries keep their files.
-    """
+    """The tables under ``location``, which SQL can address in the catalog database ``name``."""
 
     spark: SparkSession
     name: str
@@ -27,51 +33,88 @@ class CatalogDatabase:
     secrets = ()
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "CatalogDatabase":
+    def at(cls, spark: SparkSession, location: str) -> Self:
         """A database named after its folder, so that two folders never share tables."""
         digest = hashlib.sha256(str(location).encode()).hexdigest()
         return cls(spark, f"warehouse_{digest[:12]}", location)
 
     def list_tables(self) -> DataFrame:
-        """Return the lower-case ``table_name`` of every table, without views."""
-        tables = self._sql("SHOW TABLES IN IDENTIFIER(?)", self.name).where(~F.col("isTemporary"))
-        views = self._sql("SHOW VIEWS IN IDENTIFIER(?)", self.name).where(~F.col("isTemporary"))
-        return tables.select(fold_text(F.col("tableName")).alias("table_name")).subtract(
-            views.select(fold_text(F.col("viewName")))
-        )
+        """Return the lower-case ``table_name`` of every table."""
+        names = [(table.lower(),) for table in self._current()]
+        return small_table(self.spark, names, schema_of(table_name=STRING))
 
     def read(self, table: str) -> DataFrame:
-        """Scan a whole table."""
-        return self.spark.table(self._qualified(table))
-
-    def prepare(self, table: str, rows: DataFrame) -> Callable[[], None]:
-        """Write ``rows`` to the table's idle folder and return the step that switches to it."""
+        """Scan a whole table as the last finished load left it."""
+        current = self._current()
+        if table not in current:
+            raise LookupError(f"No finished load under {self.location} has the table {table}")
+        return self._scan(current[table])
+
+    def open(self) -> dict[str, DataFrame]:
+        """Offer the last finished load's tables to SQL by name, and return scans of them.
+
+        This writes nothing to the warehouse folder.
+        """
+        current = self._current()
+        self._register(current)
+        return {table: self._scan(stored) for table, stored in current.items()}
+
+    def prepare(self, table: str, rows: DataFrame) -> dict:
+        """Write ``rows`` to a new folder, which no reader sees until it is committed."""
+        folder = join_path(table, uuid4().hex)
+        rows.write.parquet(join_path(self.location, folder))
+        return {"folder": folder, "schema": rows.schema.toNullable().jsonValue()}
+
+    def commit(self, prepared: Mapping[str, dict]) -> None:
+        """Make all prepared tables current in one step."""
+        markers = self._markers()
+        number = int(markers[-1].removesuffix(".json")) + 1 if markers else 1
+        current = {**self._current(), **prepared}
+        marker = join_path(self.location, _MARKERS, f"{number:012d}.json")
+        Storage(self.spark).write_marker(marker, json.dumps(current))
+        self._register(current)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of superseded and broken loads, which the storage's retention may expire."""
+        storage = Storage(self.spark)
+        return [
+            join_path(self.location, table, entry.name)
+            for table, stored in self._current().items()
+            for entry in storage.list_folder(join_path(self.location, table))
+            if join_path(table, entry.name) != stored["folder"]
+        ]
+
+    def _markers(self) -> list[str]:
+        entries = Storage(self.spark).list_folder(join_path(self.location, _MARKERS))
+        return [entry.name for entry in entries]
+
+    def _current(self) -> dict[str, dict]:
+        """What the newest marker that was written to its end says."""
+        storage = Storage(self.spark)
+        for name in reversed(self._markers()):
+            if tables := storage.read_json_marker(join_path(self.location, _MARKERS, name)):
+                return tables
+        return {}
+
+    def _scan(self, stored: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(stored["schema"]))
+        return reader.parquet(join_path(self.location, stored["folder"]))
+
+    def _register(self, tables: Mapping[str, dict]) -> None:
+        """Point the catalog at the tables. It only mirrors the marker, so this can be repeated."""
+        spark = self.spark
         # The catalog would take a relative path to lie in Spark's own warehouse folder.
-        location = Storage(self.spark).qualify(self.location)
-        folder = join_path(location, table, self._idle_slot(table))
-        rows.write.mode("overwrite").parquet(folder)
-
-        def swap() -> None:
-            self.spark.sql(
-                "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}",
-                name=self.name,
-                location=location,
-            )
-            self._sql("DROP TABLE IF EXISTS IDENTIFIER(?)", self._qualified(table))
-            self.spark.catalog.createTable(self._qualified(table), folder, "parquet", rows.schema)
-
-        return swap
-
-    def _idle_slot(self, table: str) -> str:
-        if self.spark.catalog.tableExists(self._qualified(table)):
-            details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", self._qualified(table))
-            properties = {row.col_name: row.data_type for row in details.collect()}
-            if properties.get("Location", "").endswith(f"/{_SLOTS[0]}"):
-                return _SLOTS[1]
-        return _SLOTS[0]
-
-    def _qualified(self, table: str) -> str:
-        return f"{self.name}.{table}"
-
-    def _sql(self, statement: str, name: str) -> DataFrame:
-        return self.spark.sql(statement, args=[name])
+        location = Storage(spark).qualify(self.location)
+        if tables:
+            create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {location}"
+            spark.sql(create, name=self.name, location=location)
+        for table, stored in tables.items():
+            name = f"{quoted(self.name)}.{quoted(table)}"
+            folder, schema = join_path(location, stored["folder"]), stored["schema"]
+            if spark.catalog.tableExists(name):
+                if spark.table(name).schema == StructType.fromJson(schema):
+                    move = "ALTER TABLE IDENTIFIER({name}) SET LOCATION {folder}"
+                    spark.sql(move, name=name, folder=folder)
+                    continue
+                spark.sql("DROP TABLE IDENTIFIER({name})", name=name)
+            spark.catalog.createTable(name, folder, "parquet", StructType.fromJson(schema))
