@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starforge.mining import elements
 from starforge.operators.equal_sets import expand_to_copies, group_equal_sets, representatives
-from starforge.operators.frames import rename
-from starforge.operators.groups import keep_first
+from starforge.operators.frames import rename, union_all
+from starforge.operators.groups import keep_first, top_per_group
 from starforge.operators.joins import split_join
 from starforge.plans.entities import ELEMENT, element_lines, is_needed, is_stocked, total_quantity
 from starforge.storage.scratch import materialize
@@ -16,9 +16,12 @@ def buildable_inventories(lines: DataFrame, min_elements: int = 10) -> DataFrame
     """Pair every target that needs ``min_elements`` or more with each donor that covers it.
 
     A donor's stock includes its spares; a target's need does not. No pair is missed: a donor must
-    hold the target's rarest element, so only its holders are screened by signature and then
-    checked element by element. Inventories with equal contents are searched once, as one.
+    hold the target's rarest element, or three of its rarest where even those are common, so only
+    such donors are screened by signature and then checked element by element. Inventories with
+    equal contents are searched once, as one.
     """
+    if min_elements < 3:
+        raise ValueError("A target must need at least three elements")
     contents = materialize(
         element_lines(lines)
         .where(is_stocked())
@@ -43,8 +46,11 @@ def buildable_inventories(lines: DataFrame, min_elements: int = 10) -> DataFrame
     needs = contents.where(is_need).select(F.col("set_id").alias("target_id"), *ELEMENT, "need")
     stocks = contents.select(F.col("set_id").alias("donor_id"), *ELEMENT, "stock")
 
-    probes = _rarest_needs(contents).join(targets.drop("stocked", "stock_bits"), "target_id")
-    candidates = materialize(_candidates(materialize(probes), donors, stocks))
+    # Dealt into this many classes, any target's elements put three into one class.
+    token_class = F.pmod("token", (min_elements - 1) // 2)
+    tokens = elements.with_commonness(contents).withColumn("class", token_class)
+    probes = materialize(_probes(tokens.where(is_need), targets.drop("stocked", "stock_bits")))
+    candidates = materialize(_candidates(probes, _offers(tokens, probes, donors)))
     covered = (
         elements.common_members(candidates, needs, stocks, "target_id", "donor_id")
         .where(F.col("stock") >= F.col("need"))
@@ -59,21 +65,64 @@ def buildable_inventories(lines: DataFrame, min_elements: int = 10) -> DataFrame
     return expand_to_copies(pairs, groups, "target_id", "donor_id")
 
 
-def _rarest_needs(contents: DataFrame) -> DataFrame:
-    """The ``token`` of each inventory's rarest needed element, and its ``need`` of it."""
-    needs = elements.with_commonness(contents).where(F.col("need") > 0)
-    rarest = keep_first(needs, ["set_id"], ["holders", "token"])
-    return rarest.select(F.col("set_id").alias("target_id"), "token", "need")
+def _probes(needs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pick each target's rare ``token``, or else three common ``tokens`` of one class."""
+    rarest = top_per_group(needs, ["set_id", "class"], ["holders", "token"], 3)
+    choices = rarest.groupBy(F.col("set_id").alias("target_id"), "class").agg(
+        F.min_by("token", "rank").alias("token"),
+        F.bool_or(elements.is_rare()).alias("is_rare"),
+        F.collect_list("token").alias("tokens"),
+        F.sum("holders").alias("holders"),
+    )
+    usable = choices.where(F.col("is_rare") | (F.size("tokens") == 3))
+    best = keep_first(usable, ["target_id"], [F.desc("is_rare"), "holders", "class"])
+    return best.drop("class", "holders").join(targets, "target_id")
+
+
+def _offers(tokens: DataFrame, probes: DataFrame, donors: DataFrame) -> DataFrame:
+    """The keys under which each donor may be looked for.
+
+    For the common tokens of a class, a donor offers either all their triples or the tokens alone,
+    whichever makes fewer rows. A huge donor thus meets the targets directly, and the work for any
+    other does not grow with the number of targets.
+    """
+    asked = F.when(F.col("is_rare"), F.array("token")).otherwise(F.col("tokens"))
+    demand = (
+        probes.select(F.col("token").alias("leading"), F.explode(asked).alias("token"))
+        .groupBy("token")
+        .agg(F.count_if(F.col("token") == F.col("leading")).alias("targets"))
+    )
+    wanted = materialize(
+        split_join(tokens, demand, "token").select(
+            F.col("set_id").alias("donor_id"), "class", "token", "holders", "targets"
+        )
+    )
+    common = wanted.where(~elements.is_rare())
+    n = F.count("*").cast("double")
+    plans = common.groupBy("donor_id", "class").agg(
+        (n * (n - 1) * (n - 2) / 6 < F.sum("targets")).alias("by_triples")
+    )
+    planned = split_join(common, plans, ["donor_id", "class"])
+    classes = planned.where("by_triples").groupBy("donor_id", "class")
+    triples = elements.with_triple_keys(classes.agg(F.collect_list("token").alias("tokens")))
+    triple_keys = _triple_probes(probes).select("key").distinct()
+    asked_triples = split_join(triples, triple_keys, "key", "semi")
+    alone = union_all([wanted.where(elements.is_rare()), planned.where(~F.col("by_triples"))])
+    keys = asked_triples.select("donor_id", "key").union(alone.select("donor_id", "token"))
+    return split_join(keys, donors, "donor_id")
+
+
+def _triple_probes(probes: DataFrame) -> DataFrame:
+    return elements.with_triple_keys(probes.where(~F.col("is_rare")))
 
 
-def _candidates(probes: DataFrame, donors: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Pair each target with the donors that have its rarest element and all its signature bits."""
-    tokens = stocks.withColumn("token", elements.token())
-    wanted = split_join(tokens, probes.select("token").distinct(), "token", "semi")
+def _candidates(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Pair each target with the donors that offer one of its keys and all its signature bits."""
+    keys = union_all([probes.withColumn("key", F.col("token")), _triple_probes(probes)])
     return (
-        split_join(split_join(wanted, donors, "donor_id"), probes, "token")
+        elements.meet(offers, keys)
         .where(F.col("target_id") != F.col("donor_id"))
-        .where((F.col("stock") >= F.col("need")) & (F.col("stocked") >= F.col("needed")))
+        .where(F.col("stocked") >= F.col("needed"))
         .where(elements.missing_bits("need_bits", "stock_bits") == 0)
         .select("target_id", "donor_id", "kinds", "needed", "stocked")
         .distinct()

@@ -9,8 +9,9 @@ from starforge.storage.scratch import materialize
 
 SIGNATURE_WORDS = 4
 
-# Elements that no more sets than this hold all count as equally rare.
-RARE_HOLDERS = 4
+# Elements that no more sets than this hold all count as equally rare. Sets may meet on one rare
+# element, which gives a bounded number of pairs. Of the common ones, they have to share three.
+RARE_HOLDERS = 16
 
 
 def token() -> Column:
@@ -29,6 +30,28 @@ def with_commonness(members: DataFrame) -> DataFrame:
     return split_join(tokens, common, "token", "left").fillna({"holders": 0})
 
 
+def is_rare() -> Column:
+    """Whether a member of :func:`with_commonness` has few holders."""
+    return F.col("holders") == 0
+
+
+def with_triple_keys(groups: DataFrame) -> DataFrame:
+    """Replace the array ``tokens`` by one row for each three of them, with a ``key`` for those."""
+    rows = groups.where(F.size("tokens") >= 3).withColumn("tokens", F.sort_array("tokens"))
+    picks, after = ("_first", "_second", "_third"), F.lit(-1)
+    for still_needed, pick in zip((3, 2, 1), picks, strict=True):
+        choices = F.sequence(after + 1, F.size("tokens") - still_needed)
+        rows = rows.withColumn(pick, F.explode(choices))
+        after = F.col(pick)
+    key = F.xxhash64(*[F.col("tokens")[F.col(pick)] for pick in picks])
+    return rows.withColumn("key", key).drop("tokens", *picks)
+
+
+def meet(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Pair the sets that have a ``key`` in common. Only these pairs are ever screened."""
+    return split_join(ours, theirs, "key")
+
+
 def signature(condition: str = "true") -> Column:
     """Aggregate the elements that meet an SQL condition into words in which each sets one bit."""
     bit = f"pmod(hash({', '.join(ELEMENT)}), {64 * SIGNATURE_WORDS})"

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from starforge.mining import jobs, similarity, sql
+from starforge.mining import elements, jobs, similarity, sql
 from starforge.operators.cooccurrence import count_pairs
 from starforge.operators.equal_sets import expand_to_copies, group_equal_sets
 from starforge.operators.itemsets import frequent_itemsets
@@ -69,17 +69,17 @@ def test_copies_are_expanded_block_by_block(spark):
 def lookalikes(tmp_path_factory):
     """Families of inventories that differ by a few lines, drawn from very few elements."""
     chance = random.Random(4)
-    elements = [(f"p{part}", color) for part in range(12) for color in range(3)]
+    vocabulary = [(f"p{part}", color) for part in range(12) for color in range(3)]
     lines = []
     for family in range(14):
-        base = {element: chance.randint(1, 2) for element in chance.sample(elements, 4 + family)}
+        base = {element: chance.randint(1, 2) for element in chance.sample(vocabulary, 4 + family)}
         for member in range(12):
             inventory = family * 100 + member
             kept = list(base.items())[chance.choice([0, 0, 1, 2]) :]
-            extra = chance.sample(elements, chance.choice([0, 0, 1, 3]))
+            extra = chance.sample(vocabulary, chance.choice([0, 0, 1, 3]))
             lines += [(inventory, *element, n, None) for element, n in kept]
             lines += [(inventory, *element, 1, chance.random() < 0.5) for element in extra]
-    lines += [(9999, *element, 3, True) for element in elements]
+    lines += [(9999, *element, 3, True) for element in vocabulary]
     lines += [(None, "p1", 1, 1), (0, None, 1, 1), (1, "p1", None, 1), (2, "p9", 9, 0)]
     return write_tables(tmp_path_factory.mktemp("lookalikes"), inventory_parts=lines)
 
@@ -93,13 +93,29 @@ def lookalikes(tmp_path_factory):
     ],
     ids=["identical", "similar", "buildable"],
 )
-def test_set_joins_miss_no_pair_among_close_calls(spark, lookalikes, job, statement):
+@pytest.mark.parametrize("rare_holders", [0, 50])
+def test_set_joins_miss_no_pair_among_close_calls(
+    spark, lookalikes, monkeypatch, job, statement, rare_holders
+):
+    monkeypatch.setattr(elements, "RARE_HOLDERS", rare_holders)
     result = job(spark, lookalikes)
     assert result.count() > 50
     assert_matches_sql(result, statement, lookalikes)
 
 
-def test_inventories_too_large_to_rank_are_still_compared(spark, lookalikes, monkeypatch):
-    monkeypatch.setattr(similarity, "MAX_RANKED_ELEMENTS", 11)
-    result = jobs.similar_inventories(spark, lookalikes)
-    assert_matches_sql(result, sql.SIMILAR_INVENTORIES_SQL, lookalikes)
+@pytest.mark.parametrize("job", [jobs.similar_inventories, jobs.buildable_inventories])
+def test_a_fixed_vocabulary_does_not_make_the_search_explode(spark, tmp_path, monkeypatch, job):
+    """Meeting on single elements, these 10,000 inventories would give millions of pairs."""
+    chance, screened, meet = random.Random(5), [], elements.meet
+
+    def counting_meet(ours, theirs):
+        screened.append(meet(ours, theirs).count())
+        return meet(ours, theirs)
+
+    for module in (elements, similarity):
+        monkeypatch.setattr(module, "meet", counting_meet)
+    contents = [chance.sample(range(1000), 25) for _ in range(10_000)]
+    contents += [content[:-3] for content in contents[:40]]
+    lines = [(n, f"p{part}", 1, 1) for n, content in enumerate(contents) for part in content]
+    assert job(spark, write_tables(tmp_path, inventory_parts=lines)).count() == 40
+    assert sum(screened) < 40 * len(contents)
