@@ -8,14 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import split_join
+from starforge.operators.ordering import number_rows
 from starforge.plans.entities import inventory_colors
-from starforge.schemas import BIGINT, INT, schema_of
-from starforge.sources.tables import small_table
+from starforge.schemas import schema_of
 from starforge.storage.scratch import materialize, materialize_measured
 
-# K-means keeps its centers as dense vectors. Beyond this many colors, the rarest share axes.
-MAX_AXES = 65_536
-
 _ROWS_PER_TASK = 4_000_000
 _MIN_TASKS = 8
 
@@ -32,7 +29,8 @@ def cluster_palettes(lines: DataFrame, clusters: int = 12, seed: int = 7) -> Dat
     try:
         if rows:
             k_means = KMeans(k=clusters, seed=seed, maxIter=60, tol=0.005, predictionCol="cluster")
-            assigned = k_means.fit(palettes).transform(palettes)
+            # Spark's other solver fails on fewer distinct palettes than clusters.
+            assigned = k_means.setSolver("row").fit(palettes).transform(palettes)
         else:
             assigned = palettes.withColumn("cluster", F.lit(0))
         return _with_distances(materialize(assigned.drop("features")), colors)
@@ -42,14 +40,11 @@ def cluster_palettes(lines: DataFrame, clusters: int = 12, seed: int = 7) -> Dat
 
 def _palettes(colors: DataFrame, tasks: int) -> DataFrame:
     """One row per inventory with its ``total`` of pieces and its shares as ``features``."""
-    usage = colors.groupBy("color_id").count().orderBy(F.desc("count"), "color_id")
-    commonest = [(row.color_id, axis) for axis, row in enumerate(usage.take(MAX_AXES))]
-    axes = small_table(colors.sparkSession, commonest, schema_of(color_id=BIGINT, axis=INT))
-    placed = colors.join(F.broadcast(axes), "color_id", "left")
-    if len(commonest) == MAX_AXES:
-        axis = F.coalesce("axis", F.pmod(F.hash("color_id"), MAX_AXES)).alias("axis")
-        placed = placed.groupBy("inventory_id", axis).agg(F.sum("pieces").alias("pieces"))
-
+    numbered = number_rows(colors.select("color_id").distinct(), ["color_id"], "axis")
+    axes, n_axes = materialize_measured(
+        numbered.withColumn("axis", (F.col("axis") - 1).cast("int")), F.count("*")
+    )
+    placed = split_join(colors, axes, "color_id")
     entries = (
         placed.repartition(tasks, "inventory_id")
         .groupBy("inventory_id")
@@ -59,7 +54,7 @@ def _palettes(colors: DataFrame, tasks: int) -> DataFrame:
         )
     )
     shares = F.transform("entries.pieces", lambda pieces: pieces / F.col("total"))
-    features = _sparse_vector(len(commonest), F.col("entries.axis"), shares)
+    features = _sparse_vector(n_axes, F.col("entries.axis"), shares)
     return entries.select("inventory_id", "total", features.alias("features"))
 
 

@@ -120,9 +120,13 @@ def test_palette_clusters_are_settled_tight_and_repeatable(spark, data_folders,
         assert rows_of(again.drop("distance")) == rows_of(clusters.drop("distance"))
 
 
-def test_distances_stay_exact_when_rare_colors_share_axes(spark, data_folders, monkeypatch):
-    monkeypatch.setattr(palettes, "MAX_AXES", 20)
-    palette_distances(jobs.cluster_palettes(spark, data_folders["untidy"]), data_folders["untidy"])
+def test_clusters_stay_settled_with_very_many_colors(spark):
+    # The colors that tell the families apart are rarer than 70,000 that two inventories share.
+    lines = [(number, "p", color, 1) for number in (-1, -2) for color in range(70_000)]
+    lines += [(n, "p", -1 - color, 1) for n in range(10) for color in (2 * n, 2 * n + 1)]
+    clusters = palettes.cluster_palettes(frame(spark, "inventory_parts", lines)).collect()
+    assert len(clusters) == 12
+    assert np.mean([row.distance == 0 for row in clusters]) >= 0.95
 
 
 @pytest.mark.parametrize("inventories", [0, 1, 3])
