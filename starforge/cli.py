@@ -15,6 +15,7 @@ from starforge.plans import staging, warehouse
 from starforge.plans.refresh import RefreshSettings, refresh
 from starforge.plans.totals import column_totals, table_totals
 from starforge.redaction import describe_failure
+from starforge.schemas import STAGED_TABLES
 from starforge.session import build_session
 from starforge.sources.catalog import CatalogDatabase
 from starforge.sources.csv_files import infer_tree_columns
@@ -87,6 +88,17 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         for folder in folders:
             options.add_argument(folder, required=True, help=_FOLDERS[folder])
+        if {"--source", "--warehouse"} & set(folders):
+            _add_jdbc_options(options)
+        if {"--raw", "--transformed"} <= set(folders):
+            options.add_argument(
+                "--single-line",
+                nargs="+",
+                default=(),
+                choices=STAGED_TABLES,
+                metavar="TABLE",
+                help="tables without line breaks in their fields, whose files many tasks can share",
+            )
         return options
 
     options = command("refresh", _refresh, "--source", "--raw", "--transformed", "--warehouse")
@@ -100,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stage", _stage, "--source", "--raw")
     command("transform", _transform, "--raw", "--transformed")
     command("load", _load, "--transformed", "--warehouse")
+    command("query", _query, "--warehouse").add_argument("sql")
     command("infer", _infer, "--raw")
     command("preview", _preview, "--source").add_argument("table")
 
@@ -113,6 +126,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_jdbc_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--connections",
+        type=int,
+        default=JdbcDatabase.connections,
+        help="how many tasks may read or write one SQL table at a time",
+    )
+    options.add_argument(
+        "--range-column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN"),
+        help="an evenly spread integer column by which to split a SQL table; may be repeated",
+    )
+
+
 def _list_jobs() -> None:
     for package in jobs.PACKAGES:
         print(package)
@@ -134,12 +164,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.api_url and not key:
         raise ValueError(f"Set {API_KEY} to fetch from the live endpoint")
     settings = RefreshSettings(
-        source=_source(spark, args.source),
+        source=_source(spark, args),
         fetch_responses=fetch_responses,
         raw_root=args.raw,
         transformed_root=args.transformed,
-        warehouse=_warehouse(spark, args.warehouse),
+        warehouse=_warehouse(spark, args),
         force_extract=args.force_extract,
+        single_line_tables=args.single_line,
         retry_seconds=args.retry_seconds,
         secrets=[key],
     )
@@ -153,7 +184,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the source database's tables to the raw folder."""
-    copies = staging.stage_tables(_source(spark, args.source), args.raw)
+    copies = staging.stage_tables(_source(spark, args), args.raw)
     if failed := [copy.table for copy in copies if copy.failure]:
         raise RuntimeError(f"Staged all tables except {', '.join(failed)}")
     return staging.staging_report(spark, copies)
@@ -161,17 +192,26 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the three dimensions and three facts from the raw folder."""
-    warehouse.transform(spark, args.raw, args.transformed)
+    warehouse.transform(spark, args.raw, args.transformed, args.single_line)
     return table_totals(warehouse.read_transformed(spark, args.transformed), label="dataset")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the six warehouse tables from the transformed folder."""
-    target = _warehouse(spark, args.warehouse)
+    target = _warehouse(spark, args)
     warehouse.load(args.transformed, target)
     return column_totals(warehouse.read_warehouse(target))
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over the six tables of the warehouse's last finished load."""
+    target = _warehouse(spark, args)
+    is_folder = isinstance(target, CatalogDatabase)
+    for table, rows in (target.open() if is_folder else warehouse.read_warehouse(target)).items():
+        rows.createOrReplaceTempView(table)
+    return spark.sql(args.sql)
+
+
 def _infer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Infer the column types of every CSV dataset in the raw folder."""
     return infer_tree_columns(spark, args.raw)
@@ -179,7 +219,7 @@ def _infer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the first five rows of a source table, which also checks the connection."""
-    return preview(_source(spark, args.source).read(args.table))
+    return preview(_source(spark, args).read(args.table))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -200,18 +240,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.read()
 
 
-def _source(spark: SparkSession, address: str) -> Database:
-    if address.startswith("jdbc:"):
-        return _jdbc(spark, address, "SOURCE")
-    return ParquetDatabase(spark, address)
+def _source(spark: SparkSession, args: argparse.Namespace) -> Database:
+    if args.source.startswith("jdbc:"):
+        return _jdbc(spark, args.source, "SOURCE", args)
+    return ParquetDatabase(spark, args.source)
 
 
-def _warehouse(spark: SparkSession, address: str) -> Warehouse:
-    if address.startswith("jdbc:"):
-        return _jdbc(spark, address, "WAREHOUSE")
-    return CatalogDatabase(spark, "starforge", address)
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if args.warehouse.startswith("jdbc:"):
+        return _jdbc(spark, args.warehouse, "WAREHOUSE", args)
+    return CatalogDatabase(spark, "starforge", args.warehouse)
 
 
-def _jdbc(spark: SparkSession, url: str, role: str) -> JdbcDatabase:
+def _jdbc(spark: SparkSession, url: str, role: str, args: argparse.Namespace) -> JdbcDatabase:
     user, password = (os.environ.get(f"STARFORGE_{role}_{name}") for name in ("USER", "PASSWORD"))
-    return JdbcDatabase(spark, url, user, password)
+    ranges = dict(args.range_column)
+    return JdbcDatabase(spark, url, user, password, args.connections, range_columns=ranges)

@@ -209,8 +209,8 @@ def minifigs_master(
 ) -> DataFrame:
     """Figure lines with the figure's attributes and the owning inventory, set and theme.
 
-    Times are parsed after the match, so an unreadable one fails the job only if a line names
-    that figure.
+    A line without an inventory has no set or theme, not even one with a null key. Times are parsed
+    after the match, so an unreadable one fails the job only if a line names that figure.
     """
     matched = lookup(
         lines.select("inventory_id", "fig_num", "quantity"),
@@ -218,8 +218,8 @@ def minifigs_master(
         "fig_num",
         "set_num",
     ).withColumn("last_modified_dt", parse_instant("last_modified_dt"))
-    owned = lookup(matched, _inventory_rows(inventories), "inventory_id")
-    return _with_set(owned, sets, themes).drop("set_img_url", "themesid", "parent_id")
+    owners = inventory_summary(inventories, sets, themes)
+    return lookup(matched, owners.drop("set_img_url", "themesid", "parent_id"), "inventory_id")
 
 
 def sets_master(lines: DataFrame, sets: DataFrame, themes: DataFrame) -> DataFrame:

@@ -5,22 +5,20 @@ Every stage can be repeated safely, so the way to recover from a stop is to run
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.endpoint.extract import stage_figures
-from starforge.manifest import DATABASE_NAMES, MANIFEST, MODEL_DATASETS
+from starforge.manifest import DATABASE_NAMES, MODEL_DATASETS
 from starforge.plans.staging import missing_datasets, stage_tables
 from starforge.plans.totals import table_totals
 from starforge.plans.warehouse import load, read_warehouse, transform
 from starforge.redaction import describe_failure
-from starforge.schemas import FIGURE_RECORD, SQL_TABLES
+from starforge.schemas import SQL_TABLES
 from starforge.session import run_concurrently
-from starforge.sources.csv_files import write_csv
 from starforge.sources.databases import Database, Warehouse
-from starforge.storage.files import join_path
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +33,8 @@ class RefreshSettings:
 
     ``fetch_responses`` returns the figure endpoint's response log and is called only when an
     extract is due. That is when a staged dataset is missing, or always with ``force_extract``.
-    ``secrets`` are kept out of logs and errors, as are both databases' passwords.
+    ``secrets`` are kept out of logs and errors, as are both databases' passwords. For
+    ``single_line_tables``, see :func:`starforge.plans.staging.read_staged_tables`.
     """
 
     source: Database
@@ -44,6 +43,7 @@ class RefreshSettings:
     transformed_root: str
     warehouse: Warehouse
     force_extract: bool = False
+    single_line_tables: Collection[str] = ()
     retries: int = 3
     retry_seconds: float = 120.0
     secrets: Sequence[str] = field(default=(), repr=False)
@@ -57,15 +57,16 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> DataFrame:
         copied: set[str] = set()
         extracts = {
             "SQL extract": lambda: _extract_tables(settings, copied),
-            "API extract": lambda: _extract_figures(spark, settings),
+            "API extract": lambda: _extract_figures(settings),
         }
         run_concurrently(spark, lambda name: _attempt(name, extracts[name], settings), extracts)
     else:
         logger.info("Staging is complete; skipping both extracts")
 
+    roots = settings.raw_root, settings.transformed_root
     _attempt(
         "Transform",
-        lambda: transform(spark, settings.raw_root, settings.transformed_root, reuse=True),
+        lambda: transform(spark, *roots, settings.single_line_tables, reuse=True),
         settings,
     )
     _attempt("Load", lambda: load(settings.transformed_root, settings.warehouse), settings)
@@ -82,16 +83,11 @@ def _extract_tables(settings: RefreshSettings, copied: set[str]) -> None:
         raise RuntimeError(f"Could not stage {'; '.join(sorted(reasons))}")
 
 
-def _extract_figures(spark: SparkSession, settings: RefreshSettings) -> None:
-    """Stage the endpoint's records, and fail if it broke down and no earlier copy can stand in."""
-    records, incomplete = stage_figures(settings.fetch_responses(), settings.raw_root)
-    if not missing_datasets(spark, settings.raw_root, [MANIFEST["minifigs"]]):
-        return
-    if incomplete:
-        raise RuntimeError(f"{incomplete} listings broke off before giving any record")
-    # Every listing ended normally, so the endpoint really has no figures.
-    path = join_path(settings.raw_root, MANIFEST["minifigs"])
-    write_csv(records.select(*FIGURE_RECORD.names), path)
+def _extract_figures(settings: RefreshSettings) -> None:
+    """Stage the endpoint's records, and fail if there is none, whatever the cause."""
+    staged = stage_figures(settings.fetch_responses(), settings.raw_root)
+    if not staged.written:
+        raise RuntimeError(f"No record came; {staged.incomplete_listings} listings broke off")
 
 
 def _attempt(name: str, stage: Callable[[], object], settings: RefreshSettings) -> None:

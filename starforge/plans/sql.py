@@ -82,13 +82,10 @@ LEFT JOIN ({RELATIONSHIP_SUMMARY_SQL}) r ON l.part_num = r.parent_part_num
 MINIFIGS_MASTER_SQL = f"""
 SELECT l.inventory_id, l.fig_num, l.quantity, f.set_num, f.name, f.num_parts, f.set_url,
     {instant_sql("f.last_modified_dt")} AS last_modified_dt,
-    i.version, i.set_num AS setnum,
-    s.name AS set_name, s.year, s.theme_id, s.num_parts AS numparts, t.name AS themes_name
+    i.version, i.setnum, i.set_name, i.year, i.theme_id, i.numparts, i.themes_name
 FROM inventory_minifigs l
 LEFT JOIN minifigs f ON l.fig_num IS NOT DISTINCT FROM f.set_num
-LEFT JOIN inventories i ON l.inventory_id IS NOT DISTINCT FROM i.id
-LEFT JOIN brick_sets s ON i.set_num IS NOT DISTINCT FROM s.set_num
-LEFT JOIN themes t ON s.theme_id IS NOT DISTINCT FROM t.id
+LEFT JOIN ({INVENTORY_SUMMARY_SQL}) i ON l.inventory_id IS NOT DISTINCT FROM i.inventory_id
 """
 
 DIMENSION_SETS_SQL = """
@@ -198,19 +195,24 @@ def star_totals_sql(figures: str, label: str, names: Mapping[str, str]) -> str:
         f"{table} AS ({through_csv_sql(query, STAGED_TABLES[table])})"
         for table, query in sources.items()
     ]
-    totals = []
-    for output, schema in STAR_SCHEMA.items():
-        nulls = " + ".join(f"count(*) FILTER ({name} IS NULL)" for name in schema.names)
-        length = " + ".join(f"coalesce(sum(length({name})), 0)" for name in _texts(schema))
-        quantity = "coalesce(sum(quantity), 0)" if "quantity" in schema.names else "NULL"
-        totals.append(
-            f"""SELECT '{names[output]}' AS {label}, count(*) AS row_count, {nulls} AS null_cells,
-                ({length})::BIGINT AS text_length, {quantity}::BIGINT AS quantity_sum
-            FROM ({STAR_SQL[output]})"""
-        )
+    totals = [
+        f"""SELECT '{names[output]}' AS {label}, *
+        FROM ({table_totals_sql(STAR_SQL[output], schema)})"""
+        for output, schema in STAR_SCHEMA.items()
+    ]
     return f"WITH {', '.join(staged)} {' UNION ALL '.join(totals)}"
 
 
+def table_totals_sql(query: str, schema: StructType) -> str:
+    """The rows, null cells, text length and total quantity of a query."""
+    nulls = " + ".join(f"count(*) FILTER ({name} IS NULL)" for name in schema.names)
+    length = " + ".join(f"coalesce(sum(length({name})), 0)" for name in _texts(schema))
+    quantity = "coalesce(sum(quantity), 0)" if "quantity" in schema.names else "NULL"
+    return f"""SELECT count(*) AS row_count, {nulls} AS null_cells,
+        ({length})::BIGINT AS text_length, {quantity}::BIGINT AS quantity_sum
+    FROM ({query})"""
+
+
 def _texts(schema: StructType) -> list[str]:
     return [field.name for field in schema if field.dataType == STRING]
 

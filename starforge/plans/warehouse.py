@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,12 @@ def output_path(transformed_root: str, output: str) -> str:
 
 
 def transform(
-    spark: SparkSession, raw_root: str, transformed_root: str, *, reuse: bool = False
+    spark: SparkSession,
+    raw_root: str,
+    transformed_root: str,
+    single_line_tables: Collection[str] = (),
+    *,
+    reuse: bool = False,
 ) -> list[str]:
     """Build the six outputs from the raw folder, write them as CSV and return their names.
 
@@ -55,7 +61,7 @@ def transform(
     pending = [output for output, path in paths.items() if not (reuse and is_current(path))]
     if not pending:
         return []
-    star = build_star(read_staged_tables(spark, staged))
+    star = build_star(read_staged_tables(spark, staged, single_line_tables))
     for output in pending:
         storage.mark_outdated(paths[output])
 

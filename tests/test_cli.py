@@ -37,6 +37,14 @@ def test_run_keeps_the_result_and_the_jobs_own_tables(spark, run, tmp_path):
 def test_refresh_prints_the_control_totals(run, tmp_path):
     folders = {name: tmp_path / name for name in ("source", "api_log", "transformed", "warehouse")}
     assert "inventory_parts_ft" in run("refresh", raw=write_raw_zone(tmp_path / "raw"), **folders)
+    sql = "SELECT concat(count(*), ' colors') FROM colors_dim"
+    assert "3 colors" in run("query", sql, warehouse=folders["warehouse"])
+
+
+def test_jdbc_settings_reach_the_database(spark):
+    words = "stage --source jdbc:x --raw r --connections 5 --range-column sets year".split()
+    source = cli._source(spark, cli._parser().parse_args(words))
+    assert (source.connections, source.range_columns) == (5, {"sets": "year"})
 
 
 def test_stream_catches_up_with_the_inbox(run, tmp_path):

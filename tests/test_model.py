@@ -61,6 +61,17 @@ def test_nulls_left_by_a_miss_match_null_keys(spark):
     assert_rows(lines.select("setnum", "themes_name"), [("unknown", "A"), ("unknown", "B")])
 
 
+def test_a_figure_line_without_an_inventory_matches_no_null_key(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        inventory_minifigs=[(1, "known"), (2, "unknown")],
+        inventories=[(1, 1, None)],
+        themes=[(None, "A"), (None, "B")],
+    )
+    lines = jobs.minifigs_master(spark, tables).select("fig_num", "themes_name")
+    assert_rows(lines, [("known", "A"), ("known", "B"), ("unknown", None)])
+
+
 def test_an_unreadable_time_fails_only_if_a_line_names_the_figure(spark, tmp_path):
     figures = [("good",), ("bad", None, None, None, None, "31/12/2020")]
 

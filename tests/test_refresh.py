@@ -11,6 +11,8 @@ from starforge.manifest import MANIFEST
 from starforge.plans import staging, warehouse
 from starforge.plans.refresh import RefreshSettings, StageError, refresh
 from starforge.plans.staging import MissingDatasetError
+from starforge.session import scoped_settings
+from starforge.sources import csv_files
 from starforge.sources.catalog import CatalogDatabase
 from starforge.sources.csv_files import write_csv
 from starforge.sources.databases import replace_tables
@@ -97,6 +99,17 @@ def test_transform_writes_nothing_if_a_dataset_is_missing(spark, staged):
     assert not Path(staged.transformed_root).exists()
 
 
+def test_one_large_file_is_worked_on_by_many_tasks(spark, staged, monkeypatch):
+    path = Path(staged.raw_root) / MANIFEST["themes"]
+    path.write_text("id,name\n" + "".join(f"{number},theme\n" for number in range(3000)))
+    monkeypatch.setattr(csv_files, "TASK_BYTES", 2000)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        for single_line, suffix in ((["themes"], ".csv"), ([], ".parquet")):
+            rows = staging.read_staged_tables(spark, {"themes": str(path)}, single_line)["themes"]
+            assert rows.rdd.getNumPartitions() > 8 and rows.inputFiles()[0].endswith(suffix)
+            assert_rows(rows.select("id"), zip(range(3000)))
+
+
 def test_only_unfinished_or_outdated_outputs_are_rebuilt(spark, staged):
     def transform() -> list[str]:
         return warehouse.transform(spark, staged.raw_root, staged.transformed_root, reuse=True)
@@ -161,6 +174,15 @@ def test_an_endpoint_that_refuses_everything_is_not_taken_for_an_empty_one(spark
         refresh(spark, replace(cold, retries=0))
 
 
+def test_an_empty_endpoint_fails_the_run_and_nothing_is_loaded(spark, cold):
+    empty = response_log((1, "a", 200, page()))
+    cold.fetch_responses.return_value = frame(spark, "api_responses", empty)
+    with pytest.raises(StageError, match="No record came"):
+        refresh(spark, replace(cold, retries=0))
+    assert not (Path(cold.raw_root) / MANIFEST["minifigs"]).exists()
+    assert cold.warehouse.list_tables().isEmpty()
+
+
 def test_nothing_is_built_from_a_failed_table(spark, cold):
     write_raw_zone(Path(cold.raw_root))
     # Deliberately corrupted for the test.
