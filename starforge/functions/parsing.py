@@ -7,7 +7,8 @@ from pyspark.sql.types import DataType, IntegralType, StringType, TimestampType
 from starforge.functions.columns import quoted
 
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_ZONE = r"(Z|[+-](0\d|1[0-7]):\d\d)"
+_FAR_ZONE = r"[+-](1[89]|2[0-3]):[0-5]\d"
 
 
 def try_parse_instant(name: str) -> Column:
@@ -43,10 +44,15 @@ def parse_field(name: str, data_type: DataType) -> Column:
 
 
 def _instant(text: str) -> str:
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'{_LOCAL_TIME}{_ZONE}\z' THEN {text}
-        WHEN {text} RLIKE r'{_LOCAL_TIME}\z' THEN {text} || 'Z'
-    END AS TIMESTAMP_LTZ)"""
+    # Spark's cast knows offsets up to 18 hours only, so larger ones are subtracted here.
+    local = f"try_cast(left({text}, length({text}) - 6) || 'Z' AS TIMESTAMP_LTZ)"
+    offset = f"CAST(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
+    return rf"""CASE
+        WHEN {text} RLIKE r'{_LOCAL_TIME}{_ZONE}\z' THEN try_cast({text} AS TIMESTAMP_LTZ)
+        WHEN {text} RLIKE r'{_LOCAL_TIME}\z' THEN try_cast({text} || 'Z' AS TIMESTAMP_LTZ)
+        WHEN {text} RLIKE r'{_LOCAL_TIME}{_FAR_ZONE}\z'
+            THEN timestamp_micros(unix_micros({local}) - bigint({offset}) * 60000000)
+    END"""
 
 
 def _integer(text: str, type_name: str) -> str:

@@ -42,6 +42,8 @@ def test_instants_are_read_to_the_microsecond_in_utc(spark):
         "2020-05-27T21:47:00": datetime(2020, 5, 27, 21, 47, tzinfo=UTC),
         "2024-02-29T00:30:00.5+02:00": datetime(2024, 2, 28, 22, 30, 0, 500000, UTC),
         "2024-12-31T23:00:00-05:30": datetime(2025, 1, 1, 4, 30, tzinfo=UTC),
+        "2025-01-01T20:00:00.25+19:30": datetime(2025, 1, 1, 0, 30, 0, 250000, UTC),
+        "2025-01-01T00:00:00-18:01": datetime(2025, 1, 1, 18, 1, tzinfo=UTC),
         None: None,
     }
     assert_maps(spark, parse_instant("text"), expected)
