@@ -7,6 +7,7 @@ from starforge.operators.frames import not_null, union_all
 from starforge.operators.joins import split_join
 from starforge.plans.entities import (
     ELEMENT,
+    current_inventories,
     distinct_sets,
     element_lines,
     inventory_pieces,
@@ -16,7 +17,7 @@ from starforge.plans.entities import (
     total_quantity,
     with_current_inventory,
 )
-from starforge.storage.scratch import materialize, sized
+from starforge.storage.scratch import fits_broadcast, materialize, sized
 
 TRAILING_YEARS = 5
 
@@ -35,23 +36,20 @@ def set_contents(
 
     Each kind is reduced to one row per inventory before they meet, so none multiplies another.
     """
-    parts, figures, contained = (
-        lines.where(is_stocked()).groupBy("inventory_id")
-        for lines in (part_lines, figure_lines, set_lines)
+    current = with_current_inventory(sets, inventories).select("set_num", "inventory_id")
+    part_lines = part_lines.where(is_stocked())
+    if fits_broadcast(inventories):
+        wanted = F.broadcast(current_inventories(inventories).select("inventory_id"))
+        part_lines = part_lines.join(wanted, "inventory_id", "semi")
+    figures, contained = (
+        lines.where(is_stocked()).groupBy("inventory_id") for lines in (figure_lines, set_lines)
     )
-    # Two distinct counts in one aggregate would shuffle every line three times over.
     partial = [
-        parts.agg(
-            total_quantity(is_needed()).alias("pieces"),
-            total_quantity(~is_needed()).alias("spares"),
-        ),
-        parts.agg(F.count_distinct("part_num").alias("part_kinds")),
-        _color_kinds(part_lines.where(is_stocked())),
+        _part_measures(part_lines),
         figures.agg(F.sum("quantity").alias("figures")),
         contained.agg(F.sum("quantity").alias("contained_sets")),
     ]
     measures = _summed(union_all(partial), "inventory_id")
-    current = with_current_inventory(sets, inventories).select("set_num", "inventory_id")
     return split_join(current, measures, "inventory_id", "left").fillna(0, measures.columns[1:])
 
 
@@ -127,11 +125,28 @@ def _summed(partial: DataFrame, key: str) -> DataFrame:
     return partial.groupBy(key).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def _color_kinds(lines: DataFrame) -> DataFrame:
-    """Count each inventory's distinct colors, in one row per 64 neighbouring color ids."""
-    seen = F.expr("bit_or(shiftleft(1L, int(color_id & 63)))")
-    words = lines.groupBy("inventory_id", F.shiftright("color_id", 6).alias("word"))
-    return words.agg(F.bit_count(seen).cast("long").alias("color_kinds")).drop("word")
+def _part_measures(lines: DataFrame) -> DataFrame:
+    """In one pass, a row for each part of an inventory and for each 64 neighbouring color ids.
+
+    Their columns add up to the inventory's pieces, spares and kinds of part and color.
+    """
+    is_part = F.col("is_part")
+    color_bit = F.when(~is_part, F.expr("shiftleft(1L, int(color_id & 63))"))
+    return (
+        lines.withColumn("is_part", F.explode(F.lit([True, False])))
+        .groupBy(
+            "inventory_id",
+            F.when(is_part, F.col("part_num")).alias("part"),
+            F.when(~is_part, F.shiftright("color_id", 6)).alias("word"),
+        )
+        .agg(
+            total_quantity(is_part & is_needed()).alias("pieces"),
+            total_quantity(is_part & ~is_needed()).alias("spares"),
+            F.bit_count(F.bit_or(color_bit)).cast("long").alias("color_kinds"),
+        )
+        .withColumn("part_kinds", F.col("part").isNotNull().cast("long"))
+        .select("inventory_id", "pieces", "spares", "part_kinds", "color_kinds")
+    )
 
 
 def _percentile(percent: int) -> Column:
