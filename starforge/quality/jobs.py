@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.quality import claims, keys, lines
+from starforge.quality import claims, cleaning, keys, lines
 from starforge.quality.profile import profile
 from starforge.schemas import STAGED_TABLES
 from starforge.sources.tables import read_named, read_table, read_tables
@@ -11,6 +11,13 @@ from starforge.storage.scratch import output_folder
 _SET_LINES = ("brick_sets", "inventories", "inventory_parts")
 
 
+def clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make all keys unique and all references resolve, setting rejected rows aside with reasons."""
+    tables = read_named(spark, data_dir, STAGED_TABLES)
+    folder = output_folder(spark, out_dir, "clean_catalog")
+    return cleaning.cleaning_report(cleaning.clean_tables(tables, folder))
+
+
 def quarantine_part_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

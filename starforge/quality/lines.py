@@ -25,7 +25,7 @@ def check_part_lines(
     }
     checked = lines
     for check, (key, targets) in links.items():
-        checked = _with_link_check(checked, lines, targets.toDF(key), f"bad_{check}")
+        checked = with_link_check(checked, lines, targets.toDF(key), f"bad_{check}")
 
     failures = {
         **{check: F.col(f"bad_{check}") for check in links},
@@ -36,7 +36,7 @@ def check_part_lines(
     return checked.select(*lines.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
 
 
-def _with_link_check(rows: DataFrame, lines: DataFrame, targets: DataFrame, flag: str) -> DataFrame:
+def with_link_check(rows: DataFrame, lines: DataFrame, targets: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key is null or absent from the one column of ``targets``.
 
     If the targets are too many to broadcast, the dangling keys are found first, from one column

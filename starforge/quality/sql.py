@@ -5,6 +5,10 @@ from starforge.plans.sql import ENTITIES
 from starforge.quality.keys import LINKS, LOOKUP_KEYS
 from starforge.schemas import BIGINT, STAGED_TABLES, STRING
 
+_TARGETS_FIRST = dict.fromkeys(
+    ["themes", "part_categories", "colors", "minifigs", "brick_sets", "brick_parts", *STAGED_TABLES]
+)
+
 QUARANTINE_PART_LINES_SQL = """
 SELECT *, nullif(concat_ws(',',
     if(EXISTS (FROM inventories i WHERE i.id = l.inventory_id), NULL, 'inventory'),
@@ -117,3 +121,36 @@ SELECT c.id AS color_id, coalesce(sum(quantity), 0)::BIGINT AS num_parts,
 FROM distinct_colors c LEFT JOIN used ON used.color_id = c.id
 GROUP BY c.id, c.num_parts, c.num_sets
 """
+
+
+def _judged(table: str) -> str:
+    key = LOOKUP_KEYS.get(table)
+    dangling = ["false"]
+    for link, targets in LINKS.items():
+        if link.startswith(f"{table}."):
+            kept = [
+                f"SELECT {LOOKUP_KEYS[target]} FROM judged_{target} WHERE outcome = 'kept'"
+                for target in targets
+            ]
+            dangling.append(f"({link} NOTNULL AND {link} NOT IN ({' UNION '.join(kept)}))")
+    order = ", ".join(STAGED_TABLES[table].names)
+    repeats = f"row_number() OVER (PARTITION BY {key}, dangles ORDER BY {order}) > 1"
+    return f"""judged_{table} AS (
+        SELECT *, CASE WHEN {key or 1} ISNULL THEN 'null_key' WHEN dangles THEN 'orphan'
+            WHEN {repeats if key else "false"} THEN 'duplicate_key' ELSE 'kept' END AS outcome
+        FROM (SELECT *, {" OR ".join(dangling)} AS dangles FROM {table})
+    )"""
+
+
+def _outcomes(table: str) -> str:
+    keys = f"count(DISTINCT {LOOKUP_KEYS[table]})" if table in LOOKUP_KEYS else "NULL"
+    quantity = "coalesce(sum(quantity), 0)" if "quantity" in STAGED_TABLES[table].names else "NULL"
+    return f"""SELECT '{table}' AS table_name, outcome, count(*) AS row_count,
+        {keys}::BIGINT AS key_count, {quantity}::BIGINT AS quantity_sum
+    FROM judged_{table} GROUP BY outcome"""
+
+
+CLEAN_CATALOG_SQL = f"""
+WITH {", ".join(map(_judged, _TARGETS_FIRST))}
+{" UNION ALL ".join(map(_outcomes, STAGED_TABLES))}
+"""
