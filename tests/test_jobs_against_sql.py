@@ -4,7 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.exact_jobs import STATEMENTS, compare_with_sql
+from starforge.plans.refresh import StageError
+from tests.exact_jobs import STATEMENTS, UNSCALABLE_OPERATORS, compare_with_sql
+from tests.support import forbidding_in_writes
 
 
 @pytest.fixture(scope="module")
@@ -13,14 +15,19 @@ def comparisons(request, spark, data_folders):
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (job, tables): pool.submit(compare_with_sql, spark, job, data_folders[tables])
-        for job, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with forbidding_in_writes(*UNSCALABLE_OPERATORS):
+        yield {
+            (job, tables): pool.submit(compare_with_sql, spark, job, data_folders[tables])
+            for job, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["supplied", "untidy", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_sql(comparisons, job, tables):
-    comparisons[job, tables].result()
+    if (job, tables) == ("daily_refresh", "empty"):
+        with pytest.raises(StageError, match="No record came"):
+            comparisons[job, tables].result()
+    else:
+        comparisons[job, tables].result()
