@@ -21,7 +21,7 @@ _POSITION_MASK = np.uint64((1 << 24) - 1)
 def cut_segments(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
     """Describe the segments of ``data``, which must total less than 16 MB.
 
-    Each gets its ``anchor``, a ``digest`` of its bytes, its ``start`` and ``size`` within the piece,
+    Each gets its ``anchor``, a ``digest`` of its bytes, its ``start`` and ``size`` in the piece,
     and whether the anchor ``recurs`` in it. The piece's other columns are repeated.
     """
     data, borders = unpack_bytes(pieces["data"])
@@ -43,7 +43,8 @@ def cut_segments(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.R
     rows, starts, ends = rows[firsts], starts[firsts], stops[lasts] + window - 1
 
     content = data.tobytes()
-    digests = [xxhash.xxh3_64_intdigest(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    edges = zip(starts.tolist(), ends.tolist())
+    digests = [xxhash.xxh3_64_intdigest(content[start:end]) for start, end in edges]
     others = pieces.drop_columns(["data", "n_bytes"]).take(rows)
     return pa.record_batch(
         dict(zip(others.column_names, others.columns))

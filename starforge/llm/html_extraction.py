@@ -66,7 +66,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     joined = split_join(_sources(pages), wrappers, "host", "left")
-    return joined.mapInArrow(_extract, "page_id long, url string, text string")
+    weighed = joined.withColumn("n_bytes", F.col("n_bytes") + F.zeroifnull(F.length("wrapper")))
+    return weighed.mapInArrow(_extract, "page_id long, url string, text string")
 
 
 def _sources(pages: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ordered: np.ndarray
 def _induce(
     text: np.ndarray, is_smaller: np.ndarray, sizes: np.ndarray, seeds: np.ndarray
 ) -> np.ndarray:
-    """Put sorted seeds at the ends of their buckets, then induce the larger and smaller suffixes."""
+    """Put sorted seeds at the ends of their buckets, and induce larger, then smaller suffixes."""
     order = np.zeros(len(text), np.int64)
     room = np.cumsum(sizes - np.bincount(text[seeds], minlength=len(sizes)))
     order[room[text[seeds]] + np.arange(len(seeds))] = seeds

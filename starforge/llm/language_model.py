@@ -137,7 +137,8 @@ def _learn_weights(counted: DataFrame, totals: Totals, order: int, work: Workspa
         steps = events["cell"].to_numpy()[:, None] >> shifts & 0xFF
         estimates = np.where(steps == _IMPOSSIBLE, 0, np.exp2(-steps / _STEPS_PER_BIT))
         parts = np.insert(estimates, 0, 1 / (totals.vocabulary + 1), axis=1)
-        return pa.table({"bucket": [bucket], "weights": [fit_mixture(parts, events["n"].to_numpy())]})
+        weights = fit_mixture(parts, events["n"].to_numpy())
+        return pa.table({"bucket": [bucket], "weights": [weights]})
 
     fitted = work.hold(
         counted.mapInArrow(tally, "cell long, n long")

@@ -105,7 +105,8 @@ def _repeated_lines(docs: DataFrame, min_chars: int, work: Workspace) -> DataFra
     lines = work.hold(identified(docs).select(*DOCUMENT, F.inline(described)))
     ranked, _ = rank_pairs(lines, work, min_count=2)
     repeated = ranked.select(*DOCUMENT, "line", "is_long", F.col("rank").alias("symbol")).distinct()
-    stretches = repeated.withColumn("stretch", F.col("line") - F.row_number().over(_along_document()))
+    skipped = F.col("line") - F.row_number().over(_along_document())
+    stretches = repeated.withColumn("stretch", skipped)
     end = F.max("line").over(Window.partitionBy(*DOCUMENT, "stretch")) + 1
     return stretches.withColumn("end", end).drop("stretch")
 

@@ -23,7 +23,7 @@ _Match = tuple[Node, Term]
 
 
 class _Profile(NamedTuple):
-    """Characters below a term on all pages: in slots, fixed, and in links. Furniture is left out."""
+    """Characters below a term on all pages, without furniture: in slots, fixed, and in links."""
 
     slots: int
     fixed: int
@@ -76,7 +76,7 @@ class Extractor:
         return _Profile(slots, fixed, links, has_title, is_declared or is_menu)
 
     def _content(self, node: Node, term: Term) -> list[_Match]:
-        """Match the children that are no furniture. One that the wrapper lacks stands for itself."""
+        """Match the children that are no furniture. One that the wrapper lacks matches itself."""
         matches = zip(node.children, term.match_children(node))
         completed = [(child, found or Term.of(child)) for child, found in matches]
         return [match for match in completed if not self._profile(match[1]).is_furniture]

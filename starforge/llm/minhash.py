@@ -50,7 +50,7 @@ class OnePermutation:
     """Splits the range of hashes into bins, and takes a set's smallest hash in each.
 
     Every bin has a random order of the other bins, the same for all sets. An empty bin borrows
-    from the first of them that is filled, so even tiny sets agree in a bin as often as they overlap.
+    from the first of them that is filled, so even tiny sets agree in bins as often as they overlap.
     """
 
     def __init__(self, bins: int):

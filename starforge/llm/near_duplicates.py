@@ -49,9 +49,8 @@ def group_near_duplicates(
         members = work.hold(_shared_buckets(nodes))
         wanted = split_join(nodes, members.select("node").distinct(), "node", "semi")
         wanted = broadcast_if_few(*work.hold_counted(wanted.select("node", "first.*")))
-        sets = work.hold(
-            with_shingles(join_documents(texts, wanted).select("node", "text").distinct(), sketching)
-        )
+        candidates = join_documents(texts, wanted).select("node", "text").distinct()
+        sets = work.hold(with_shingles(candidates, sketching))
         components = _link(members, sets, min_percent, work)
 
         placed = _in_components(nodes.select("node", "fingerprint", "first"), components)
@@ -128,7 +127,8 @@ def _link(members: DataFrame, sets: DataFrame, min_percent: int, work: Workspace
 
 def _confirm(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Keep the edges (``node``, ``other``) whose full sets are similar enough."""
-    pairs = split_join(edges.select("node", "other").distinct(), sets.toDF("other", "theirs"), "other")
+    distinct_edges = edges.select("node", "other").distinct()
+    pairs = split_join(distinct_edges, sets.toDF("other", "theirs"), "other")
     pairs = computed_once(
         split_join(pairs, sets, "node"), common=F.size(F.array_intersect("shingles", "theirs"))
     )
@@ -167,7 +167,7 @@ def _may_link_further(members: DataFrame, sets: DataFrame, min_percent: int) ->
 
 
 def _outsider_edges(members: DataFrame, min_percent: int, work: Workspace) -> DataFrame:
-    """Edges from members outside a bucket's largest component to all that the bounds still allow."""
+    """Edges from members outside a bucket's largest component to all that the bounds allow."""
     size, foreign = F.col("size"), F.col("foreign")
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("n"), F.min(size - foreign).alias("own"), F.min(size).alias("smallest")

@@ -158,7 +158,9 @@ def _exchange(stored: DataFrame, order: int, shards: range, n_shards: int) -> Da
             )
             yield messages.filter(np.diff(cuts) > 0)
 
-    requests = stored.mapInArrow(ask, "block long, shard long, keys binary, small binary, large binary")
+    requests = stored.mapInArrow(
+        ask, "block long, shard long, keys binary, small binary, large binary"
+    )
     return requests.groupBy("shard").applyInArrow(
         _answer, "block long, shard long, small binary, large binary, n_words long"
     )

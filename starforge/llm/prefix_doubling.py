@@ -40,7 +40,8 @@ def suffix_array(suffixes: DataFrame, work: Workspace) -> DataFrame:
     The result is split for :data:`SUFFIX_ORDER`, whose ``annotate`` walks it in suffix order.
     """
     preceded = suffixes.withColumn("before", F.lag("symbol").over(_stretch().orderBy("line")))
-    return _with_common_prefixes(SUFFIX_ORDER.split(_rank_suffixes(preceded, work), work.hold), work)
+    ordered = SUFFIX_ORDER.split(_rank_suffixes(preceded, work), work.hold)
+    return _with_common_prefixes(ordered, work)
 
 
 def _stretch() -> WindowSpec:
@@ -73,7 +74,10 @@ def _rank_suffixes(suffixes: DataFrame, work: Workspace) -> DataFrame:
         rows, ranks = rank_pairs(paired.where("busy"), work)
         longer = F.when(F.col("tied"), F.array_append("ranks", F.col("rank")))
         rows = rows.withColumns(
-            {"ranks": longer.otherwise(F.col("ranks")), "tied": F.col("tied") & (F.col("count") > 1)}
+            {
+                "ranks": longer.otherwise(F.col("ranks")),
+                "tied": F.col("tied") & (F.col("count") > 1),
+            }
         ).drop("count")
         depth *= 2
 

@@ -31,7 +31,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` are secrets if any ``window`` has ``min_bits`` of entropy a character."""
+    """A run of ``alphabet`` is a secret if some ``window`` of it has ``min_bits`` a character."""
 
     kind: str
     alphabet: str

@@ -43,7 +43,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         encoder = Encoder(Tokenizer.from_file(tokenizer_path))
         for block in blocks(batches, _BLOCK_BYTES):
             ids, offsets = encoder.encode(block["text"])
-            ended = pack_bytes(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+            with_ends = np.insert(ids, offsets[1:], end_id)
+            ended = pack_bytes(with_ends, offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": ended})
 
     texts = identified(docs).select("doc_id", "text", F.octet_length("text").alias("n_bytes"))
@@ -111,7 +112,8 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(t.content.isascii() and not (" " in t.content or t.lstrip or t.rstrip) for t in added)
+        and all(token.content.isascii() and " " not in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )
 
 

@@ -139,7 +139,8 @@ def _likeness(ours: dict[str, set[str]], theirs: dict[str, set[str]]) -> float:
 
 def _align(body: list[Group], outlines: list[dict[str, set[str]]]) -> list[int | None]:
     """Assign outlines to groups in order, as well as possible. A repeated group takes many."""
-    if len(body) == len(outlines) and all(o.keys() <= g.terms.keys() for g, o in zip(body, outlines)):
+    in_step = (outline.keys() <= group.terms.keys() for group, outline in zip(body, outlines))
+    if len(body) == len(outlines) and all(in_step):
         return list(range(len(body)))
     if len(body) == 1 and body[0].repeated:
         return [None if outline.keys().isdisjoint(body[0].terms) else 0 for outline in outlines]

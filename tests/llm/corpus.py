@@ -13,6 +13,8 @@ from tests.support import frame, supplied_tables
 
 _LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 
+PYTHON_OPERATORS = ("EvalPython", "InArrow", "InPandas", "ExistingRDD")
+
 # Names that the operators use inside or add to their results, and some that need quoting.
 CLASHING_NAMES = (
     *"row text_hash count kept n_words line rank node bucket size start end ids tier".split(),
@@ -31,7 +33,7 @@ def prose(seed: int, n_words: int) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Null, empty and blank texts, null and repeated ids, a repeated row, and unusual characters."""
+    """Null, empty and blank texts, null and repeated ids, a repeated row, and odd characters."""
     return [
         (900, None),
         (901, ""),

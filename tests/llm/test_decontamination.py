@@ -5,12 +5,16 @@ The questions are made up for the test.
 
 import re
 
+import pytest
+
 from starforge.llm import documents as document_tools
 from starforge.llm import jobs
 from starforge.llm.decontamination import flag_contaminated
 from tests.llm.corpus import documents, odd_rows, prose, supplied_rows, with_clashing_columns
 from tests.support import assert_rows, frame, supplied_tables
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 QUESTION = (
     "{} carries {} kg of flour to {}, and then {} hands {} kg of sugar back to {}. "
     "How much more does {} carry than {} now?"

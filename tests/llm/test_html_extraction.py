@@ -38,9 +38,10 @@ def site_page(layout, number):
     blocks = [prose(100 * number + n, chance.randint(3, 70)) for n in range(chance.randint(2, 9))]
     tags = ["<p>{}", "<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]
     shapes = ["<h1>{}</h1>", "<p>{}</p>", *chance.choices(tags, k=len(blocks))]
+    links = [f"<li><a href=/{n}>{prose(n, 2)}</a>" for n in range(number % 4 + 2)]
     source = layout.format(
         article="".join(shape.format(block) for shape, block in zip(shapes, blocks)),
-        menu="<ul>" + "".join(f"<li><a href=/{n}>{prose(n, 2)}</a>" for n in range(number % 4 + 2)) + "</ul>",
+        menu=f"<ul>{''.join(links)}</ul>",
         noise=prose(-number - 10**6, 12),
         fixed=FIXED,
         number=number,
@@ -108,7 +109,8 @@ def test_articles_come_back_from_every_layout(spark):
     hosts = [host for host in LAYOUTS for _ in range(40)]
     built = [(n, f"http://{h}/{n}", *site_page(LAYOUTS[h], n)) for n, h in enumerate(hosts)]
     built += [(n, "http://copies.example/", f"<p>same</p><nav>{n}</nav>", "same") for n in range(9)]
-    built += [built[0], (None, None, "<p>a", "a"), (1, "http://plain.example/", None, ""), (2, "", "", "")]
+    built += [built[0], (None, None, "<p>a", "a")]
+    built += [(1, "http://plain.example/", None, ""), (2, "", "", "")]
     pages = with_clashing_columns(frame(spark, PAGES, [page[:3] for page in built]))
     texts = extract_main_text(pages, infer_wrappers(pages, lane_size=4))
     assert_rows(texts, [(number, url, text) for number, url, _, text in built])

@@ -53,9 +53,11 @@ def by_remainder(docs, **settings):
 
 
 def test_counts_and_baseline_equal_those_by_hand(spark, tmp_path):
-    rows = [*supplied_rows("documents", "doc_id", "text")[:300], *odd_rows(), (999, prose(1, 50_000))]
+    rows = supplied_rows("documents", "doc_id", "text")[:300]
+    rows += [*odd_rows(), (999, prose(1, 50_000))]
     held_out = [i is not None and crc32(str(i).encode()) % 5 == 1 for i, _ in rows]
-    counts = Counter(t for (_, text), out in zip(rows, held_out) if not out for t in tokens_of(text))
+    training = [text for (_, text), out in zip(rows, held_out) if not out]
+    counts = Counter(token for text in training for token in tokens_of(text))
     total = counts.total()
     expected = []
     for (doc_id, text), out in zip(rows, held_out):
@@ -108,7 +110,8 @@ def test_scores_equal_those_of_a_model_in_dictionaries(spark, monkeypatch):
 def test_longer_contexts_predict_held_out_text_better(spark):
     docs = documents(spark, enumerate(chain_texts(800)))
     unigram, trigram = (
-        sum(row.score for row in by_remainder(docs, order=order) if row.held_out) for order in (1, 3)
+        sum(row.score for row in by_remainder(docs, order=order) if row.held_out)
+        for order in (1, 3)
     )
     assert trigram > 0.65 * unigram
 

@@ -11,6 +11,8 @@ from starforge.storage.scratch import Workspace
 from tests.llm.corpus import documents, odd_rows, supplied_rows, with_clashing_columns, words_of
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 
 def dedup_by_hand(rows, min_lines=2, min_chars=20):
     seen, results = set(), []

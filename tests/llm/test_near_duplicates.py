@@ -18,6 +18,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows, frame, supplied_tables
 
+MEMBERS = "node long, size long, bucket long"
+
 
 def shingles_of(text):
     words = lower_words(text)
@@ -71,8 +73,8 @@ def test_no_link_is_lost_in_a_bucket_whose_hub_resembles_nobody(spark, monkeypat
         {*chance.sample(range(16), chance.randint(6, 11)), *range(100 * n, 100 * n + n % 3)}
         for n in range(1, 90)
     ]
-    members = frame(spark, "node long, size long, bucket long", [(n, len(s), 0) for n, s in enumerate(sets)])
-    table = frame(spark, "node long, shingles array<long>", [(n, list(s)) for n, s in enumerate(sets)])
+    members = frame(spark, MEMBERS, [(node, len(each), 0) for node, each in enumerate(sets)])
+    table = frame(spark, "node long, shingles array<long>", enumerate(map(list, sets)))
     with Workspace(spark) as work:
         found = dict(near_duplicates._link(members, table, 75, work).collect())
     labels = [found.get(node, node) for node in range(len(sets))]
@@ -81,7 +83,7 @@ def test_no_link_is_lost_in_a_bucket_whose_hub_resembles_nobody(spark, monkeypat
 
 
 def test_a_bucket_gives_one_edge_for_each_member_but_its_hub(spark):
-    members = frame(spark, "node long, size long, bucket long", [(n, 500 - n, 7) for n in range(400)])
+    members = frame(spark, MEMBERS, [(node, 500 - node, 7) for node in range(400)])
     assert_rows(star_edges(members).select("node", "other"), [(n, 399) for n in range(399)])
 
 

@@ -74,10 +74,12 @@ def test_devices_of_a_step_get_similar_work():
 
 
 def test_pieces_round_trip_and_do_not_depend_on_partitioning(spark):
-    rows = [*supplied_rows("documents", "doc_id", "text")[:300], *odd_rows(), (999, prose(1, 30_000))]
+    rows = supplied_rows("documents", "doc_id", "text")[:300]
+    rows += [*odd_rows(), (999, prose(1, 30_000))]
     docs, path = with_clashing_columns(documents(spark, rows)), tokenizer_file(BYTE_LEVEL)
     packed = pack_documents(docs, path, 0, pool_text_bytes=300_000)
-    assert rows_of(packed) == rows_of(pack_documents(docs.repartition(3), path, 0, pool_text_bytes=300_000))
+    repacked = pack_documents(docs.repartition(3), path, 0, pool_text_bytes=300_000)
+    assert rows_of(packed) == rows_of(repacked)
 
     tokenizer, expected, found = Tokenizer.from_file(path), Counter(), Counter()
     for doc_id, text in rows:

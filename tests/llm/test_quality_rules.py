@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm import quality_rules
@@ -17,6 +18,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 

@@ -55,7 +55,8 @@ def test_incremental_entropy_equals_that_of_counting_each_window(spark):
 
     chance = random.Random(1)
     runs = ["".join(chance.choices("abcde"[: n % 5 + 1], k=n)) for n in range(5, 60)]
-    peaks = documents(spark, enumerate(runs)).select("text", peak_entropy(F.col("text"), "abcde", 6))
+    docs = documents(spark, enumerate(runs))
+    peaks = docs.select("text", peak_entropy(F.col("text"), "abcde", 6))
     for run, peak in peaks.collect():
         expected = max((entropy(run[i : i + 6]) for i in range(len(run) - 5)), default=None)
         assert peak == pytest.approx(expected, abs=1e-9)

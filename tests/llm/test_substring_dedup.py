@@ -42,7 +42,8 @@ def test_the_supplied_documents(spark):
 
 def test_edges_of_the_window_overlaps_and_odd_rows(spark):
     one, two, three = (prose(seed, 99)[:200] for seed in (1, 2, 3))
-    texts = [f"1{one}2", f"3{one}4", f"1{two[:199]}2", f"3{two[:199]}4", three[:90], three[90:], three]
+    texts = [f"1{one}2", f"3{one}4", f"1{two[:199]}2", f"3{two[:199]}4"]
+    texts += [three[:90], three[90:], three]
     texts += ["q" * 200, "r" * 201, "st" * 100 + "s", "uv" * 101, f"é{one}é", f"©{one}è"]
     texts.append(prose(4, 200_000) + prose(4, 200_000)[1_048_400:1_048_800])
     assert_like_brute_force(spark, [*enumerate(texts), *odd_rows()], 200)

@@ -3,11 +3,15 @@
 import random
 import re
 
+import pytest
+
 from starforge.llm import jobs
 from starforge.llm.url_filters import index_rules, judge_urls, rule_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.usefixtures("without_python")
+
 PAGES = "page_id long, url string"
 
 
