@@ -56,6 +56,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A number too long for Python to convert. Like any beyond Unicode, it means the replacement mark.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a state or a topic, such as "has-sidebar", not the element's part.
 _NOT_A_PART = re.compile("(?:has|with|no|tag|category)[-_]")
@@ -81,7 +83,7 @@ def parse_page(source: str) -> Node:
         n_open[tag] -= 1
         return tag
 
-    for text, tag, attributes, is_end in _tokens(source):
+    for text, tag, attributes, is_end in _tokens(_ENDLESS_REFERENCE.sub("\ufffd", source)):
         if text:
             texts.append(html.unescape(text))
             link_chars += in_link * len(texts[-1])
@@ -99,7 +101,9 @@ def parse_page(source: str) -> Node:
         elif tag in _BLOCK_TAGS:
             while stack[-1][0] == "p" or stack[-1][0] in _IMPLIED_ENDS.get(tag, ()):
                 close_one()
-            node = stack[-1][1]
+            # An article's own header is furniture, but the title in it is part of the article.
+            is_title = tag == "h1" and [name for name, _ in stack[-2:]] == ["article", "header"]
+            node = stack[-2 if is_title else -1][1]
             if len(stack) < _MAX_DEPTH:
                 node.children.append(node := Node(_label(tag, attributes), []))
             stack.append((tag, node))

@@ -1,5 +1,6 @@
 """Decide from a host's wrapper which slots hold the article, and read them off a page."""
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,7 +18,8 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE_TAGS = _HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 # Elements that are a menu if they hold mostly links.
 _LINK_BOXES = {"center", "div", "dl", "ol", "section", "table", "td", "ul"}
-_MAIN_SHARE = 0.7
+# The share of its siblings' text that makes a frame the article, without and with the title in it.
+_MAIN_SHARE, _TITLED_SHARE = 0.7, 0.3
 
 _Match = tuple[Node, Term]
 
@@ -104,14 +106,19 @@ class Extractor:
         return region
 
     def _dominant(self, children: list[_Match]) -> _Match | None:
-        """The one frame that outweighs its siblings, unless they are running text themselves."""
+        """The frame with the title and a good part of the text, or else with most of the text."""
         filled = [child for child in children if self._weight(child)]
-        if not filled or any(tag_of(node.label) in ("h1", "p") for node, _ in filled):
+        frames = [child for child in filled if tag_of(child[0].label) not in _PROSE_TAGS]
+        total, uses = sum(map(self._weight, filled)), Counter(term for _, term in filled)
+        for node, term in frames:
+            # One of several sections is only a part of the article, even if it has the title.
+            is_whole = uses[term] == 1 and tag_of(node.label) != "section"
+            has_enough = self._weight((node, term)) >= _TITLED_SHARE * total
+            if is_whole and has_enough and self._profile(term).has_title and _has_more(node):
+                return node, term
+        if any(tag_of(node.label) in ("h1", "p") for node, _ in filled):
             return None
-        best = max(filled, key=self._weight)
-        is_frame = tag_of(best[0].label) not in _PROSE_TAGS
-        has_most = self._weight(best) >= _MAIN_SHARE * sum(map(self._weight, filled))
-        return best if is_frame and has_most else None
+        return next((each for each in frames if self._weight(each) >= _MAIN_SHARE * total), None)
 
     def _blocks(self, node: Node, term: Term, keep_fixed: bool) -> Iterator[str]:
         if node.label != TEXT:
@@ -121,6 +128,11 @@ class Extractor:
             yield node.text
 
 
+def _has_more(node: Node) -> bool:
+    """Tell whether an element holds more than one block."""
+    return len(node.children) > 1 or any(map(_has_more, node.children))
+
+
 def _is_fixed(text: Term) -> bool:
     return not text.is_slot and text.seen >= MIN_REPEATS
 

@@ -19,7 +19,7 @@ from tests.support import assert_rows, frame, supplied_tables
 PAGES = "page_id long, url string, html string"
 FIXED = "Sign up today and never miss another one of our stories"
 
-# Made-up sites. In the last two, nothing but the comparison of pages tells what is what.
+# Made-up sites. In the last three, nothing but the comparison of pages tells what is what.
 LAYOUTS = {
     "semantic.example": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article>{article}
         <div class="ad-slot">{noise}</div></article><section id="comments"><article><p>{noise}
@@ -30,6 +30,7 @@ LAYOUTS = {
     "plain.example": """<div>{menu}</div><div><div>{article}<center>{fixed}</center></div>
         <div>{noise}</div></div><div>{fixed}</div>""",
     "tables.example": """<table><tr><td>{menu}<td>{article}<td>{noise}<tr><td>{fixed}</table>""",
+    "chatty.example": "<p>{noise}<div class=a>{article}</div><div class=b>" + "<p>{noise}" * 20,
 }
 
 
@@ -96,10 +97,13 @@ def test_a_wrapper_accounts_for_every_text_of_its_pages(token_lists):
         ("<p> a <b>b</b>c\n\t d &amp;lt; &#x1F600; 1 < 2<br>e", "a bc d &lt; 😀 1 < 2\ne"),
         ('<title>t</title><script>"</p>"</script><P title="a>b">x<!-- <p>y --></P><p', "x"),
         ("<p>a<span hidden>b</span><svg/>c</div></li><style>p{}", "ac"),
+        ("<article><header><h1>Title</h1><p>by someone</header><p>text", "Title\ntext"),
+        ("<section><h1>ab</h1><p>cd</section><section><p>efg</section>", "ab\ncd\nefg"),
+        (f"a&#{'9' * 5000};", "a\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>a</p><h2>b</h2>" * 4000, "\n".join("ab" * 4000)),
     ],
-    ids=["inline", "scripts", "hidden", "deep", "wide"],
+    ids=["inline", "scripts", "hidden", "own header", "sections", "reference", "deep", "wide"],
 )
 def test_a_lone_broken_page(source, text):
     assert Extractor(wrapper_of(source)).extract(parse_page(source)) == text
