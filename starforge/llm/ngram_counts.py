@@ -134,29 +134,31 @@ def _ngram_keys(row: dict[str, pa.Scalar], offsets: np.ndarray, order: int) -> n
 
 
 def _exchange(stored: DataFrame, order: int, shards: range, n_shards: int) -> DataFrame:
-    """Ask some of the shards for their totals."""
-    edges = np.array([(shard << 64) // n_shards for shard in shards], np.uint64)
-    last_key = np.uint64((shards.stop << 64) // n_shards - 1)
+    """Ask some of the shards for their totals. Each owns a range of keys of the same width."""
+
+    def owner(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(2)).view(np.int64) // (2**62 // n_shards + 1)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             lengths = row["lengths"].values.to_numpy()
             keys = _ngram_keys(row, offsets_of(lengths), order)
             roles = np.tile(np.repeat(row["roles"].values.to_numpy(), lengths), order)
-            due = np.flatnonzero((keys >= edges[0]) & (keys <= last_key))
+            owners = owner(keys)
+            due = np.flatnonzero((owners >= shards.start) & (owners < shards.stop))
             keys, places = np.unique(keys[due], return_inverse=True)
             counts = np.bincount(3 * places + roles[due], minlength=3 * len(keys)).reshape(-1, 3)
 
-            cuts = np.append(np.searchsorted(keys, edges), len(keys))
-            messages = pa.record_batch(
+            asked, firsts = np.unique(owner(keys), return_index=True)
+            cuts = np.append(firsts, len(keys))
+            yield pa.record_batch(
                 {
-                    "block": np.full(len(shards), row["block"].as_py()),
-                    "shard": np.array(shards),
+                    "block": np.full(len(asked), row["block"].as_py()),
+                    "shard": asked,
                     "keys": pack_bytes(keys, cuts),
                     **_pack_counts(counts[:, :UNSEEN], cuts),
                 }
             )
-            yield messages.filter(np.diff(cuts) > 0)
 
     requests = stored.mapInArrow(
         ask, "block long, shard long, keys binary, small binary, large binary"
