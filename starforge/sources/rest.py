@@ -260,7 +260,7 @@ def _fetch_lane(
         listing.due = now + endpoint.page_pause
         if is_open:
             # The limit is on the key, not on the listing, so all lanes hold back.
-            listing.due = now + retry_delay(reply.retry_after, now, endpoint.page_pause)
+            listing.due = max(listing.due, now + retry_delay(reply.retry_after, now, 0.0))
             listing.refusals += 1
             limit.hold_all(listing.due)
         page = {"listing_id": listing.listing_id, "url": listing.link or listing.url}
