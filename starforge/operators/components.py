@@ -25,14 +25,18 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     redrawn between leaders. Edges need no particular placement, so a hub overloads no task, and
     a new random order of leaders in each pass shrinks even a long chain by a constant factor.
     """
-    edges = not_null(edges, "source", "target").select("source", "target").distinct()
+    edges = not_null(edges, "source", "target").select("source", "target")
     work = Workspace(edges.sparkSession)
     contractions: list[DataFrame] = []
     while True:
-        elected = _elect_leaders(edges, len(contractions), edges_per_block)
+        edges, n_edges = work.hold_next(edges, F.count("*"))
+        # Fuller blocks merge more, so the tasks become fewer as the graph shrinks.
+        blocks = edges.coalesce(n_edges // edges_per_block + 1)
+        elected = _elect_leaders(blocks, len(contractions), edges_per_block)
         leaders, is_disputed = work.hold_measured(elected, F.bool_or("disputed"))
         contractions.append(leaders)
         if not is_disputed:
+            work.release(edges)
             break
         edges = _replace(_replace(edges, "source", leaders), "target", leaders)
         edges = edges.where(F.col("source") != F.col("target")).distinct()
