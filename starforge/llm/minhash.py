@@ -1,6 +1,6 @@
 """Shingle sets, and their sketches by one-permutation hashing with optimal densification."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,8 @@ from starforge.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+PARITY_WORDS = 16
+
 _BLOCK_BYTES = 1 << 20
 
 
@@ -92,16 +94,24 @@ def with_sketches(texts: DataFrame, sketching: Sketching) -> DataFrame:
 
 
 def with_shingles(texts: DataFrame, sketching: Sketching) -> DataFrame:
-    """Replace ``text`` by the full set of its ``shingles``."""
+    """Replace ``text`` by the full set of its ``shingles``, and their :func:`parity`."""
 
     def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for others, sets in _sets_by_block(batches, sketching.words):
-            yield pa.record_batch(others | {"shingles": _as_lists(sets)})
+            parities = _as_lists([parity(shingles) for shingles in sets])
+            yield pa.record_batch(others | {"shingles": _as_lists(sets), "parity": parities})
+
+    return _map_texts(texts, spell_out, "shingles array<long>, parity array<long>")
+
 
-    return _map_texts(texts, spell_out, "shingles array<long>")
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Let each shingle flip one bit. Two sets differ in at least as many shingles as bits."""
+    n_bits = 64 * PARITY_WORDS
+    flips = np.bincount((shingles % n_bits).astype(np.int64), minlength=n_bits)
+    return np.packbits(flips % 2).view(np.int64)
 
 
-def _map_texts(texts: DataFrame, function, added: str) -> DataFrame:
+def _map_texts(texts: DataFrame, function: Callable, added: str) -> DataFrame:
     schema = f"{texts.drop('text').schema.toNullable().toDDL()}, {added}"
     return texts.withColumn("n_bytes", F.octet_length("text")).mapInArrow(function, schema)
 

@@ -5,11 +5,11 @@ share a bucket, and each is compared with the bucket's hub only, so a bucket of
 pairs. Every link is confirmed on the full sets.
 
 Two members can resemble each other without resembling the hub. Where a bucket is still divided
-afterwards, exact bounds therefore rule out the members that cannot have another link, and each
-remaining outsider becomes the center of a star of its own.
+afterwards, its members are therefore searched exactly: similar sets must share one of their rarest
+shingles (prefix filtering), and only holders outside the shingle's largest component get a star.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.documents import (
@@ -20,14 +20,14 @@ from starforge.llm.documents import (
     with_findings,
 )
 from starforge.llm.expressions import computed_once
-from starforge.llm.minhash import Sketching, with_shingles, with_sketches
+from starforge.llm.minhash import PARITY_WORDS, Sketching, with_shingles, with_sketches
 from starforge.operators.components import connected_components
 from starforge.operators.joins import split_join
 from starforge.storage.scratch import Workspace, materialize, materialize_measured
 
 MIN_PERCENT = 75
 
-_MEMBERS_PER_SALT = 256
+_HOLDERS_PER_SALT = 256
 
 
 def group_near_duplicates(
@@ -81,9 +81,11 @@ def drop_near_duplicates(
 def star_edges(members: DataFrame) -> DataFrame:
     """Add to each member of a bucket its hub as ``other``, and leave out the hubs themselves.
 
-    The hub is the smallest set: what a bucket has in common makes up more of it than of the rest.
+    The hub is the member with the greatest ``centrality``, which is how often it meets others in
+    all its buckets. Among edited copies, that is the one closest to the original.
     """
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("size", "node"))["node"].alias("other"))
+    most_central = F.max(F.struct("centrality", "node"))["node"]
+    hubs = members.groupBy("bucket").agg(most_central.alias("other"))
     return split_join(members, hubs, "bucket").where(F.col("node") != F.col("other"))
 
 
@@ -95,7 +97,7 @@ def _merge_equal_sets(sketches: DataFrame) -> DataFrame:
     """One numbered ``node`` for each distinct set. Sorting makes a rerun task number alike."""
     merged = (
         sketches.where(F.col("n_shingles") > 0)
-        .groupBy("fingerprint", F.col("n_shingles").alias("size"))
+        .groupBy("fingerprint")
         .agg(F.min(_seniority()).alias("first"), F.first("buckets").alias("buckets"))
     )
     ordered = merged.sortWithinPartitions("fingerprint")
@@ -103,9 +105,10 @@ def _merge_equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    return split_join(members, shared, "bucket", "semi")
+    centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
+    return split_join(members, shared, "bucket").select("node", "bucket", centrality)
 
 
 def _link(members: DataFrame, sets: DataFrame, min_percent: int, work: Workspace) -> DataFrame:
@@ -114,19 +117,19 @@ def _link(members: DataFrame, sets: DataFrame, min_percent: int, work: Workspace
     links = work.hold(_confirm(spokes, sets, min_percent))
     components = connected_components(links)
 
-    placed = _in_components(spokes.drop("other"), components)
-    divided = work.hold(_where_components_meet(placed, "bucket"))
-    hopeful, n_hopeful = work.hold_counted(_may_link_further(divided, sets, min_percent))
-    if not n_hopeful:
+    divided = _where_components_meet(_in_components(spokes, components), "bucket")
+    unsettled = split_join(sets, work.hold(divided.select("node", "component").distinct()), "node")
+    prefixes, n_prefixes = work.hold_counted(_rarest_shingles(unsettled, min_percent))
+    if not n_prefixes:
         return components
-    more, n_more = work.hold_counted(
-        _confirm(_outsider_edges(hopeful, min_percent, work), sets, min_percent)
-    )
+    edges = _outsider_edges(prefixes, sets, min_percent, work)
+    more, n_more = work.hold_counted(_confirm(edges, sets, min_percent))
     return connected_components(links.union(more)) if n_more else components
 
 
 def _confirm(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Keep the edges (``node``, ``other``) whose full sets are similar enough."""
+    sets = sets.select("node", "shingles")
     distinct_edges = edges.select("node", "other").distinct()
     pairs = split_join(distinct_edges, sets.toDF("other", "theirs"), "other")
     pairs = computed_once(
@@ -138,7 +141,7 @@ def _confirm(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _is_similar(common: Column, both_sizes: Column, min_percent: int) -> Column:
-    return 100 * common >= min_percent * (both_sizes - common)
+    return (100 + min_percent) * common >= min_percent * both_sizes
 
 
 def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -147,55 +150,65 @@ def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _where_components_meet(rows: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` occurs in more than one component."""
-    keys = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("is_mixed"))
-    return split_join(rows, keys.where("is_mixed"), key, "semi")
+    """Keep the rows whose ``key`` occurs in more than one component, and count its ``holders``."""
+    keys = rows.groupBy(key).agg(
+        F.count("*").alias("holders"), (F.min("component") != F.max("component")).alias("is_mixed")
+    )
+    return split_join(rows, keys.where("is_mixed").drop("is_mixed"), key)
 
 
-def _may_link_further(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Add ``foreign``, the shingles that other components have too, and drop members with too few.
+def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The shingles that could be the rarest which a set shares with a similar one elsewhere.
 
-    No intersection with a set of another component can be larger. Documents that share only a
-    passage or some boilerplate end here, however many of them a bucket holds.
+    ``rest`` counts a set's shingles from that one to its commonest, and so bounds the intersection.
+    Documents that share only a passage or boilerplate end here, however many of them there are.
     """
-    shingles = split_join(sets, members.select("node", "component").distinct(), "node").select(
-        "node", "component", F.explode("shingles").alias("shingle")
+    shingles = sets.select(
+        "node",
+        "component",
+        F.size("shingles").cast("long").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
-    counts = _where_components_meet(shingles, "shingle").groupBy("node").count()
-    counted = split_join(members, counts.toDF("node", "foreign"), "node")
-    return counted.where(100 * F.col("foreign") >= min_percent * F.col("size"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    ranked = _where_components_meet(shingles, "shingle").withColumn(
+        "rest", F.row_number().over(commonest_first).cast("long")
+    )
+    return ranked.where(100 * F.col("rest") >= min_percent * F.col("size")).drop("holders")
 
 
-def _outsider_edges(members: DataFrame, min_percent: int, work: Workspace) -> DataFrame:
-    """Edges from members outside a bucket's largest component to all that the bounds allow."""
-    size, foreign = F.col("size"), F.col("foreign")
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min(size - foreign).alias("own"), F.min(size).alias("smallest")
+def _outsider_edges(
+    prefixes: DataFrame, sets: DataFrame, min_percent: int, work: Workspace
+) -> DataFrame:
+    """Edges from holders outside a shingle's largest component to all that exact bounds allow."""
+    size, rest, center = F.col("size"), F.col("rest"), F.col("center")
+    parts = prefixes.groupBy("shingle", "component").agg(
+        F.count("*").alias("n"), F.min(size).alias("smallest")
     )
-    buckets = parts.groupBy("bucket").agg(
+    shingles = parts.groupBy("shingle").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.min("own").alias("least_own"),
         F.min("smallest").alias("smallest"),
-        F.ceil(F.sum("n") / _MEMBERS_PER_SALT).alias("n_salts"),
+        F.ceil(F.sum("n") / _HOLDERS_PER_SALT).alias("n_salts"),
     )
-    best_partner = F.greatest("smallest", foreign + F.col("least_own"))
-    members = work.hold(
-        split_join(members, buckets, "bucket")
-        .where(_is_similar(foreign, size + best_partner, min_percent))
+    hopeful = (
+        split_join(prefixes, shingles, "shingle")
+        .where(_is_similar(rest, size + F.col("smallest"), min_percent))
         .withColumn("is_outsider", F.col("component") != F.col("largest"))
     )
+    holders = work.hold(split_join(hopeful, sets.select("node", "parity"), "node"))
 
-    centers = members.where("is_outsider").select(
-        "bucket",
-        F.struct("node", "component", size, foreign).alias("center"),
+    centers = holders.where("is_outsider").select(
+        "shingle",
+        F.struct("node", "component", size, rest, "parity").alias("center"),
         F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"),
     )
-    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), "n_salts"))
-    center = F.col("center")
+    salted = holders.withColumn("salt", F.pmod(F.xxhash64("node"), "n_salts"))
+    sizes = size + center["size"]
+    flips = [F.expr(f"bit_count(parity[{i}] ^ center.parity[{i}])") for i in range(PARITY_WORDS)]
+    most_common = F.least(rest, center["rest"], F.shiftright(sizes - sum(flips), 1))
     return (
-        split_join(salted, centers, ["bucket", "salt"])
+        split_join(salted, centers, ["shingle", "salt"])
         .where(center["component"] != F.col("component"))
         .where(~F.col("is_outsider") | (center["node"] < F.col("node")))
-        .where(_is_similar(F.least(foreign, center["foreign"]), size + center["size"], min_percent))
+        .where(_is_similar(most_common, sizes, min_percent))
         .select("node", center["node"].alias("other"))
     )

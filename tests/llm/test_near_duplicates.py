@@ -3,9 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from starforge.llm import jobs, near_duplicates
+from starforge.llm.minhash import parity
 from starforge.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, star_edges
 from starforge.storage.scratch import Workspace
 from tests.llm.corpus import (
@@ -18,7 +20,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows, frame, supplied_tables
 
-MEMBERS = "node long, size long, bucket long"
+MEMBERS = "node long, centrality long, bucket long"
 
 
 def shingles_of(text):
@@ -67,14 +69,15 @@ def test_chains_crowds_and_pairs_at_the_threshold(spark):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_no_link_is_lost_in_a_bucket_whose_hub_resembles_nobody(spark, monkeypatch, seed):
-    monkeypatch.setattr(near_duplicates, "_MEMBERS_PER_SALT", 7)
+    monkeypatch.setattr(near_duplicates, "_HOLDERS_PER_SALT", 7)
     chance = random.Random(seed)
     sets = [{-1}] + [
         {*chance.sample(range(16), chance.randint(6, 11)), *range(100 * n, 100 * n + n % 3)}
         for n in range(1, 90)
     ]
-    members = frame(spark, MEMBERS, [(node, len(each), 0) for node, each in enumerate(sets)])
-    table = frame(spark, "node long, shingles array<long>", enumerate(map(list, sets)))
+    members = frame(spark, MEMBERS, [(node, -node, 0) for node in range(len(sets))])
+    rows = [(node, list(s), parity(np.array(list(s))).tolist()) for node, s in enumerate(sets)]
+    table = frame(spark, "node long, shingles array<long>, parity array<long>", rows)
     with Workspace(spark) as work:
         found = dict(near_duplicates._link(members, table, 75, work).collect())
     labels = [found.get(node, node) for node in range(len(sets))]
@@ -83,7 +86,7 @@ def test_no_link_is_lost_in_a_bucket_whose_hub_resembles_nobody(spark, monkeypat
 
 
 def test_a_bucket_gives_one_edge_for_each_member_but_its_hub(spark):
-    members = frame(spark, MEMBERS, [(node, 500 - node, 7) for node in range(400)])
+    members = frame(spark, MEMBERS, [(node, node, 7) for node in range(400)])
     assert_rows(star_edges(members).select("node", "other"), [(n, 399) for n in range(399)])
 
 
