@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.arrays import blocks, unpack_bytes
+from starforge.llm.expressions import bind
 from starforge.llm.tier_packer import Piece, deal_steps, pack_tiers
 from starforge.llm.tokenizing import TOKEN_TYPE, tokenize
 from starforge.session import send_with_tasks
@@ -26,7 +27,7 @@ send_with_tasks(__name__)
 POOL_TEXT_BYTES = 2 << 20
 
 _ID_BYTES = TOKEN_TYPE.itemsize
-# Only rows that repeat both id and text can crowd a pool. Such a pool is packed in parts.
+# Only a row that recurs in very many tasks can crowd a pool. Such a pool is packed in parts.
 _LARGEST_POOL_BYTES = 32 << 20
 _PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
@@ -60,7 +61,7 @@ def pack_documents(
     A piece is the ``length`` tokens from ``start`` of a document with ``doc_tokens`` in all, and
     holds them in ``ids`` as little-endian uint32. It lies at ``offset`` in ``sequence_id``, which
     has room for ``tier`` tokens and is trained in ``step_id`` on ``device``. These ids are unique
-    but not consecutive, and do not depend on how ``docs`` is partitioned.
+    but not consecutive. Unless whole rows repeat, they do not depend on the partitioning.
 
     Every row is packed, whether or not its id is null or repeats. A null or empty text is the one
     token ``end_id``. Other columns are ignored, and no rows give no pieces.
@@ -68,7 +69,8 @@ def pack_documents(
     (text_bytes,) = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()
     n_pools = math.ceil((text_bytes or 1) / pool_text_bytes)
     pieces = route_pieces(tokenize(docs, tokenizer_path, end_id), layout.tiers)
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), n_pools))
+    pool = F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), n_pools)
+    pooled = pieces.withColumn("pool", pool).drop("copy")
 
     def pack_pool(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -83,15 +85,22 @@ def pack_documents(
 def route_pieces(tokenized: DataFrame, tiers: tuple[int, ...]) -> DataFrame:
     """Cut ``ids`` to the longest tier, and give each piece the smallest ``tier`` that holds it."""
     longest = max(tiers)
-    n_tokens = (F.length("ids") / _ID_BYTES).cast("int")
 
-    def piece(start: Column) -> Column:
-        ids = F.substring("ids", start * _ID_BYTES + 1, longest * _ID_BYTES)
-        return F.struct(start.alias("start"), n_tokens.alias("doc_tokens"), ids.alias("ids"))
-
-    starts = F.sequence(F.lit(0), n_tokens - 1, F.lit(longest))
-    pieces = tokenized.select("doc_id", F.inline(F.transform(starts, piece)))
-    tier = F.coalesce(*[F.when(n_tokens <= size, size) for size in sorted(tiers)])
+    def n_tokens(ids: Column) -> Column:
+        return (F.length(ids) / _ID_BYTES).cast("int")
+
+    def cut(ids: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), n_tokens(ids) - 1, F.lit(longest)),
+            lambda start: F.struct(
+                start.alias("start"),
+                n_tokens(ids).alias("doc_tokens"),
+                F.substring(ids, start * _ID_BYTES + 1, longest * _ID_BYTES).alias("ids"),
+            ),
+        )
+
+    pieces = tokenized.select("doc_id", "copy", F.inline(bind(F.col("ids"), cut)))
+    tier = F.coalesce(*[F.when(n_tokens(F.col("ids")) <= size, size) for size in sorted(tiers)])
     return pieces.withColumns({"tier": tier, "n_bytes": F.length("ids")})
 
 

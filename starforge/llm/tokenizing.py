@@ -1,7 +1,9 @@
 """Turn texts into token ids with a public tokenizer file."""
 
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from starforge.llm.arrays import blocks, offsets_of, pack_bytes, unpack_bytes
-from starforge.llm.documents import identified
+from starforge.llm.documents import DOCUMENT, identified
 from starforge.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -34,21 +36,27 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Return ``doc_id`` and ``ids``: each text's tokens and ``end_id``, as little-endian uint32.
 
     Every executor must be able to open ``tokenizer_path``. A null text counts as empty, every row
-    gives one row, and other columns are ignored.
+    gives one row, and other columns are ignored. Rows of one task that repeat both id and text are
+    told apart by ``copy``. Bytes that are no UTF-8 are read as the replacement character.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core, which the tokenizer's own thread pool would exceed.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(Tokenizer.from_file(tokenizer_path))
+        counters = defaultdict(count)
         for block in blocks(batches, _BLOCK_BYTES):
+            documents = zip(*[block[name].to_pylist() for name in DOCUMENT])
+            copies = [next(counters[document]) for document in documents]
             ids, offsets = encoder.encode(block["text"])
             with_ends = np.insert(ids, offsets[1:], end_id)
             ended = pack_bytes(with_ends, offsets + np.arange(len(offsets)))
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ended})
+            yield pa.record_batch({"doc_id": block["doc_id"], "copy": copies, "ids": ended})
 
-    texts = identified(docs).select("doc_id", "text", F.octet_length("text").alias("n_bytes"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    texts = identified(docs).withColumns(
+        {"text": F.make_valid_utf8("text"), "n_bytes": F.octet_length("text")}
+    )
+    return texts.mapInArrow(encode, "doc_id long, copy long, ids binary")
 
 
 class Encoder:

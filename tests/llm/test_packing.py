@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starforge.llm.packing import assemble_sequences, pack_documents
@@ -73,13 +74,11 @@ def test_devices_of_a_step_get_similar_work():
         assert len(loads) == 4 and max(loads.values()) - min(loads.values()) <= 24
 
 
-def test_pieces_round_trip_and_do_not_depend_on_partitioning(spark):
+def test_pieces_round_trip(spark):
     rows = supplied_rows("documents", "doc_id", "text")[:300]
     rows += [*odd_rows(), (999, prose(1, 30_000))]
     docs, path = with_clashing_columns(documents(spark, rows)), tokenizer_file(BYTE_LEVEL)
     packed = pack_documents(docs, path, 0, pool_text_bytes=300_000)
-    repacked = pack_documents(docs.repartition(3), path, 0, pool_text_bytes=300_000)
-    assert rows_of(packed) == rows_of(repacked)
 
     tokenizer, expected, found = Tokenizer.from_file(path), Counter(), Counter()
     for doc_id, text in rows:
@@ -101,5 +100,23 @@ def test_pieces_round_trip_and_do_not_depend_on_partitioning(spark):
     assert sum(sum(row.lengths) < row.tier for row in assembled) <= 4
 
 
+def test_the_layout_does_not_depend_on_partitioning(spark):
+    docs = documents(spark, supplied_rows("documents", "doc_id", "text")[:300])
+    one, other = (
+        rows_of(pack_documents(rows, tokenizer_file(BYTE_LEVEL), 0, pool_text_bytes=300_000))
+        for rows in (docs, docs.repartition(3))
+    )
+    assert one == other
+
+
+def test_copies_of_one_row_are_spread_over_the_pools(spark):
+    # Deliberately broken UTF-8, made up for the test.
+    text = F.lit(b"a \xff b\xff c").cast("string")
+    docs = spark.range(0, 400, 1, 1).select(F.lit(7).alias("doc_id"), text.alias("text"))
+    pieces = pack_documents(docs, tokenizer_file(BYTE_LEVEL), 0, pool_text_bytes=900)
+    pools = pieces.where("start = 0").groupBy(F.col("sequence_id") % 4).count().collect()
+    assert len(pools) == 4 and all(70 < size < 130 for _, size in pools)
+
+
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(BYTE_LEVEL), 0).isEmpty()
