@@ -4,8 +4,8 @@ import pytest
 
 from starforge.llm import __main__ as command_line
 from starforge.llm import jobs, sql
-from tests.llm.corpus import PYTHON_OPERATORS
-from tests.support import assert_matches_sql, physical_plan, supplied_tables
+from tests.llm.corpus import PYTHON_OPERATORS, documents
+from tests.support import assert_matches_sql, assert_rows, physical_plan, supplied_tables
 
 
 @pytest.mark.parametrize(
@@ -32,5 +32,7 @@ def test_scans_of_single_documents_need_no_python_and_no_shuffle(spark, job):
 def test_the_command_line_writes_the_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     out = str(tmp_path / "spans")
-    command_line.main(["secret_spans", "--data", supplied_tables("sf0.001"), "--out", out])
-    assert not spark.read.parquet(out).where("n_assign > 0").isEmpty()
+    # The password is made up for the test.
+    documents(spark, [(1, "passwd=hunter2")]).write.parquet(str(tmp_path / "documents.parquet"))
+    command_line.main(["secret_spans", "--data", str(tmp_path), "--out", out])
+    assert_rows(spark.read.parquet(out).select("doc_id", "spans"), [(1, "assign:7:14")])
