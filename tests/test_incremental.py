@@ -36,7 +36,7 @@ def test_a_merge_writes_only_new_and_newer_figures(spark, tmp_path, records):
     actions = ["updated", "kept", "kept", "kept", "inserted"]
     merged = table.merge(served).select("set_num", "name", "action")
     assert_rows(merged, zip(expected, expected.values(), actions, strict=True))
-    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 2
+    assert spark.read.parquet(str(max(tmp_path.glob("*.changes")))).count() == 2
 
     again = table.merge(served).select("set_num", "name", "action")
     assert_rows(again, [(*figure, "kept") for figure in expected.items()])
@@ -53,7 +53,7 @@ def test_a_patch_rewrites_only_the_affected_lines(spark, tmp_path, records):
     actions = ["updated", "updated", "filled", "kept", "kept", "kept"]
     patched = facts.patch(served).select("inventory_id", "set_url", "action")
     assert_rows(patched, [(*line, action) for line, action in zip(expected, actions, strict=True)])
-    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 3
+    assert spark.read.parquet(str(max(tmp_path.glob("*.changes")))).count() == 3
 
     again = facts.patch(served).select("inventory_id", "set_url", "action")
     assert_rows(again, [(*line, "kept") for line in expected])
