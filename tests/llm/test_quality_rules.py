@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("without_python")
 
@@ -60,7 +60,7 @@ def test_each_kind_of_junk_is_rejected_by_its_rule(spark):
         "bullets": "\n".join(f"- {line}" for line in lines),
         "teasers": "...\n".join(lines),
     }
-    docs = spark.createDataFrame(list(texts.items()), "kind string, text string")
+    docs = frame(spark, "kind string, text string", texts.items())
     assert_rows(judge_quality(docs).select("kind", "rejected_by"), zip(texts, texts))
 
 
