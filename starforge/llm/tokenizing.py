@@ -3,10 +3,11 @@
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import batched, count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -19,7 +20,7 @@ send_with_tasks(__name__)
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 128
 
@@ -35,15 +36,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Return ``doc_id`` and ``ids``: each text's tokens and ``end_id``, as little-endian uint32.
 
-    Every executor must be able to open ``tokenizer_path``. A null text counts as empty, every row
-    gives one row, and other columns are ignored. Rows of one task that repeat both id and text are
-    told apart by ``copy``. Bytes that are no UTF-8 are read as the replacement character.
+    A null text counts as empty, every row gives one row, and other columns are ignored. Rows of one
+    task that repeat both id and text are told apart by ``copy``. Bytes that are no UTF-8 are read
+    as the replacement character.
     """
+    # A tokenizer has a fixed size. Workers keep a broadcast one; loading it per task leaks memory.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core, which the tokenizer's own thread pool would exceed.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(Tokenizer.from_file(tokenizer_path))
+        encoder = Encoder(tokenizer.value)
         counters = defaultdict(count)
         for block in blocks(batches, _BLOCK_BYTES):
             documents = zip(*[block[name].to_pylist() for name in DOCUMENT])
@@ -52,6 +55,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             with_ends = np.insert(ids, offsets[1:], end_id)
             ended = pack_bytes(with_ends, offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": block["doc_id"], "copy": copies, "ids": ended})
+            # Arrow's allocator would otherwise keep every outgrown copy of the word table.
+            pa.default_memory_pool().release_unused()
 
     texts = identified(docs).withColumns(
         {"text": F.make_valid_utf8("text"), "n_bytes": F.octet_length("text")}
@@ -67,7 +72,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._by_word = _splits_at_spaces(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.binary())
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
 
@@ -79,31 +84,32 @@ class Encoder:
         data, borders = unpack_bytes(texts)
         cuts = _word_cuts(data, borders)
         words = pack_bytes(data, cuts).dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_pylist()), pa.binary())
+        encoded = self._recall(words.dictionary)
         id_bytes, offsets = unpack_bytes(encoded.take(words.indices))
         text_offsets = offsets[np.searchsorted(cuts, borders)] // TOKEN_TYPE.itemsize
         return id_bytes.view(TOKEN_TYPE), text_offsets
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        joinable = []
-        for word in (word for word in words if word not in known):
-            # Words that begin at a safe cut can be encoded in one call and told apart after it.
-            if b" !" <= word < b" \x7f":
-                joinable.append(word)
-            else:
-                known[word] = self._ids(word).tobytes()
-        for start in range(0, len(joinable), _WORDS_PER_CALL):
-            self._learn(joinable[start : start + _WORDS_PER_CALL])
-        return [known[word] for word in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        ids = self._ids(b"".join(words))
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([*map(len, words)]))
-        packed, cuts = ids.tobytes(), (cuts * TOKEN_TYPE.itemsize).tolist()
-        self._known.update(zip(words, [packed[a:b] for a, b in zip(cuts, cuts[1:])]))
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Two arrays remember them in a quarter of a dict's memory."""
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self._word_ids, self._learn(new.to_pylist())])
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(places)
+
+    def _learn(self, words: list[bytes]) -> pa.Array:
+        """Words that begin at a safe cut are encoded many in one call, and told apart after it."""
+        joinable, packed = [word for word in words if b" !" <= word < b" \x7f"], {}
+        for some in batched(joinable, _WORDS_PER_CALL):
+            ids = self._ids(b"".join(some))
+            cuts = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of([*map(len, some)]))
+            data, edges = ids.tobytes(), pairwise((cuts * TOKEN_TYPE.itemsize).tolist())
+            packed.update(zip(some, [data[start:end] for start, end in edges]))
+        return pa.array([packed.get(w) or self._ids(w).tobytes() for w in words], pa.binary())
 
     def _ids(self, text: bytes) -> np.ndarray:
         texts = [text.decode(errors="replace")]
