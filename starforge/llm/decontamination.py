@@ -5,7 +5,8 @@ that line up at the same distance form one alignment, whose slots must be filled
 value that the item repeats has to be replaced by the same value throughout.
 
 The pass over the whole corpus makes nothing but hashes. Slot values are fetched afterwards, for
-the windows that hit.
+the windows that hit. These make up a document's excerpt, and equal excerpts are aligned only once,
+so a passage that many items and many documents share does not pair each with each.
 """
 
 from dataclasses import dataclass
@@ -63,23 +64,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     either side count once, and other columns are ignored.
     """
     with Workspace(docs.sparkSession) as work:
-        windows = work.hold(_item_windows(benchmark, matching))
-        hits = _hits(identified(docs), windows, work)
-        pairs = split_join(hits, windows.drop("generic"), ["shape", "required_values"])
-        return materialize(_leaks(_alignments(pairs), matching))
+        holders, leaks = _search(docs, benchmark, matching, work)
+        return materialize(split_join(holders, leaks, "excerpt").drop("excerpt"))
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Return for every row ``doc_id``, ``contaminated``, and the item of which it holds most."""
-    evidence = F.struct("item_id", "matched_tokens", "coverage", "verbatim")
-    strength = F.struct("matched_tokens", "coverage", "verbatim", "item_id")
-    findings = (
-        find_leaks(docs, benchmark, matching)
-        .groupBy(*DOCUMENT)
-        .agg(F.count("*").alias("n_items"), F.max_by(evidence, strength).alias("best"))
-    )
+    findings = _strongest_leaks(docs, benchmark, matching)
     return join_documents(identified(docs), findings, how="left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -95,9 +88,33 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Keep the rows in which :func:`find_leaks` finds nothing, with the columns they had."""
-    leaks = find_leaks(docs, benchmark, matching).groupBy(*DOCUMENT).count()
-    leaking = broadcast_if_few(*materialize_measured(leaks, F.count("*")))
-    return with_findings(docs, leaking).where(F.col("count").isNull()).select("row.*")
+    findings = _strongest_leaks(docs, benchmark, matching)
+    return with_findings(docs, findings).where(F.col("n_items").isNull()).select("row.*")
+
+
+def _strongest_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each leaking document's ``n_items`` and ``best`` leak, summed up once for each excerpt."""
+    evidence = F.struct("item_id", "matched_tokens", "coverage", "verbatim")
+    strength = F.struct("matched_tokens", "coverage", "verbatim", "item_id")
+    with Workspace(docs.sparkSession) as work:
+        holders, leaks = _search(docs, benchmark, matching, work)
+        summaries = leaks.groupBy("excerpt").agg(
+            F.count("*").alias("n_items"), F.max_by(evidence, strength).alias("best")
+        )
+        findings = split_join(holders, summaries, "excerpt").drop("excerpt")
+        return broadcast_if_few(*materialize_measured(findings, F.count("*")))
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The ``excerpt`` of each document that has one, and the items that each excerpt holds."""
+    windows = work.hold(_item_windows(benchmark, matching))
+    excerpts = work.hold(_excerpts(identified(docs), windows, work))
+    hits = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("hits"))
+    hits = hits.withColumn("required_values", _required_values(F.col("values")))
+    pairs = split_join(hits, windows.drop("generic"), ["shape", "required_values"])
+    return excerpts.select(*DOCUMENT, "excerpt").distinct(), _leaks(_alignments(pairs), matching)
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -137,8 +154,11 @@ def _required_values(values: Column) -> Column:
     return F.when(F.col("generic"), F.xxhash64(values)).otherwise(0)
 
 
-def _hits(docs: DataFrame, windows: DataFrame, work: Workspace) -> DataFrame:
-    """The windows of documents whose template some item has, with the tokens they hold."""
+def _excerpts(docs: DataFrame, windows: DataFrame, work: Workspace) -> DataFrame:
+    """Each document's ``hits``: the windows whose template some item has, with their tokens.
+
+    Starts count from the first hit, so ``excerpt``, their hash, is the same wherever they stand.
+    """
     shapes, n_shapes = work.hold_counted(
         windows.select("shape", "generic", F.size("slots").alias("width")).distinct()
     )
@@ -154,31 +174,33 @@ def _hits(docs: DataFrame, windows: DataFrame, work: Workspace) -> DataFrame:
     suspects, n_hits = work.hold_measured(
         split_join(probes, broadcast_if_few(shapes, n_shapes), "shape")
         .groupBy(*DOCUMENT)
-        .agg(F.collect_set(hit).alias("hits")),
+        .agg(F.sort_array(F.collect_set(hit)).alias("hits"), F.min("start").alias("first")),
         F.zeroifnull(F.sum(F.size("hits"))),
     )
 
     def with_values(tokens: Column) -> Column:
-        return F.transform(
-            "hits",
-            lambda h: h.withField("values", folded(window_at(tokens, h["start"], h["width"]))),
-        )
+        def fill(window: Column) -> Column:
+            start = window["start"]
+            values = folded(window_at(tokens, start, window["width"]))
+            return window.withField("values", values).withField("start", start - F.col("first"))
 
-    filled = join_documents(docs, broadcast_if_few(suspects, n_hits)).select(
-        *DOCUMENT, F.inline(bind(tokens_of(F.col("text")), with_values))
-    )
-    return filled.withColumn("required_values", _required_values(F.col("values")))
+        return F.transform("hits", fill)
+
+    texts = join_documents(docs, broadcast_if_few(suspects, n_hits))
+    filled = computed_once(texts, filled=bind(tokens_of(F.col("text")), with_values))
+    hits = F.col("filled")
+    return filled.select(*DOCUMENT, hits.alias("hits"), F.xxhash64(hits).alias("excerpt"))
 
 
 def _alignments(pairs: DataFrame) -> DataFrame:
-    """Gather the windows that put an item at one place of a document: at most the item's own."""
+    """Gather the windows that put an item at one place of an excerpt: at most the item's own."""
     positions = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
     bindings = F.filter(
         F.arrays_zip("slots", "item_values", "values"),
         lambda binding: binding["slots"].isin(*PLACEHOLDERS),
     )
     place = (F.col("start") - F.col("item_start")).alias("place")
-    return pairs.groupBy(*DOCUMENT, *_ITEM, place).agg(
+    return pairs.groupBy("excerpt", *_ITEM, place).agg(
         _union(positions).alias("matched"),
         _union(F.when(F.col("values") == F.col("item_values"), positions)).alias("unchanged"),
         _union(bindings).alias("bindings"),
@@ -204,13 +226,13 @@ def _consistency(bindings: Column) -> Column:
 def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
     is_consistent = _consistency(F.col("bindings")) >= matching.consistency
     counted = F.when(is_consistent, F.col("matched")).otherwise(F.col("unchanged"))
-    totals = alignments.groupBy(*DOCUMENT, *_ITEM).agg(
+    totals = alignments.groupBy("excerpt", *_ITEM).agg(
         F.size(_union(counted)).cast("long").alias("matched_tokens"),
         F.size(_union(F.col("unchanged"))).alias("unchanged_tokens"),
     )
     matched = F.col("matched_tokens")
     return totals.select(
-        *DOCUMENT,
+        "excerpt",
         "item_id",
         matched,
         (matched / F.col("item_tokens")).alias("coverage"),

@@ -7,9 +7,9 @@ import re
 
 import pytest
 
+from starforge.llm import decontamination, jobs
 from starforge.llm import documents as document_tools
-from starforge.llm import jobs
-from starforge.llm.decontamination import flag_contaminated
+from starforge.llm.decontamination import find_leaks, flag_contaminated
 from tests.llm.corpus import documents, odd_rows, prose, supplied_rows, with_clashing_columns
 from tests.support import assert_rows, frame, supplied_tables
 
@@ -73,6 +73,30 @@ def test_the_supplied_leaks_are_those_that_a_plain_search_finds(spark):
     assert_rows(flags.select("doc_id", "contaminated"), expected)
 
 
+def test_every_item_that_a_document_holds_is_listed(spark):
+    both = f"{ORIGINAL} {prose(1, 9)} {ITEMS[2][1]}"
+    rows = [(1, both), (1, both), (2, f"{prose(2, 9)} {both}"), (3, ORIGINAL), (4, prose(4, 40))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark))
+    assert_rows(leaks.select("doc_id", "item_id"), [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)])
+
+
+def test_a_passage_of_many_items_and_many_documents_is_aligned_once(spark, monkeypatch):
+    passage, n_windows, n_items, n_docs = prose(0, 20), 13, 200, 1_000
+    items = [(number, f"{passage} {prose(1 + number, 20)}") for number in range(n_items)]
+    rows = [(number, f"{prose(500 + number, number % 50)} {passage}") for number in range(n_docs)]
+    align, aligned = decontamination._alignments, []
+
+    def count_and_align(pairs):
+        aligned.append(pairs.count())
+        return align(pairs)
+
+    monkeypatch.setattr(decontamination, "_alignments", count_and_align)
+    flags = flag_contaminated(documents(spark, rows), benchmark(spark, items))
+    expected = [(number, n_items, 20) for number in range(n_docs)]
+    assert_rows(flags.select("doc_id", "n_items", "matched_tokens"), expected)
+    assert aligned == [n_items * n_windows]
+
+
 def test_no_documents_or_no_items(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark)).isEmpty()
     flags = flag_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark, []))
