@@ -49,7 +49,8 @@ def stage_figures(responses: DataFrame, raw_root: str) -> StagedFigures:
     A listing that breaks off keeps the records taken so far; how each one ended is written to
     ``reports/api_listings``. If there is no record at all, an earlier copy stays.
     """
-    requests = materialize(ResponseLog(responses).walk())
+    log = ResponseLog(responses)
+    requests = materialize(log.walk())
 
     report_path = join_path(raw_root, LISTING_REPORT)
     endings = listing_endings(requests).withColumn("complete", F.col("outcome") == COMPLETE)
@@ -57,7 +58,7 @@ def stage_figures(responses: DataFrame, raw_root: str) -> StagedFigures:
     if incomplete:
         logger.warning("%d listings are incomplete; see %s", incomplete, report_path)
 
-    records = flatten_records(requests, "listing_id", "page")
+    records = flatten_records(log.with_records(requests), "listing_id", "page")
     dataset = join_path(raw_root, MANIFEST["minifigs"])
     written = write_csv(records.select(*FIGURE_RECORD.names), dataset, skip_empty=True)
     if not written:
@@ -105,7 +106,7 @@ class ResumableExtract:
             if not open_listings:
                 return False
             requests = log.walk(starts, earlier=self._requests.read())
-        return self._requests.commit(requests.withColumn("run", F.lit(run)), run)
+        return self._requests.commit(log.with_records(requests).withColumn("run", F.lit(run)), run)
 
     def run_with_retries(self, responses: DataFrame, max_runs: int = MAX_RUNS) -> DataFrame:
         """Run until every listing has ended or ``max_runs`` are used, and return the records.

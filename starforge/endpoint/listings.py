@@ -57,9 +57,9 @@ class ResponseLog:
         """One row per URL requested, each answered by its first response that is not a 429.
 
         A row has ``listing_id``, ``url``, ``page`` and ``outcome``, and the response's
-        ``response_id``, ``fetched_at``, ``declared`` count and array of ``records``. To go on
-        from the ``earlier`` rows of other walks, pass those and the ``starts`` to resume at:
-        their responses are used up, and the pages they read are not read again.
+        ``response_id``, ``fetched_at`` and ``declared`` count. To go on from the ``earlier`` rows
+        of other walks, pass those and the ``starts`` to resume at: their responses are used up,
+        and the pages they read are not read again.
         """
         answers = self._answers.drop("records")
         if earlier is not None:
@@ -73,8 +73,12 @@ class ResponseLog:
         starts = self.starts if starts is None else starts
         steps = follow_chains(rename(answers, _TO_CHAIN), rename(starts, _TO_CHAIN), "response_id")
         requests = rename(steps, _FROM_CHAIN).drop("next").fillna({"outcome": NO_RESPONSE})
+        return requests.where(F.col("outcome") != LOOP)
+
+    def with_records(self, requests: DataFrame) -> DataFrame:
+        """Add to the rows of a walk the array of ``records`` that each one's response brought."""
         records = self._answers.select("response_id", "records")
-        return split_join(requests.where(F.col("outcome") != LOOP), records, "response_id", "left")
+        return split_join(requests, records, "response_id", "left")
 
 
 def listing_endings(requests: DataFrame) -> DataFrame:
@@ -86,10 +90,11 @@ def listing_endings(requests: DataFrame) -> DataFrame:
 
 def audit_listings(responses: DataFrame) -> DataFrame:
     """Tell how each listing's first extraction ended and how many records it is ``missing``."""
-    requests = materialize(ResponseLog(responses).walk())
+    log = ResponseLog(responses)
+    requests = materialize(log.walk())
     first_pages = requests.where(F.col("page") == 1).select("listing_id", "declared")
     harvest = (
-        flatten_records(requests, "listing_id")
+        flatten_records(log.with_records(requests), "listing_id")
         .groupBy("listing_id")
         .agg(F.count("*").alias("records"), F.count_distinct("set_num").alias("figures"))
     )
