@@ -28,9 +28,10 @@ from starforge.llm.templates import (
     PLACEHOLDERS,
     folded,
     template_of,
+    token_hashes,
     tokens_of,
     window_at,
-    window_hashes,
+    window_hash,
 )
 from starforge.operators.joins import split_join
 from starforge.storage.scratch import Workspace, materialize, materialize_measured
@@ -142,10 +143,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("item_tokens") - F.col("width"))
     windows = items.select(*_ITEM, F.inline(F.transform(starts, window))).distinct()
     n_slots = F.size(F.filter("slots", lambda slot: slot.isin(*PLACEHOLDERS)))
-    # An array hashes like its elements in turn, as they do in window_hashes.
-    windows = windows.withColumns(
-        {"shape": F.xxhash64("slots"), "generic": 2 * n_slots > F.size("slots")}
-    )
+    shape = F.xxhash64(token_hashes(F.col("slots")))
+    windows = windows.withColumns({"shape": shape, "generic": 2 * n_slots > F.size("slots")})
     return windows.withColumn("required_values", _required_values(F.col("item_values")))
 
 
@@ -163,16 +162,9 @@ def _excerpts(docs: DataFrame, windows: DataFrame, work: Workspace) -> DataFrame
         windows.select("shape", "generic", F.size("slots").alias("width")).distinct()
     )
     widths = sorted(row.width for row in shapes.select("width").distinct().collect()) or [1]
-    hashes = bind(
-        bind(tokens_of(F.col("text")), template_of),
-        lambda template: F.array(*[window_hashes(template, width) for width in widths]),
-    )
-    probes = docs.select(*DOCUMENT, F.explode(hashes).alias("hashes")).select(
-        *DOCUMENT, F.posexplode("hashes").alias("start", "shape")
-    )
     hit = F.struct("start", "width", "shape", "generic")
     suspects, n_hits = work.hold_measured(
-        split_join(probes, broadcast_if_few(shapes, n_shapes), "shape")
+        split_join(_probes(docs, widths), broadcast_if_few(shapes, n_shapes), "shape")
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_set(hit)).alias("hits"), F.min("start").alias("first")),
         F.zeroifnull(F.sum(F.size("hits"))),
@@ -192,6 +184,18 @@ def _excerpts(docs: DataFrame, windows: DataFrame, work: Workspace) -> DataFrame
     return filled.select(*DOCUMENT, hits.alias("hits"), F.xxhash64(hits).alias("excerpt"))
 
 
+def _probes(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``start`` and ``shape`` of every window of the documents, in each of the widths.
+
+    Windows are hashed after the explode: there Spark generates code that reads the array in place,
+    whereas it would interpret a lambda and box every number.
+    """
+    hashed = computed_once(docs, hashes=token_hashes(bind(tokens_of(F.col("text")), template_of)))
+    starts = hashed.select(*DOCUMENT, "hashes", F.posexplode("hashes").alias("start", "token"))
+    shapes = F.array(*[window_hash(F.col("hashes"), F.col("start"), width) for width in widths])
+    return starts.select(*DOCUMENT, "start", F.explode(shapes).alias("shape"))
+
+
 def _alignments(pairs: DataFrame) -> DataFrame:
     """Gather the windows that put an item at one place of an excerpt: at most the item's own."""
     positions = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starforge.llm.expressions import indexes, matches
+from starforge.llm.expressions import matches
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 
@@ -47,26 +47,33 @@ def template_of(tokens: Column) -> Column:
     """Fold the tokens' case and put placeholders in. A name is any other capitalized word."""
 
     def canonical(token: Column, upper: Column) -> Column:
-        initial = F.ascii(token)
-        is_capitalized = (initial == F.ascii(upper)) & (token != upper)
+        keeps_initial = ~_begins_within(token, "a", "z") & (F.ascii(token) == F.ascii(upper))
+        quantity = F.when(upper.isin(UNITS), UNIT).otherwise(NUMBER)
         return (
-            F.when((initial <= ord("9")) | upper.isin(NUMBER_WORDS), NUMBER)
-            .when(upper.isin(UNITS), UNIT)
-            .when(is_capitalized & ~upper.isin(OPENING_WORDS), NAME)
+            F.when(_begins_within(token, "0", "9"), NUMBER)
+            .when(upper.isin(NUMBER_WORDS + UNITS), quantity)
+            .when(keeps_initial & (token != upper) & ~upper.isin(OPENING_WORDS), NAME)
             .otherwise(upper)
         )
 
     return F.zip_with(tokens, folded(tokens), canonical)
 
 
-def window_hashes(template: Column, width: int) -> Column:
-    """A hash of every window of ``width`` tokens, in the order of their starts."""
-    return F.transform(
-        indexes(F.size(template) - width + 1),
-        lambda start: F.xxhash64(*[template[start + step] for step in range(width)]),
-    )
+def token_hashes(template: Column) -> Column:
+    """A hash of each token, so that its letters are read once and not once for each window."""
+    return F.transform(template, lambda token: F.xxhash64(token))
+
+
+def window_hash(hashes: Column, start: Column, width: int) -> Column:
+    """Hash ``width`` tokens from ``start`` on, or as many as are left, like an array of them."""
+    return F.xxhash64(*[F.get(hashes, start + step) for step in range(width)])
 
 
 def window_at(tokens: Column, start: Column, width: Column) -> Column:
     """The tokens of one window. Within a lambda, ``slice`` would copy the whole array first."""
     return F.transform(F.sequence(start, start + width - 1), lambda i: tokens[i])
+
+
+def _begins_within(token: Column, first: str, last: str) -> Column:
+    """Test the first character by comparing bytes, which unlike decoding it allocates nothing."""
+    return (token >= first) & (token < chr(ord(last) + 1))

@@ -6,10 +6,12 @@ The questions are made up for the test.
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.llm import decontamination, jobs
 from starforge.llm import documents as document_tools
 from starforge.llm.decontamination import find_leaks, flag_contaminated
+from starforge.llm.templates import NAME, NUMBER, UNIT, template_of, tokens_of
 from tests.llm.corpus import documents, odd_rows, prose, supplied_rows, with_clashing_columns
 from tests.support import assert_rows, frame, supplied_tables
 
@@ -97,6 +99,27 @@ def test_a_passage_of_many_items_and_many_documents_is_aligned_once(spark, monke
     assert aligned == [n_items * n_windows]
 
 
+def test_numbers_names_and_units_become_placeholders(spark):
+    text = "When Zoë and Émile ran 0.5 km, 9 MILES or Ten hours: a zebra, NASA, über 漢字"
+    expected = ["WHEN", NAME, "AND", NAME, "RAN", NUMBER, UNIT, NUMBER, UNIT, "OR", NUMBER, UNIT]
+    expected += ["A", "ZEBRA", "NASA", "ÜBER", "漢字"]
+    templates = documents(spark, [(1, text)]).select(template_of(tokens_of(F.col("text"))))
+    assert templates.first()[0] == expected
+
+
+def test_items_are_found_at_the_very_end_of_a_text_however_long(spark):
+    short_item, filler = ITEMS[3][1], f"{prose(1, 1_000)} " * 500
+    rows = [
+        (1, filler + ORIGINAL),
+        (2, f"{prose(2, 9)} {short_item}"),
+        (3, f"{short_item} {prose(3, 9)}"),
+        (4, f"{prose(4, 9)} {short_item.rpartition(' ')[0]}"),
+    ]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark))
+    expected = [(1, 1, 1.0), (2, None, 1.0), (3, None, 1.0)]
+    assert_rows(leaks.select("doc_id", "item_id", "coverage"), expected)
+
+
 def test_no_documents_or_no_items(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark)).isEmpty()
     flags = flag_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark, []))
