@@ -8,6 +8,9 @@ not depend on how the rows are partitioned.
 of ``key`` and ``feature``. Results have ``key``, ``label``, ``split`` and ``predicted``.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,29 +20,41 @@ from starforge.storage.scratch import materialize, sized
 
 # Labeled keys whose MD5 digest starts with one of these are held out: three in sixteen.
 TEST_DIGITS = ("0", "1", "2")
+# Settings are compared on the training keys whose digest starts with one of these.
+VALIDATION_DIGITS = ("3", "4", "5")
 
-# A feature is evidence for a label only if this share of its examples has that label,
-# and only with this weight. Weaker evidence adds work but no held-out accuracy.
-MIN_LABEL_SHARE = 0.05
-MIN_WEIGHT = 0.2
-
-# Counts as if each feature had this many more examples, which plays rare features down.
-SMOOTHING = 2
+SHARPNESS = 2
 
 _WEIGHT_UNITS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Weighing:
+    """What counts as evidence for a label.
+
+    A feature counts only if ``min_label_share`` of its examples have that label, and only with
+    ``min_weight``. It is weighed as if it had ``smoothing`` more examples, which plays rare
+    features down.
+    """
+
+    min_label_share: float = 0.05
+    min_weight: float = 0.2
+    smoothing: float = 2
+
+
 def with_split(examples: DataFrame) -> DataFrame:
     """Add ``split``: unlabeled, test or train, decided by the key alone."""
     split = (
         F.when(F.col("label").isNull(), "unlabeled")
-        .when(F.substring(F.md5("key"), 1, 1).isin(*TEST_DIGITS), "test")
+        .when(_is_drawn(TEST_DIGITS), "test")
         .otherwise("train")
     )
     return examples.select("key", "label", split.alias("split"))
 
 
-def classify(examples: DataFrame, features: DataFrame) -> DataFrame:
+def classify(
+    examples: DataFrame, features: DataFrame, weighing: Weighing = Weighing()
+) -> DataFrame:
     """Predict the label that an example's features speak for most.
 
     A feature speaks for a label by that label's share of its training examples, times the log of
@@ -51,12 +66,13 @@ def classify(examples: DataFrame, features: DataFrame) -> DataFrame:
     feature_rows = F.sum("count").over(Window.partitionBy("feature"))
     share = F.col("count") / F.col("feature_rows")
     lift = share * train.agg(F.count("*")).scalar() / F.col("label_rows")
-    weight = F.col("count") / (F.col("feature_rows") + SMOOTHING) * F.log(lift)
+    weight = F.col("count") / (F.col("feature_rows") + weighing.smoothing) * F.log(lift)
     counts = split_join(features, train, "key").groupBy("feature", "label").count()
-    notable = counts.withColumn("feature_rows", feature_rows).where(share >= MIN_LABEL_SHARE)
+    counts = counts.withColumn("feature_rows", feature_rows)
+    notable = counts.where(share >= weighing.min_label_share)
     model = materialize(
         split_join(notable, priors, "label")
-        .where(weight >= MIN_WEIGHT)
+        .where(weight >= weighing.min_weight)
         .select("feature", F.col("label").alias("predicted"), _in_units(weight).alias("weight"))
     )
 
@@ -70,11 +86,11 @@ def classify(examples: DataFrame, features: DataFrame) -> DataFrame:
     return _with_predictions(examples, winners, commonest)
 
 
-def regress(examples: DataFrame, features: DataFrame) -> DataFrame:
+def regress(examples: DataFrame, features: DataFrame, sharpness: float = SHARPNESS) -> DataFrame:
     """Estimate an integer label as a weighted mean of its features' mean training labels.
 
-    A feature weighs more the more closely its examples agree. Being a mean of means, the estimate
-    stays within the range of the training labels.
+    A feature weighs by how closely its examples agree, to the power of ``sharpness``. Being a mean
+    of means, the estimate stays within the range of the training labels.
     """
     examples, train = _split_once(examples)
     label = F.col("label")
@@ -88,7 +104,8 @@ def regress(examples: DataFrame, features: DataFrame) -> DataFrame:
     # The overall variance counts as one more example, so a feature seen once is not certain.
     overall = train.agg(F.ceil(F.var_pop("label") + 0.5)).scalar()
     agreement = F.col("n") / (scatter + F.col("n") + overall) * overall
-    model = sums.select("feature", mean.alias("mean"), _in_units(agreement**2).alias("weight"))
+    weight = _in_units(agreement**sharpness)
+    model = sums.select("feature", mean.alias("mean"), weight.alias("weight"))
 
     estimate = _total(F.col("mean") * F.col("weight")) / _total(F.col("weight"))
     estimates = (
@@ -99,6 +116,24 @@ def regress(examples: DataFrame, features: DataFrame) -> DataFrame:
     return _with_predictions(examples, estimates, train.agg(F.avg("label")))
 
 
+def validate(
+    model: Callable[[DataFrame, DataFrame], DataFrame], examples: DataFrame, features: DataFrame
+) -> DataFrame:
+    """Return ``key``, ``label`` and ``predicted`` for a slice of the training examples.
+
+    The model learns from the other training examples and meets no held-out one. Compare settings
+    on this result, so that the held-out examples remain a fair test of the setting that wins.
+    """
+    train = with_split(examples).where(F.col("split") == "train").drop("split")
+    in_slice = _is_drawn(VALIDATION_DIGITS)
+    predictions = model(train.withColumn("label", F.when(~in_slice, F.col("label"))), features)
+    return train.where(in_slice).join(predictions.select("key", "predicted"), "key")
+
+
+def _is_drawn(digits: tuple[str, ...]) -> Column:
+    return F.substring(F.md5("key"), 1, 1).isin(*digits)
+
+
 def _split_once(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return all examples with their split, and the only ones whose labels a model may see."""
     examples = materialize(with_split(examples))

@@ -6,6 +6,8 @@ baskets (after Das et al., "Google News personalization", 2007). Circles are onl
 work stays linear: no two baskets or parts are ever paired.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +18,24 @@ from starforge.operators.ordering import number_rows
 from starforge.plans.entities import baskets
 from starforge.storage.scratch import materialize, materialize_measured
 
-CIRCLES = 4
-HASHES_PER_CIRCLE = 3
-
-# A circle recommends the parts that at least this share of its baskets holds.
-MIN_CIRCLE_SHARE = 0.1
-
 _TOP_PLACES = 64
 _PLACES_PER_ROW = 1_000
 _VOTE_UNITS = 1_000_000
 
 
-def suggest_parts(members: DataFrame, n: int = 10) -> DataFrame:
+@dataclass(frozen=True)
+class Circles:
+    """A basket is in ``count`` circles, each given by ``hashes`` MinHash values.
+
+    A circle recommends the parts that at least ``min_share`` of its baskets hold.
+    """
+
+    count: int = 4
+    hashes: int = 3
+    min_share: float = 0.25
+
+
+def suggest_parts(members: DataFrame, n: int = 10, circles: Circles = Circles()) -> DataFrame:
     """Rank the ``n`` best parts that each basket lacks, from 1.
 
     ``members`` holds distinct rows of ``inventory_id`` and ``part_num``, and is scanned twice.
@@ -41,29 +49,48 @@ def suggest_parts(members: DataFrame, n: int = 10) -> DataFrame:
         held.groupBy("inventory_id").agg(
             F.count("*").alias("size"),
             F.expr(f"bit_or(if(place < {_TOP_PLACES}, shiftleft(1L, int(place)), 0L)) AS top"),
-            F.array(*map(_circle, range(CIRCLES))).alias("circles"),
+            F.array(*[_circle(i, circles.hashes) for i in range(circles.count)]).alias("circles"),
         ),
         F.count("*"),
     )
 
     popular = _popular_places(profiles, n)
     is_checked = F.col("place") < _TOP_PLACES
-    unchecked = _circle_votes(held, profiles).unionByName(popular.where(~is_checked))
+    recommended = _circle_votes(held, profiles, circles.min_share)
+    unchecked = recommended.unionByName(popular.where(~is_checked))
     votes = unchecked.join(held, held.columns, "anti").unionByName(popular.where(is_checked))
     scores = votes.groupBy("inventory_id", "place").agg(F.sum("vote").alias("vote"))
 
-    score = F.col("vote") / (CIRCLES * _VOTE_UNITS) - F.col("rarity") / max(basket_count, 1)
+    score = F.col("vote") / (circles.count * _VOTE_UNITS) - F.col("rarity") / max(basket_count, 1)
     candidates = split_join(scores, chart, "place").withColumn("score", score)
     ranked = top_per_group(candidates, ["inventory_id"], [F.desc("score"), "place"], n)
     return ranked.select("inventory_id", "rank", "part_num")
 
 
-def evaluate_suggestions(lines: DataFrame, n: int = 10, min_parts: int = 5) -> DataFrame:
+def evaluate_suggestions(
+    lines: DataFrame, n: int = 10, min_parts: int = 5, circles: Circles = Circles()
+) -> DataFrame:
     """Hide one part of every basket with ``min_parts``, and suggest parts from what remains.
 
     Each row names the ``held_out`` part, so the hit rate can be read off the result.
     """
-    members = materialize(baskets(lines))
+    remaining, hidden = _hide_one(materialize(baskets(lines)), min_parts)
+    return suggest_parts(remaining, n, circles).join(hidden, "inventory_id")
+
+
+def validate_suggestions(
+    lines: DataFrame, n: int = 10, min_parts: int = 5, circles: Circles = Circles()
+) -> DataFrame:
+    """Like :func:`evaluate_suggestions`, but discard the parts that it hides, and hide others.
+
+    Compare settings on this result, so that those parts remain a fair test of the one that wins.
+    """
+    remaining, _ = _hide_one(materialize(baskets(lines)), min_parts)
+    return evaluate_suggestions(remaining, n, min_parts, circles)
+
+
+def _hide_one(members: DataFrame, min_parts: int) -> tuple[DataFrame, DataFrame]:
+    """The members that remain, and the part ``held_out`` of each basket with ``min_parts``."""
     lot = F.md5(F.concat_ws(":", "inventory_id", "part_num"))
     hidden = materialize(
         members.groupBy("inventory_id")
@@ -71,17 +98,16 @@ def evaluate_suggestions(lines: DataFrame, n: int = 10, min_parts: int = 5) -> D
         .where(F.col("size") >= min_parts)
         .drop("size")
     )
-    remaining = members.join(hidden.toDF(*members.columns), members.columns, "anti")
-    return suggest_parts(remaining, n).join(hidden, "inventory_id")
+    return members.join(hidden.toDF(*members.columns), members.columns, "anti"), hidden
 
 
-def _circle(number: int) -> Column:
+def _circle(number: int, hashes: int) -> Column:
     """Aggregate a basket into one of its MinHash signatures."""
-    seeds = range(number * HASHES_PER_CIRCLE, (number + 1) * HASHES_PER_CIRCLE)
+    seeds = range(number * hashes, (number + 1) * hashes)
     return F.xxhash64(*[F.min(F.xxhash64(F.lit(seed), "place")) for seed in seeds])
 
 
-def _circle_votes(held: DataFrame, profiles: DataFrame) -> DataFrame:
+def _circle_votes(held: DataFrame, profiles: DataFrame, min_share: float) -> DataFrame:
     """Let every circle vote, in each of its baskets, for the parts that some but not all hold."""
     seats = profiles.select("inventory_id", F.explode("circles").alias("circle"))
     sizes = seats.groupBy("circle").agg(F.count("*").alias("baskets")).where(F.col("baskets") > 1)
@@ -91,7 +117,7 @@ def _circle_votes(held: DataFrame, profiles: DataFrame) -> DataFrame:
         split_join(held, seats, "inventory_id")
         .groupBy("circle", "baskets", "place")
         .count()
-        .where((share >= MIN_CIRCLE_SHARE) & (share < 1))
+        .where((share >= min_share) & (share < 1))
         .select("circle", "place", F.ceil(share * _VOTE_UNITS).alias("vote"))
     )
     return split_join(votes, seats, "circle").select("inventory_id", "place", "vote")

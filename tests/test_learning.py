@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.learning import jobs, palettes
-from starforge.learning.evidence import classify, regress, with_split
-from starforge.learning.suggestions import suggest_parts
+from starforge.learning.evidence import classify, regress, validate, with_split
+from starforge.learning.suggestions import suggest_parts, validate_suggestions
 from starforge.session import scoped_settings
 from tests.support import assert_rows, frame, rows_of, run_sql, sql_rows
 
@@ -89,6 +89,23 @@ def test_held_out_labels_affect_no_prediction(spark, model):
     assert_rows(untrained.select("predicted").distinct(), [[None]])
 
 
+@pytest.mark.parametrize("model", [classify, regress])
+def test_validation_learns_neither_from_its_slice_nor_from_held_out_labels(spark, model):
+    keys = [str(n) for n in range(60)]
+    labels = [(key, 99 if md5(key)[0] in "012345" else 7) for key in keys] + [("nameless", None)]
+    examples = frame(spark, "key string, label long", labels)
+    features = frame(spark, "key string, feature long", labels[:-1])
+    expected = [(key, 99, 7) for key in keys if md5(key)[0] in "345"]
+    assert sorted(map(tuple, validate(model, examples, features).collect())) == sorted(expected)
+
+
+def test_suggestions_are_validated_without_the_held_out_parts(spark):
+    parts = sorted("abcdef", key=lambda part: md5(f"1:{part}"))
+    rows = [(1, part) for part in parts] + [(2, parts[1])]
+    suggested = validate_suggestions(frame(spark, "inventory_id long, part_num string", rows))
+    assert_rows(suggested, [(1, 1, parts[1], parts[1])])
+
+
 def palette_distances(clusters, data_dir: str) -> tuple[np.ndarray, np.ndarray, float]:
     """Check pieces and distances; return the distances to the own, the nearest and one mean."""
     pieces = """SELECT inventory_id, color_id, sum(quantity)::BIGINT AS pieces FROM inventory_parts
