@@ -78,18 +78,21 @@ def scan_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    *,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, an array of (kind, start, end) in code points with the end exclusive.
 
     Spans are ordered by start, then by kind as given. Matches of ``shapes`` are always reported.
     A random run is left out if it matches a regular expression of ``allow_list``, or lies within
-    another span.
+    another span. A shape's span is its group, the secret alone; with ``whole_matches`` it also
+    covers what announces the secret, such as ``password=``.
 
     A null or empty text has no spans. Each row is scanned on its own and in full, so ids may be
     null or repeat. An input column called ``secrets`` is replaced.
     """
     text = text_or_empty()
-    found = [_shaped(text, shape) for shape in shapes]
+    found = [_shaped(text, shape, whole_matches) for shape in shapes]
     found += [_random_runs(text, character_class, allow_list) for character_class in classes]
     kinds = F.lit([detector.kind for detector in (*shapes, *classes)])
 
@@ -150,12 +153,13 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - bind(symbols, slide) / window
 
 
-def _shaped(text: Column, shape: Shape) -> Column:
-    secrets = F.transform(
-        located_matches(text, shape.pattern),
-        lambda m: m.withField("text", F.regexp_extract(m["text"], shape.pattern, shape.group)),
-    )
-    return F.filter(secrets, lambda secret: F.length(secret["text"]) >= shape.min_length)
+def _shaped(text: Column, shape: Shape, whole_matches: bool) -> Column:
+    def secret(match: Column) -> Column:
+        return F.regexp_extract(match["text"], shape.pattern, shape.group)
+
+    found = located_matches(text, shape.pattern)
+    found = F.filter(found, lambda match: F.length(secret(match)) >= shape.min_length)
+    return found if whole_matches else F.transform(found, lambda m: m.withField("text", secret(m)))
 
 
 def _random_runs(text: Column, kind: CharacterClass, allow_list: Sequence[str]) -> Column:

@@ -25,7 +25,7 @@ KEY = "q7Zx2LmV9tRb4KwY8nPd3HsG6cJf"
 
 def scan_by_hand(text):
     spans = sorted(
-        (found.start(group), rank, found.end(group), kind)
+        (found.start(), rank, found.end(), kind)
         for rank, (kind, pattern, group, shortest) in enumerate(SHAPES)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= shortest
@@ -49,6 +49,13 @@ def test_known_shapes_are_found_and_nothing_else_in_ordinary_text(spark, tmp_pat
     assert_rows(jobs.secret_spans(spark, str(tmp_path)), expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f"é token = '{'0f' * 12}'"), (2, "password = short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.secret_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "spans")
+    assert_rows(found, [(1, 1, "assign:2:35,hex:11:35"), (2, 0, "")])
+
+
 def test_incremental_entropy_equals_that_of_counting_each_window(spark):
     def entropy(window):
         return -sum(n / 6 * math.log2(n / 6) for n in Counter(window).values())
