@@ -8,6 +8,8 @@ from starforge.operators.frames import not_null
 from starforge.operators.groups import top_per_group
 from starforge.operators.ordering import RangedWindow
 from starforge.plans.entities import is_stocked, lines_of_sets, total_quantity
+from starforge.storage.scratch import materialize
+from starforge.storage.tasks import bounded_tasks
 
 MATERIALS = ("plastic", "rubber", "cloth", "metal")
 
@@ -25,7 +27,8 @@ def top_parts_per_theme(
         .agg(F.count_distinct("set_num").alias("set_count"))
     )
     ranked = top_per_group(counts, ["theme_id"], [F.desc("set_count"), "part_num"], n)
-    return ranked.select("theme_id", "rank", "part_num", "set_count")
+    with bounded_tasks(ranked):
+        return materialize(ranked.select("theme_id", "rank", "part_num", "set_count"))
 
 
 def category_material_matrix(lines: DataFrame, parts: DataFrame) -> DataFrame:
