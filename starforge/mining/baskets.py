@@ -8,6 +8,7 @@ from starforge.operators.frames import not_null, rename
 from starforge.operators.itemsets import frequent_itemsets
 from starforge.plans.entities import baskets
 from starforge.storage.scratch import materialize
+from starforge.storage.tasks import bounded_tasks
 
 
 def frequent_bundles(lines: DataFrame, min_baskets: int = 20, min_percent: int = 5) -> DataFrame:
@@ -22,8 +23,10 @@ def frequent_bundles(lines: DataFrame, min_baskets: int = 20, min_percent: int =
 
 def pair_affinity(lines: DataFrame, min_baskets: int = 10) -> DataFrame:
     """For parts that share enough baskets, the ``lift``: how many times more than by chance."""
-    members = materialize(baskets(lines).toDF("basket", "item"))
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    pairs = rename(count_pairs(members, min_baskets), {"item_a": "part_a", "item_b": "part_b"})
-    return pairs.withColumn("lift", F.col("together").cast("double") * all_baskets / by_chance)
+    with bounded_tasks(lines):
+        members = materialize(baskets(lines).toDF("basket", "item"))
+        all_baskets = members.agg(F.count_distinct("basket")).scalar()
+        by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+        lift = F.col("together").cast("double") * all_baskets / by_chance
+        pairs = rename(count_pairs(members, min_baskets), {"item_a": "part_a", "item_b": "part_b"})
+        return materialize(pairs.withColumn("lift", lift))

@@ -3,6 +3,8 @@
 This is a sparse matrix product, computed row by row. Each pair belongs to its rarer item, the
 anchor. An anchor receives one stripe per basket, the array of that basket's commoner items, and
 adds its stripes up inside the task; only pairs that can meet the threshold ever become rows.
+Items go by their place in the order of support, commonest first. The places in a stripe thus lie
+close together, and are shuffled as gaps of a byte or two.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,17 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.frames import rename
+from starforge.operators.gaps import unpack, with_packed
 from starforge.operators.joins import split_join
+from starforge.operators.ordering import number_rows
 from starforge.session import send_with_tasks
-from starforge.storage.scratch import materialize, materialize_measured
+from starforge.storage.scratch import materialize, materialize_measured, sized
 
 send_with_tasks(__name__)
 
 MAX_STRIPE_ITEMS = 2_048
 STRIPES_PER_SALT = 100_000
 
-# An item's code holds log2 of its support above this many bits, so codes sort rarest first.
-_SERIAL_BITS = 56
+_COMMONEST_FIRST = ("rarity", "item")
 
 
 def count_pairs(
@@ -37,19 +40,23 @@ def count_pairs(
     ``members`` holds distinct rows of ``basket`` and ``item`` and is scanned several times. Each
     pair comes once, as ``item_a`` < ``item_b`` with ``together``, ``baskets_a`` and ``baskets_b``.
     """
-    code = F.shiftleft(F.floor(F.log2("count")), _SERIAL_BITS) + F.monotonically_increasing_id()
     supports = members.groupBy("item").count().where(F.col("count") >= min_count)
-    items = materialize(supports.withColumn("anchor", code))
+    places = number_rows(supports.withColumn("rarity", -F.col("count")), _COMMONEST_FIRST, "anchor")
+    items = materialize(places.drop("rarity"))
     coded = split_join(members, items, "item").select("basket", "anchor")
+    coded = materialize(coded.hint("rebalance", "basket").sortWithinPartitions("basket", "anchor"))
+    hot = items.where(F.col("count") > stripes_per_salt).select(
+        "anchor", F.ceil(F.col("count") / stripes_per_salt).alias("salts")
+    )
 
     sizes = coded.groupBy("basket").agg(F.count("*").alias("size"))
     large, large_count = materialize_measured(
         sizes.where(F.col("size") > max_stripe_items), F.count("*")
     )
     if large_count:
-        counts = _count_with_large(coded, large, min_count, max_stripe_items, stripes_per_salt)
+        counts = _count_with_large(coded, large, min_count, max_stripe_items, hot)
     else:
-        counts = _add_up(_stripes(coded).withColumn("needed", F.lit(min_count)), stripes_per_salt)
+        counts = _add_up(_stripes(coded).withColumn("needed", F.lit(min_count)), hot)
 
     pairs = counts.where(F.col("together") >= min_count)
     for role in ("anchor", "partner"):
@@ -68,13 +75,15 @@ def count_pairs(
 def _stripes(coded: DataFrame) -> DataFrame:
     """Cut baskets that are known to be small into one stripe per member."""
     baskets = coded.groupBy("basket").agg(F.sort_array(F.collect_list("anchor")).alias("codes"))
-    return baskets.select("*", F.posexplode("codes").alias("index", "anchor")).select(
-        "basket", "anchor", F.slice("codes", F.col("index") + 2, F.size("codes")).alias("partners")
+    members = with_packed(baskets, "codes").select(
+        "basket", "packed", F.inline(F.arrays_zip("codes", "starts")).alias("anchor", "start")
     )
+    partners = F.substring("packed", 1, F.col("start")).alias("partners")
+    return members.where(F.col("start") > 0).select("basket", "anchor", partners)
 
 
 def _count_with_large(
-    coded: DataFrame, large: DataFrame, min_count: int, chunk_items: int, stripes_per_salt: int
+    coded: DataFrame, large: DataFrame, min_count: int, chunk_items: int, hot: DataFrame
 ) -> DataFrame:
     """Count pairs without squaring the large baskets.
 
@@ -91,7 +100,7 @@ def _count_with_large(
         _chunk_stripes(in_large, receivers, chunk_items)
     )
     stripes = split_join(stripes, probing, "anchor", "left").fillna({"needed": min_count})
-    close = materialize(_add_up(stripes, stripes_per_salt))
+    close = materialize(_add_up(stripes, hot))
 
     probed = split_join(in_large, probing, "anchor", "semi").drop("size")
     probes = split_join(close, probed, "anchor").withColumn("together", F.lit(1))
@@ -108,20 +117,21 @@ def _chunk_stripes(members: DataFrame, receivers: DataFrame, chunk_items: int) -
         members.withColumn("chunk", F.pmod(F.xxhash64("anchor"), chunk_count))
         .repartition(tasks, "basket", "chunk")
         .groupBy("basket", "chunk")
-        .agg(F.collect_list("anchor").alias("partners"))
+        .agg(F.sort_array(F.collect_list("anchor")).alias("codes"))
     )
+    chunks = with_packed(chunks, "codes").withColumnRenamed("packed", "partners")
     wanted = receivers.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunk_count - 1)))
     stripes = wanted.repartition(tasks, "basket", "chunk").join(chunks, ["basket", "chunk"])
     return stripes.select("basket", "anchor", "partners")
 
 
-def _add_up(stripes: DataFrame, stripes_per_salt: int) -> DataFrame:
+def _add_up(stripes: DataFrame, hot: DataFrame) -> DataFrame:
     """Count each anchor's partners, dropping early those seen fewer than ``needed`` times.
 
-    A hot anchor is salted over several tasks, which must then report all that they have seen.
+    The few ``hot`` anchors are salted over several tasks, which must then report all they see.
     """
-    salts = F.ceil(F.pow(2, F.shiftright("anchor", _SERIAL_BITS)) / stripes_per_salt)
-    salted = stripes.withColumns(
+    salts = F.coalesce("salts", F.lit(1))
+    salted = split_join(stripes, sized(hot), "anchor", "left").withColumns(
         {
             "salt": F.pmod(F.xxhash64("basket"), salts),
             "needed": F.when(salts > 1, 1).otherwise(F.col("needed")).cast("long"),
@@ -152,13 +162,14 @@ def _count_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
         needed = batch["needed"].to_numpy()[first_rows]
         needed[[0, -1]] = 1
-        seen = batch["partners"].flatten().dictionary_encode()
+        codes, sizes = unpack(batch["partners"])
+        seen = pa.array(codes).dictionary_encode()
         partners = seen.dictionary.to_numpy()
 
-        offsets = np.repeat(row_anchor * len(partners), np.diff(batch["partners"].offsets))
+        offsets = np.repeat(row_anchor * len(partners), sizes)
         cells, together = np.unique(offsets + seen.indices.to_numpy(), return_counts=True)
         anchor, partner = np.divmod(cells, max(len(partners), 1))
-        kept = (together >= needed[anchor]) & (partners[partner] > anchors[anchor])
+        kept = (together >= needed[anchor]) & (partners[partner] < anchors[anchor])
         yield pa.record_batch(
             {
                 "anchor": anchors[anchor[kept]],

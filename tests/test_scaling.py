@@ -2,14 +2,16 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.jobs import run_job
+from starforge.operators import cooccurrence, gaps
 from starforge.session import scoped_settings
 from starforge.storage import tasks
 from tests.exact_jobs import compare_with_sql
-from tests.support import write_tables
+from tests.support import assert_rows, write_tables
 
 # A session that would give all of a small table to one task, as a cluster does with a large share.
 ONE_CORE = {
@@ -55,3 +57,19 @@ def test_overlapping_blocks_leave_the_settings_as_they_were(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(tasks.TASK_BYTES)
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    "lists", [[[]], [[0, 127, 255, 256, 2**14 + 256, 2**40], [], [5], [2**63 - 1], [1, 2**62]]]
+)
+def test_packed_lists_come_back_whole(lists):
+    packed, _ = gaps.pack(pa.array([[1], [2, 300], *lists], pa.list_(pa.int64()))[1:])
+    numbers, sizes = gaps.unpack(packed[1:])
+    assert numbers.tolist() == sum(lists, [])
+    assert sizes.tolist() == [len(numbers) for numbers in lists]
+
+
+def test_stripes_take_one_byte_for_each_pair_of_close_items(spark):
+    coded = spark.range(1, 201).select(F.lit(1).alias("basket"), F.col("id").alias("anchor"))
+    size = F.sum(F.octet_length("partners"))
+    assert_rows(cooccurrence._stripes(coded).agg(size), [(200 * 199 // 2,)])
