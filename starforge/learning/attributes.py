@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from starforge.functions.text import fold_text
 from starforge.learning.evidence import classify, regress
 from starforge.operators.frames import not_null, rename
+from starforge.operators.ordering import sorted_distinct
 from starforge.plans.entities import ELEMENT, distinct_sets, lines_of_sets
 from starforge.storage.scratch import materialize
+from starforge.storage.tasks import bounded_tasks
 
 
 def predict_part_category(parts: DataFrame) -> DataFrame:
@@ -32,7 +34,8 @@ def predict_part_category(parts: DataFrame) -> DataFrame:
 
 def predict_set_theme(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
     """Learn a set's theme from the parts and colors in its inventories."""
-    predictions = classify(*_described_sets(sets, inventories, lines, "theme_id"))
+    with bounded_tasks(sets, inventories, lines):
+        predictions = materialize(classify(*_described_sets(sets, inventories, lines, "theme_id")))
     return rename(predictions, {"key": "set_num"})
 
 
@@ -50,6 +53,6 @@ def _described_sets(
     features = lines_of_sets(sets, inventories, lines).select(
         F.col("set_num").alias("key"), F.explode(traits).alias("feature")
     )
-    features = materialize(features.distinct())
+    features = materialize(sorted_distinct(features))
     examples = distinct_sets(sets).select("set_num", label).toDF("key", "label")
     return examples.join(features.select("key").distinct(), "key"), features

@@ -73,3 +73,7 @@ def test_stripes_take_one_byte_for_each_pair_of_close_items(spark):
     coded = spark.range(1, 201).select(F.lit(1).alias("basket"), F.col("id").alias("anchor"))
     size = F.sum(F.octet_length("partners"))
     assert_rows(cooccurrence._stripes(coded).agg(size), [(200 * 199 // 2,)])
+
+
+def test_themes_are_predicted_in_bounded_tasks(spark, catalog):
+    assert_spread_over_tasks(run_job(spark, "predict_set_theme", catalog))
