@@ -16,6 +16,7 @@ from starforge.plans.entities import (
     is_stocked,
 )
 from starforge.storage.scratch import materialize, sized, store_measured
+from starforge.storage.tasks import bounded_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +50,10 @@ def bills_of_materials(
         F.col("source").alias("set_num"), "inventory_id", F.col("quantity").alias("times")
     )
     needed = element_lines(part_lines).where(is_stocked() & is_needed())
-    return (
+    bills = (
         split_join(needed, sized(own.unionByName(inner)), "inventory_id")
         .groupBy("set_num", *ELEMENT)
         .agg(F.sum(F.col("quantity") * F.col("times")).alias("quantity"))
     )
+    with bounded_tasks(bills):
+        return materialize(bills)

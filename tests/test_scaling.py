@@ -77,3 +77,8 @@ def test_stripes_take_one_byte_for_each_pair_of_close_items(spark):
 
 def test_themes_are_predicted_in_bounded_tasks(spark, catalog):
     assert_spread_over_tasks(run_job(spark, "predict_set_theme", catalog))
+
+
+def test_bills_are_totalled_in_bounded_tasks(spark, catalog):
+    assert_spread_over_tasks(run_job(spark, "explode_set_parts", catalog))
+    compare_with_sql(spark, "explode_set_parts", catalog)
