@@ -17,6 +17,7 @@ from starforge.operators.joins import split_join
 from starforge.operators.ordering import number_rows
 from starforge.plans.entities import baskets
 from starforge.storage.scratch import materialize, materialize_measured
+from starforge.storage.tasks import bounded_tasks
 
 _TOP_PLACES = 64
 _PLACES_PER_ROW = 1_000
@@ -44,7 +45,9 @@ def suggest_parts(members: DataFrame, n: int = 10, circles: Circles = Circles())
     # From here on a part goes by its place in the popularity chart.
     holders = members.groupBy("part_num").agg((-F.count("*")).alias("rarity"))
     chart = materialize(number_rows(holders, ["rarity", "part_num"], "place"))
-    held = materialize(split_join(members, chart, "part_num").select("inventory_id", "place"))
+    held = split_join(members, chart, "part_num").select("inventory_id", "place")
+    # With a basket's rows together, its wide profile is shuffled once instead of once per task.
+    held = materialize(held.hint("rebalance", "inventory_id").sortWithinPartitions(*held.columns))
     profiles, basket_count = materialize_measured(
         held.groupBy("inventory_id").agg(
             F.count("*").alias("size"),
@@ -74,8 +77,9 @@ def evaluate_suggestions(
 
     Each row names the ``held_out`` part, so the hit rate can be read off the result.
     """
-    remaining, hidden = _hide_one(materialize(baskets(lines)), min_parts)
-    return suggest_parts(remaining, n, circles).join(hidden, "inventory_id")
+    with bounded_tasks(lines):
+        remaining, hidden = _hide_one(materialize(baskets(lines)), min_parts)
+        return materialize(suggest_parts(remaining, n, circles).join(hidden, "inventory_id"))
 
 
 def validate_suggestions(
@@ -85,8 +89,9 @@ def validate_suggestions(
 
     Compare settings on this result, so that those parts remain a fair test of the one that wins.
     """
-    remaining, _ = _hide_one(materialize(baskets(lines)), min_parts)
-    return evaluate_suggestions(remaining, n, min_parts, circles)
+    with bounded_tasks(lines):
+        remaining, _ = _hide_one(materialize(baskets(lines)), min_parts)
+        return evaluate_suggestions(remaining, n, min_parts, circles)
 
 
 def _hide_one(members: DataFrame, min_parts: int) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +103,8 @@ def _hide_one(members: DataFrame, min_parts: int) -> tuple[DataFrame, DataFrame]
         .where(F.col("size") >= min_parts)
         .drop("size")
     )
-    return members.join(hidden.toDF(*members.columns), members.columns, "anti"), hidden
+    marked = split_join(members, hidden, "inventory_id", "left")
+    return marked.where(~F.col("part_num").eqNullSafe(F.col("held_out"))).drop("held_out"), hidden
 
 
 def _circle(number: int, hashes: int) -> Column:

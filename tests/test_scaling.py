@@ -82,3 +82,7 @@ def test_themes_are_predicted_in_bounded_tasks(spark, catalog):
 def test_bills_are_totalled_in_bounded_tasks(spark, catalog):
     assert_spread_over_tasks(run_job(spark, "explode_set_parts", catalog))
     compare_with_sql(spark, "explode_set_parts", catalog)
+
+
+def test_parts_are_suggested_in_bounded_tasks(spark, catalog):
+    assert_spread_over_tasks(run_job(spark, "suggest_missing_parts", catalog))
