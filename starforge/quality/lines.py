@@ -8,7 +8,7 @@ from starforge.operators.joins import split_join
 from starforge.plans.entities import is_stocked
 from starforge.plans.model import with_copies
 from starforge.sources.tables import write_divided
-from starforge.storage.scratch import fits_broadcast, sized
+from starforge.storage.scratch import fits_broadcast, hashed, sized
 
 
 def check_part_lines(
@@ -49,7 +49,7 @@ def with_link_check(rows: DataFrame, lines: DataFrame, targets: DataFrame, flag:
     else:
         keys = sized(lines.select(key).distinct().join(targets, key, "anti"))
         is_bad = listed | F.col(key).isNull()
-    matched = split_join(rows, keys.withColumn(flag, F.lit(True)), key, "left")
+    matched = split_join(rows, hashed(keys.withColumn(flag, F.lit(True))), key, "left")
     return matched.withColumn(flag, is_bad)
 
 

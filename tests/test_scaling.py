@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starforge.jobs import run_job
@@ -86,3 +87,25 @@ def test_bills_are_totalled_in_bounded_tasks(spark, catalog):
 
 def test_parts_are_suggested_in_bounded_tasks(spark, catalog):
     assert_spread_over_tasks(run_job(spark, "suggest_missing_parts", catalog))
+
+
+def test_checked_lines_are_divided_without_being_sorted(spark, catalog, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained_write(writer, path):
+        if "verdict" in writer._df.columns:
+            insert = "EXPLAIN INSERT INTO verdicts SELECT quantity, verdict FROM {rows}"
+            plans.append(spark.sql(insert, rows=writer._df).first()[0])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    spark.sql(
+        "CREATE TABLE verdicts (quantity long) USING parquet PARTITIONED BY (verdict string)"
+        f" LOCATION '{tmp_path / 'verdicts'}'"
+    )
+    try:
+        compare_with_sql(spark, "quarantine_part_lines", catalog)
+    finally:
+        spark.sql("DROP TABLE verdicts")
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort [verdict" not in plan
