@@ -41,7 +41,8 @@ def predict_set_theme(sets: DataFrame, inventories: DataFrame, lines: DataFrame)
 
 def estimate_set_year(sets: DataFrame, inventories: DataFrame, lines: DataFrame) -> DataFrame:
     """Learn a set's release year from the parts and colors in its inventories."""
-    estimates = regress(*_described_sets(sets, inventories, lines, "year"))
+    with bounded_tasks(sets, inventories, lines):
+        estimates = materialize(regress(*_described_sets(sets, inventories, lines, "year")))
     return rename(estimates, {"key": "set_num"})
 
 

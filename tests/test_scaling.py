@@ -109,3 +109,7 @@ def test_checked_lines_are_divided_without_being_sorted(spark, catalog, tmp_path
         spark.sql("DROP TABLE verdicts")
     (plan,) = plans
     assert "WriteFiles" in plan and "Sort [verdict" not in plan
+
+
+def test_years_are_estimated_in_bounded_tasks(spark, catalog):
+    assert_spread_over_tasks(run_job(spark, "estimate_set_year", catalog))
