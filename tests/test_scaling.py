@@ -1,5 +1,6 @@
 """Larger tables get more tasks instead of larger ones, and take little room on the way."""
 
+import gzip
 import random
 
 import pyarrow as pa
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from starforge.jobs import run_job
 from starforge.operators import cooccurrence, gaps
 from starforge.session import scoped_settings
+from starforge.sources import csv_files
 from starforge.storage import tasks
 from tests.exact_jobs import compare_with_sql
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, frame, write_tables
 
 # A session that would give all of a small table to one task, as a cluster does with a large share.
 ONE_CORE = {
@@ -113,3 +115,13 @@ def test_checked_lines_are_divided_without_being_sorted(spark, catalog, tmp_path
 
 def test_years_are_estimated_in_bounded_tasks(spark, catalog):
     assert_spread_over_tasks(run_job(spark, "estimate_set_year", catalog))
+
+
+def test_a_large_csv_dataset_is_compressed_and_reads_back_whole(spark, tmp_path, monkeypatch):
+    rows = [(n, f'line {n},\n"積み木" ') for n in range(50)]
+    table, path = frame(spark, "id long, text string", rows), tmp_path / "t.csv"
+    monkeypatch.setattr(csv_files, "PLAIN_TABLE_BYTES", 100)
+    csv_files.write_csv(table, str(path))
+    headers = {gzip.decompress(part.read_bytes()).split()[0] for part in path.glob("part-*")}
+    assert headers == {b"id,text"}
+    assert_rows(csv_files.read_csv(spark, str(path), table.schema), rows)
