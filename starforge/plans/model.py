@@ -16,7 +16,7 @@ from starforge.functions.parsing import parse_instant
 from starforge.operators.frames import not_null, rename
 from starforge.operators.groups import keep_first
 from starforge.operators.joins import lookup
-from starforge.storage.scratch import fits_broadcast, sized
+from starforge.storage.scratch import fits_broadcast, hashed, sized
 
 # The kinds of relationship between two parts: code and label.
 RELATIONSHIP_LABELS = {
@@ -80,7 +80,8 @@ def dimension_parts(
     The lines shrink to their distinct part numbers first, so the joins are catalog-sized.
     Conflicting catalog rows give several rows for one part.
     """
-    used = _with_part(lines.select("part_num").distinct(), parts, categories, relationships)
+    attributes = _part_attributes(parts, relationships)
+    used = _with_part(lines.select("part_num").distinct(), attributes, categories)
     return used.select(
         F.col("part_name").alias("partName"),
         F.col("part_num_id").alias("partNumber"),
@@ -198,7 +199,8 @@ def parts_master(
 ) -> DataFrame:
     """Part lines with their part, category, color and kinds of relationship."""
     color_attributes = colors.select(F.col("id").alias("color_id"), "name", "rgb", "is_trans")
-    described = _with_part(_part_lines(lines), parts, categories, relationships)
+    attributes = hashed(_part_attributes(parts, relationships))
+    described = _with_part(_part_lines(lines), attributes, categories)
     wide = lookup(described, color_attributes, "color_id")
     last = ["rel_type", "rel_type_desc"]
     return wide.select(*[name for name in wide.columns if name not in last], *last)
@@ -254,16 +256,18 @@ def _with_set(rows: DataFrame, sets: DataFrame, themes: DataFrame) -> DataFrame:
     return lookup(lookup(rows, set_attributes, "setnum"), theme_attributes, "theme_id", "themesid")
 
 
-def _with_part(
-    rows: DataFrame, parts: DataFrame, categories: DataFrame, relationships: DataFrame
-) -> DataFrame:
-    """Follow ``part_num`` to the part and its relationships, and the part to its category."""
+def _part_attributes(parts: DataFrame, relationships: DataFrame) -> DataFrame:
+    """What the catalog and the relationships say about each ``part_num``."""
     attributes = parts.select(
         "part_num", F.col("name").alias("part_name"), "part_cat_id", "part_material"
     )
     # Merging the two catalog-sized tables first spares the lines a second shuffle.
     summary = rename(relationship_summary(relationships), {"parent_part_num": "part_num"})
-    attributes = attributes.join(summary, "part_num", "full")
+    return attributes.join(summary, "part_num", "full")
+
+
+def _with_part(rows: DataFrame, attributes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Follow ``part_num`` to the part's ``attributes``, and the part to its category."""
     category_attributes = categories.select(
         F.col("id").alias("part_categories_id"), F.col("name").alias("part_category_name")
     )

@@ -14,7 +14,7 @@ from starforge.session import scoped_settings
 from starforge.sources import csv_files
 from starforge.storage import tasks
 from tests.exact_jobs import compare_with_sql
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, physical_plan, write_tables
 
 # A session that would give all of a small table to one task, as a cluster does with a large share.
 ONE_CORE = {
@@ -125,3 +125,15 @@ def test_a_large_csv_dataset_is_compressed_and_reads_back_whole(spark, tmp_path,
     headers = {gzip.decompress(part.read_bytes()).split()[0] for part in path.glob("part-*")}
     assert headers == {b"id,text"}
     assert_rows(csv_files.read_csv(spark, str(path), table.schema), rows)
+
+
+def assert_lines_are_not_sorted(spark, job: str, folder: str) -> None:
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(run_job(spark, job, folder))
+        assert "ShuffledHashJoin [coalesce(part_num" in plan
+        assert "Sort [coalesce(part_num" not in plan
+        compare_with_sql(spark, job, folder)
+
+
+def test_lines_stream_past_a_catalog_too_large_to_broadcast(spark, catalog):
+    assert_lines_are_not_sorted(spark, "parts_master", catalog)
