@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starforge.functions.columns import column
 from starforge.operators.frames import not_null
+from starforge.storage.scratch import materialize
+from starforge.storage.tasks import bounded_tasks, fits_task
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "counting") -> DataFrame:
@@ -15,8 +17,16 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "counting") -> Data
 
 
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
-    """Return each distinct row once, with how often it came. Nulls equal each other."""
-    return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias(name))
+    """Return each distinct row once, with how often it came. Nulls equal each other.
+
+    A task holds every distinct row that it sees, so a table that is larger than one task should
+    be is counted at once, in tasks of bounded size.
+    """
+    counts = df.groupBy(*map(column, df.columns)).agg(F.count("*").alias(name))
+    if fits_task(df):
+        return counts
+    with bounded_tasks(df):
+        return materialize(counts)
 
 
 def top_per_group(

@@ -137,3 +137,8 @@ def assert_lines_are_not_sorted(spark, job: str, folder: str) -> None:
 
 def test_lines_stream_past_a_catalog_too_large_to_broadcast(spark, catalog):
     assert_lines_are_not_sorted(spark, "parts_master", catalog)
+
+
+def test_copies_are_counted_in_bounded_tasks(spark, catalog):
+    assert_spread_over_tasks(run_job(spark, "distinct_part_lines", catalog))
+    compare_with_sql(spark, "distinct_part_lines", catalog)
