@@ -62,7 +62,7 @@ class CatalogDatabase:
     def prepare(self, table: str, rows: DataFrame) -> dict:
         """Write ``rows`` to a new folder, which no reader sees until it is committed."""
         folder = join_path(table, uuid4().hex)
-        rows.write.parquet(join_path(self.location, folder))
+        rows.write.parquet(join_path(self.location, folder), compression="zstd")
         return {"folder": folder, "schema": rows.schema.toNullable().jsonValue()}
 
     def commit(self, prepared: Mapping[str, dict]) -> None:

@@ -2,8 +2,10 @@
 
 import gzip
 import random
+from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from starforge.jobs import run_job
 from starforge.operators import cooccurrence, gaps
 from starforge.session import scoped_settings
 from starforge.sources import csv_files
+from starforge.sources.catalog import CatalogDatabase
+from starforge.sources.databases import replace_tables
 from starforge.storage import tasks
 from tests.exact_jobs import compare_with_sql
 from tests.support import assert_rows, frame, physical_plan, write_tables
@@ -142,3 +146,10 @@ def test_lines_stream_past_a_catalog_too_large_to_broadcast(spark, catalog):
 def test_copies_are_counted_in_bounded_tasks(spark, catalog):
     assert_spread_over_tasks(run_job(spark, "distinct_part_lines", catalog))
     compare_with_sql(spark, "distinct_part_lines", catalog)
+
+
+def test_warehouse_tables_are_tightly_compressed(spark, tmp_path):
+    target = CatalogDatabase.at(spark, str(tmp_path))
+    replace_tables(target, {"numbers": spark.range(0, 9, 1, 1)})
+    (file,) = target.read("numbers").inputFiles()
+    assert pq.read_metadata(urlsplit(file).path).row_group(0).column(0).compression == "ZSTD"
