@@ -8,6 +8,7 @@ from starforge.operators.joins import split_join
 from starforge.operators.ordering import number_rows
 from starforge.schemas import BIGINT, BOOLEAN, STRING, schema_of
 from starforge.sources.versioned import AppendLog
+from starforge.storage.scratch import hashed
 
 NO_PART = 0
 
@@ -38,7 +39,7 @@ class PartKeys:
     def rekey(self, lines: DataFrame) -> DataFrame:
         """Swap each line's part number for its key; a line without a part gets ``NO_PART``."""
         part_key = F.when(F.col("part_num").isNull(), NO_PART).otherwise(F.col("part_key"))
-        return split_join(lines, self.table.read(), "part_num", "left").select(
+        return split_join(lines, hashed(self.table.read()), "part_num", "left").select(
             "inventory_id",
             part_key.alias("part_key"),
             "color_id",

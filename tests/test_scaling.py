@@ -153,3 +153,7 @@ def test_warehouse_tables_are_tightly_compressed(spark, tmp_path):
     replace_tables(target, {"numbers": spark.range(0, 9, 1, 1)})
     (file,) = target.read("numbers").inputFiles()
     assert pq.read_metadata(urlsplit(file).path).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_lines_stream_past_a_key_table_too_large_to_broadcast(spark, catalog):
+    assert_lines_are_not_sorted(spark, "surrogate_key_facts", catalog)
