@@ -157,3 +157,11 @@ def test_warehouse_tables_are_tightly_compressed(spark, tmp_path):
 
 def test_lines_stream_past_a_key_table_too_large_to_broadcast(spark, catalog):
     assert_lines_are_not_sorted(spark, "surrogate_key_facts", catalog)
+
+
+def test_a_warehouse_is_loaded_in_bounded_tasks(spark, catalog, tmp_path):
+    lines = spark.read.parquet(f"{catalog}/inventory_parts.parquet")
+    target = CatalogDatabase.at(spark, str(tmp_path / "stored"))
+    replace_tables(target, {"lines": lines.distinct()})
+    assert_spread_over_tasks(target.read("lines"))
+    assert_rows(target.read("lines"), lines.collect())
