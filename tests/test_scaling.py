@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from starforge.jobs import run_job
 from starforge.operators import cooccurrence, gaps
+from starforge.plans import warehouse
 from starforge.session import scoped_settings
 from starforge.sources import csv_files
 from starforge.sources.catalog import CatalogDatabase
 from starforge.sources.databases import replace_tables
 from starforge.storage import tasks
 from tests.exact_jobs import compare_with_sql
+from tests.small_catalog import STAR_ROWS, write_raw_zone
 from tests.support import assert_rows, frame, physical_plan, write_tables
 
 # A session that would give all of a small table to one task, as a cluster does with a large share.
@@ -165,3 +167,13 @@ def test_a_warehouse_is_loaded_in_bounded_tasks(spark, catalog, tmp_path):
     replace_tables(target, {"lines": lines.distinct()})
     assert_spread_over_tasks(target.read("lines"))
     assert_rows(target.read("lines"), lines.collect())
+
+
+def test_compressed_outputs_hold_the_same_rows(spark, tmp_path, monkeypatch):
+    raw, transformed = tmp_path / "raw", tmp_path / "transformed"
+    write_raw_zone(raw)
+    monkeypatch.setattr(csv_files, "PLAIN_TABLE_BYTES", 0)
+    warehouse.transform(spark, str(raw), str(transformed))
+    assert {part.suffix for part in transformed.glob("*/part-*")} == {".gz"}
+    for output, rows in warehouse.read_transformed(spark, str(transformed)).items():
+        assert_rows(rows, STAR_ROWS[output])
