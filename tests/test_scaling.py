@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starforge.jobs import run_job
+from starforge.mining import similarity
 from starforge.operators import cooccurrence, gaps
 from starforge.plans import warehouse
 from starforge.session import scoped_settings
@@ -177,3 +178,20 @@ def test_compressed_outputs_hold_the_same_rows(spark, tmp_path, monkeypatch):
     assert {part.suffix for part in transformed.glob("*/part-*")} == {".gz"}
     for output, rows in warehouse.read_transformed(spark, str(transformed)).items():
         assert_rows(rows, STAR_ROWS[output])
+
+
+@pytest.mark.parametrize(("limit", "ranged_rows"), [(100, []), (20, [21 + 22 + 23])])
+def test_only_huge_inventories_are_ranked_in_ranges(
+    spark, tmp_path, monkeypatch, limit, ranged_rows
+):
+    ranged, split = [], similarity.RangedWindow.split
+
+    def counting_split(window, rows):
+        ranged.append(rows.count())
+        return split(window, rows)
+
+    monkeypatch.setattr(similarity.RangedWindow, "split", counting_split)
+    monkeypatch.setattr(similarity, "MAX_TASK_ELEMENTS", limit)
+    lines = [(size, f"p{part}", 1, 1) for size in range(4, 24) for part in range(size)]
+    compare_with_sql(spark, "similar_inventories", write_tables(tmp_path, inventory_parts=lines))
+    assert ranged == ranged_rows
