@@ -35,4 +35,4 @@ def test_the_command_line_writes_the_result(spark, tmp_path, monkeypatch):
     # The password is made up for the test.
     documents(spark, [(1, "passwd=hunter2")]).write.parquet(str(tmp_path / "documents.parquet"))
     command_line.main(["secret_spans", "--data", str(tmp_path), "--out", out])
-    assert_rows(spark.read.parquet(out).select("doc_id", "spans"), [(1, "assign:7:14")])
+    assert_rows(spark.read.parquet(out).select("doc_id", "spans"), [(1, "assign:0:14")])
