@@ -4,7 +4,7 @@ This is a sparse matrix product, computed row by row. Each pair belongs to its r
 anchor. An anchor receives one stripe per basket, the array of that basket's commoner items, and
 adds its stripes up inside the task; only pairs that can meet the threshold ever become rows.
 Items go by their place in the order of support, commonest first. The places in a stripe thus lie
-close together, and are shuffled as gaps of a byte or two.
+close together, and are shuffled as gaps of a byte or two, in compressed parcels.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +18,7 @@ from starforge.operators.frames import rename
 from starforge.operators.gaps import unpack, with_packed
 from starforge.operators.joins import split_join
 from starforge.operators.ordering import number_rows
+from starforge.operators.parcels import repartition_compressed
 from starforge.session import send_with_tasks
 from starforge.storage.scratch import materialize, materialize_measured, sized
 
@@ -137,11 +138,8 @@ def _add_up(stripes: DataFrame, hot: DataFrame) -> DataFrame:
             "needed": F.when(salts > 1, 1).otherwise(F.col("needed")).cast("long"),
         }
     )
-    by_anchor = (
-        salted.select("anchor", "salt", "needed", "partners")
-        .repartition("anchor", "salt")
-        .sortWithinPartitions("anchor")
-    )
+    sent = salted.select("anchor", "salt", "needed", "partners")
+    by_anchor = repartition_compressed(sent, "anchor", "salt").sortWithinPartitions("anchor")
     counts = by_anchor.mapInArrow(_count_partners, "anchor long, partner long, together long")
     return _summed(counts)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.jobs import run_job
 from starforge.mining import similarity
-from starforge.operators import cooccurrence, gaps
+from starforge.operators import cooccurrence, gaps, parcels
 from starforge.plans import warehouse
 from starforge.session import scoped_settings
 from starforge.sources import csv_files
@@ -85,6 +85,26 @@ def test_stripes_take_one_byte_for_each_pair_of_close_items(spark):
     assert_rows(cooccurrence._stripes(coded).agg(size), [(200 * 199 // 2,)])
 
 
+def test_parcels_bring_all_rows_of_a_key_to_one_partition(spark):
+    rows = [(n % 7 or None, f"row {n % 50}" if n % 9 else None) for n in range(500)]
+    dealt = parcels.repartition_compressed(frame(spark, "key long, text string", rows), "key")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(dealt, rows)
+        assert dealt.select("key", F.spark_partition_id()).distinct().count() == 7
+
+
+def test_parcels_shrink_small_gaps_and_leave_as_they_fill(monkeypatch):
+    chance = random.Random(3)
+    packed = [bytes(chance.choices(range(32), k=100)) for _ in range(1_000)]
+    batch = pa.record_batch({"partners": packed, parcels._ADDRESS: [0, 1] * 500})
+    monkeypatch.setattr(parcels, "GATHERED_BYTES", 50_000)
+    sent = list(parcels._wrap([batch[:300], batch[300:600], batch[600:]]))
+    assert [part["address"].to_pylist() for part in sent] == [[0, 1], [0, 1]]
+    assert sum(part.nbytes for part in sent) < 0.75 * sum(map(len, packed))
+    received = pa.Table.from_batches(parcels._unwrap(sent))
+    assert sorted(received["partners"].to_pylist()) == sorted(packed)
+
+
 def test_themes_are_predicted_in_bounded_tasks(spark, catalog):
     assert_spread_over_tasks(run_job(spark, "predict_set_theme", catalog))
 
