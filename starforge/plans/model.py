@@ -80,8 +80,9 @@ def dimension_parts(
     The lines shrink to their distinct part numbers first, so the joins are catalog-sized.
     Conflicting catalog rows give several rows for one part.
     """
-    attributes = _part_attributes(parts, relationships)
-    used = _with_part(lines.select("part_num").distinct(), attributes, categories)
+    # Both sides are already grouped by part, so this join needs no shuffle of its own.
+    keys = _with_relationships(lines.select("part_num").distinct(), relationships, "left")
+    used = _with_part(keys, _part_attributes(parts), categories)
     return used.select(
         F.col("part_name").alias("partName"),
         F.col("part_num_id").alias("partNumber"),
@@ -199,7 +200,8 @@ def parts_master(
 ) -> DataFrame:
     """Part lines with their part, category, color and kinds of relationship."""
     color_attributes = colors.select(F.col("id").alias("color_id"), "name", "rgb", "is_trans")
-    attributes = hashed(_part_attributes(parts, relationships))
+    # Merging the two catalog-sized tables first spares the lines a second shuffle.
+    attributes = hashed(_with_relationships(_part_attributes(parts), relationships, "full"))
     described = _with_part(_part_lines(lines), attributes, categories)
     wide = lookup(described, color_attributes, "color_id")
     last = ["rel_type", "rel_type_desc"]
@@ -214,14 +216,15 @@ def minifigs_master(
     A line without an inventory has no set or theme, not even one with a null key. Times are parsed
     after the match, so an unreadable one fails the job only if a line names that figure.
     """
-    matched = lookup(
-        lines.select("inventory_id", "fig_num", "quantity"),
-        figures.select("set_num", "name", "num_parts", "set_url", "last_modified_dt"),
-        "fig_num",
-        "set_num",
-    ).withColumn("last_modified_dt", parse_instant("last_modified_dt"))
+    lines = lines.select("inventory_id", "fig_num", "quantity")
+    figures = figures.select("set_num", "name", "num_parts", "set_url", "last_modified_dt")
     owners = inventory_summary(inventories, sets, themes)
-    return lookup(matched, owners.drop("set_img_url", "themesid", "parent_id"), "inventory_id")
+    owned = lookup(lines, owners.drop("set_img_url", "themesid", "parent_id"), "inventory_id")
+    # The figures come last, so that their long texts are shuffled per figure and not per line.
+    wide = lookup(owned, figures, "fig_num", "set_num")
+    wide = wide.withColumn("last_modified_dt", parse_instant("last_modified_dt"))
+    first = [*lines.columns, *figures.columns]
+    return wide.select(*first, *[name for name in wide.columns if name not in first])
 
 
 def sets_master(lines: DataFrame, sets: DataFrame, themes: DataFrame) -> DataFrame:
@@ -256,14 +259,17 @@ def _with_set(rows: DataFrame, sets: DataFrame, themes: DataFrame) -> DataFrame:
     return lookup(lookup(rows, set_attributes, "setnum"), theme_attributes, "theme_id", "themesid")
 
 
-def _part_attributes(parts: DataFrame, relationships: DataFrame) -> DataFrame:
-    """What the catalog and the relationships say about each ``part_num``."""
-    attributes = parts.select(
+def _part_attributes(parts: DataFrame) -> DataFrame:
+    """What the catalog says about each ``part_num``."""
+    return parts.select(
         "part_num", F.col("name").alias("part_name"), "part_cat_id", "part_material"
     )
-    # Merging the two catalog-sized tables first spares the lines a second shuffle.
+
+
+def _with_relationships(rows: DataFrame, relationships: DataFrame, how: str) -> DataFrame:
+    """Join ``part_num`` to the kinds of relationship in which it is the parent."""
     summary = rename(relationship_summary(relationships), {"parent_part_num": "part_num"})
-    return attributes.join(summary, "part_num", "full")
+    return rows.join(summary, "part_num", how)
 
 
 def _with_part(rows: DataFrame, attributes: DataFrame, categories: DataFrame) -> DataFrame:

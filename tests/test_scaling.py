@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -200,6 +201,28 @@ def test_compressed_outputs_hold_the_same_rows(spark, tmp_path, monkeypatch):
         assert_rows(rows, STAR_ROWS[output])
 
 
+@pytest.mark.parametrize(
+    ("job", "text", "shuffles"),
+    [("ft_inv_minifigs", "set_url", 1), ("dimension_parts", "part_?[mM]aterial", 3)],
+)
+def test_catalog_texts_cross_few_shuffles(spark, tmp_path, capsys, job, text, shuffles):
+    keys = ["a", "a", "b", None]
+    folder = write_tables(
+        tmp_path,
+        inventories=[(1, 1, "s"), (1, 2, "s"), (None, 1, None)],
+        inventory_minifigs=[(n, key, 2) for n in (1, 2, None) for key in (*keys, "unknown")],
+        minifigs=[(key, "name", 3, None, f"/{key}", "2020-01-02T03:04:05Z") for key in keys],
+        inventory_parts=[(1, key) for key in (*keys, "unknown")],
+        brick_parts=[(key, "name", 1, "Plastic") for key in (*keys, "unused")],
+        part_relationships=[("P", "b", key) for key in ("a", "unknown", "unused", None)],
+    )
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_job(spark, job, folder).explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        compare_with_sql(spark, job, folder)
+    assert sum(bool(re.search(text, columns)) for columns in shuffled) == shuffles
+
+
 @pytest.mark.parametrize(("limit", "ranged_rows"), [(100, []), (20, [21 + 22 + 23])])
 def test_only_huge_inventories_are_ranked_in_ranges(
     spark, tmp_path, monkeypatch, limit, ranged_rows
